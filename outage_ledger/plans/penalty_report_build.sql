@@ -1,0 +1,51 @@
+-- Penalty report for [2024-03-01, 2024-04-01) at clock 2024-04-15, written with
+-- correlated subqueries for the last disconnect and the first reconnect after it.
+WITH link AS (
+  SELECT camera_id, zone_id, street_id, building_id, unit_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY camera_id
+      ORDER BY zone_id NULLS LAST, street_id NULLS LAST, building_id NULLS LAST, unit_id NULLS LAST) AS rn
+    FROM geo_links WHERE camera_id IS NOT NULL) WHERE rn = 1),
+cams AS (
+  SELECT c.camera_id, c.camera_name, l.zone_id, z.code_name AS zone_name, l.street_id, s.street_name,
+         l.building_id, b.building_name, l.unit_id, u.unit_name
+  FROM cameras c JOIN link l ON l.camera_id = c.camera_id
+  JOIN buildings b ON b.building_id = l.building_id
+  LEFT JOIN (SELECT DISTINCT code_id, code_name FROM code_lists WHERE kind = 'zone') z ON z.code_id = l.zone_id
+  LEFT JOIN streets s ON s.street_id = l.street_id
+  LEFT JOIN units u ON u.unit_id = l.unit_id
+  WHERE upper(rtrim(b.contract, ' ')) = 'PWD'),
+off AS (
+  SELECT c.*, (SELECT max(i.event_time) FROM incidents i
+               WHERE i.camera_id = c.camera_id AND i.message IS NOT NULL
+                 AND i.event_time >= TIMESTAMP '2024-03-01' AND i.event_time < TIMESTAMP '2024-04-01'
+                 AND contains(lower(i.message), 'channel disconnect')) AS offline_time
+  FROM cams c),
+onl AS (
+  SELECT o.*, (SELECT min(i.event_time) FROM incidents i
+               WHERE i.camera_id = o.camera_id AND i.message IS NOT NULL
+                 AND i.event_time >= TIMESTAMP '2024-03-01' AND i.event_time < TIMESTAMP '2024-04-01'
+                 AND contains(lower(i.message), 'channel connected')
+                 AND i.event_time > o.offline_time) AS online_time
+  FROM off o),
+eff AS (
+  SELECT *, CASE WHEN offline_time IS NOT NULL
+                 THEN coalesce(online_time, least(TIMESTAMP '2024-04-15', TIMESTAMP '2024-04-01')) END AS effective_end_time
+  FROM onl),
+mins AS (
+  SELECT *, CASE WHEN offline_time IS NULL THEN NULL
+                 WHEN effective_end_time < offline_time THEN 0
+                 ELSE date_diff('minute', date_trunc('minute', offline_time), date_trunc('minute', effective_end_time))
+            END::INTEGER AS offline_minutes
+  FROM eff),
+priced AS (
+  SELECT *, CASE WHEN offline_minutes IS NULL OR offline_minutes < 1440 THEN 0
+                 ELSE ceil(offline_minutes / 1440.0) * 500 END AS camera_penalty
+  FROM mins)
+SELECT n.nvr_id, n.nvr_alias, n.nvr_ip, p.camera_id, p.camera_name, p.zone_id, p.zone_name, p.street_id,
+       p.street_name, p.building_id, p.building_name, p.unit_id, p.unit_name, i.incident_id, i.waiver_id,
+       p.offline_time, p.online_time, p.effective_end_time, p.offline_minutes,
+       CAST(CASE WHEN i.waiver_id IS NOT NULL THEN 0 ELSE p.camera_penalty END AS DECIMAL(18,2)) AS penalty_amount
+FROM priced p
+LEFT JOIN nvr_channels ch ON ch.camera_id = p.camera_id
+LEFT JOIN nvrs n ON n.nvr_id = ch.nvr_id
+LEFT JOIN incidents i ON i.camera_id = p.camera_id AND i.zone_id = p.zone_id
