@@ -81,6 +81,39 @@ def camera_outages(incidents: DataFrame, contracted: DataFrame, window: ReportWi
     )
 
 
+def monthly_camera_outages(incidents: DataFrame, contracted: DataFrame, months: list[dt.datetime], as_of,
+                           tariff: Tariff = CONTRACTED_TARIFF, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """``camera_outages`` for every calendar month in ``months`` in one pass:
+    each month is its own window ``[month, next month)`` priced at ``as_of``,
+    keyed by ``window_start``.  Months are independent, so an outage crossing
+    a month end is cut at the end and unseen in the next month."""
+    from outage_ledger.functions.timecalc import next_month
+
+    first, last = months[0], next_month(months[-1])
+    ev = flagged_events(incidents, first, last).withColumn("window_start", month_floor(F.col("t")))
+    last_d = ev.where("is_disconnect").groupBy("camera_id", "window_start").agg(F.max("t").alias("t0"))
+    connects = ev.where("is_connect").select("camera_id", "window_start", "t", F.lit("c").alias("kind"))
+    found = next_after(last_d, connects, ["camera_id", "window_start"], ["c"], bucket_seconds).select(
+        "camera_id", "window_start", F.col("t0").alias("offline_time"), F.col("next_c").alias("online_time"))
+    spark = incidents.sparkSession
+    grid = contracted.select("camera_id").crossJoin(F.broadcast(
+        spark.createDataFrame([(m.isoformat(sep=" "),) for m in months], "m string").select(
+            F.col("m").cast("timestamp_ntz").alias("window_start"))))
+    out = grid.join(found, ["camera_id", "window_start"], "left")
+    end = F.least(ntz(as_of), F.col("window_start") + F.expr("INTERVAL 1 MONTH"))
+    eff = F.when(F.col("offline_time").isNotNull(), F.coalesce(F.col("online_time"), end))
+    minutes = (
+        F.when(F.col("offline_time").isNull(), F.lit(None).cast("int"))
+        .when(F.col("effective_end_time") < F.col("offline_time"), F.lit(0))
+        .otherwise(minute_boundaries(F.col("offline_time"), F.col("effective_end_time")))
+    )
+    return (
+        out.withColumn("effective_end_time", eff)
+        .withColumn("offline_minutes", minutes.cast("int"))
+        .withColumn("penalty_amount", penalty_amount(F.col("offline_minutes"), tariff))
+    )
+
+
 def outage_episodes(incidents: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Every outage episode over the whole log.
 

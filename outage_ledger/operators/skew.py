@@ -74,15 +74,16 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], hot: DataFram
 def next_after(
     probes: DataFrame,
     events: DataFrame,
-    key: str,
+    key: str | list[str],
     kinds: list[str],
     bucket_seconds: int = 3600,
 ) -> DataFrame:
     """For each probe ``(key, t0)``, the earliest event time strictly after ``t0``
     of the same key, separately for every event ``kind``.
 
-    ``probes`` has columns ``key, t0`` (distinct); ``events`` has ``key, t, kind``
-    with non-null times.  The search runs in two skew-free steps:
+    ``probes`` has the key columns and ``t0`` (distinct); ``events`` has the key
+    columns, ``t`` and ``kind`` with non-null times.  The search runs in two
+    skew-free steps:
 
     * within the probe's own time bucket, a window over ``(key, bucket)`` scans
       the bucket's events in descending time order;
@@ -90,33 +91,33 @@ def next_after(
       window over each key's bucket summaries (at most one row per bucket, so
       bounded by the time span, not the row count) gives the first later one.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     p = probes.select(
-        F.col(key), F.col("t0").alias("_t"), F.lit(None).cast("string").alias("_kind"), F.lit(True).alias("_probe")
+        *keys, F.col("t0").alias("_t"), F.lit(None).cast("string").alias("_kind"), F.lit(True).alias("_probe")
     )
-    e = events.select(F.col(key), F.col("t").alias("_t"), F.col("kind").alias("_kind"), F.lit(False).alias("_probe"))
+    e = events.select(*keys, F.col("t").alias("_t"), F.col("kind").alias("_kind"), F.lit(False).alias("_probe"))
     u = p.unionByName(e).withColumn("_b", time_bucket(F.col("_t"), bucket_seconds))
 
     # Descending time with probes first at equal times: the rows before a probe
     # are exactly the events strictly after it in the same bucket.
     w_in = (
-        Window.partitionBy(key, "_b")
+        Window.partitionBy(*keys, "_b")
         .orderBy(F.col("_t").desc(), F.col("_probe").desc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     within = u.select(
-        key, "_t", "_b", "_probe",
+        *keys, "_t", "_b", "_probe",
         *[F.min(F.when(F.col("_kind") == k, F.col("_t"))).over(w_in).alias(f"_in_{k}") for k in kinds],
     ).where(F.col("_probe"))
 
-    per_bucket = u.groupBy(key, "_b").agg(
+    per_bucket = u.groupBy(*keys, "_b").agg(
         *[F.min(F.when(F.col("_kind") == k, F.col("_t"))).alias(f"_bm_{k}") for k in kinds]
     )
-    w_later = Window.partitionBy(key).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    later = per_bucket.select(key, "_b", *[F.min(f"_bm_{k}").over(w_later).alias(f"_lt_{k}") for k in kinds])
+    w_later = Window.partitionBy(*keys).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    later = per_bucket.select(*keys, "_b", *[F.min(f"_bm_{k}").over(w_later).alias(f"_lt_{k}") for k in kinds])
 
-    return within.join(later, [key, "_b"], "left").select(
-        F.col(key),
+    return within.join(later, [*keys, "_b"], "left").select(
+        *keys,
         F.col("_t").alias("t0"),
         *[F.coalesce(F.col(f"_in_{k}"), F.col(f"_lt_{k}")).alias(f"next_{k}") for k in kinds],
     )
-
