@@ -10,25 +10,34 @@ import numpy as np
 import pandas as pd
 
 
+def _num(x: float):
+    return int(x) if float(x).is_integer() else round(float(x), 6)
+
+
+def _when(x: dt.datetime):
+    x = x.replace(tzinfo=None)
+    return x.date().isoformat() if x.time() == dt.time(0) else x.isoformat(sep=" ")
+
+
 def canon(v):
     if v is None or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (np.floating,)):
-        return None if np.isnan(v) else round(float(v), 6)
+        return None if np.isnan(v) else _num(v)
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, (np.bool_, bool)):
         return bool(v)
     if isinstance(v, (decimal.Decimal, float)):
-        return round(float(v), 6)
+        return _num(v)
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None).isoformat(sep=" ")
+        return _when(v.to_pydatetime())
     if isinstance(v, np.datetime64):
-        return pd.Timestamp(v).isoformat(sep=" ")
+        return _when(pd.Timestamp(v).to_pydatetime())
     if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None).isoformat(sep=" ")
+        return _when(v)
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, (list, tuple, np.ndarray)):
