@@ -41,12 +41,16 @@ def minute_boundaries(start: Column, end: Column) -> Column:
 
 def elapsed_minutes(start: Column, end: Column) -> Column:
     """Exact elapsed minutes, with fractions, between two zone-less timestamps."""
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / 60_000_000.0
+    return (epoch_micros(end) - epoch_micros(start)).cast("double") / 60_000_000.0
 
 
 def epoch_micros(t: Column) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", ntz("1970-01-01 00:00:00"), t)
+    """Microseconds since 1970-01-01 of a zone-less timestamp, from its calendar
+    parts (functions that pass through the session zone would shift times that
+    fall in a daylight-saving gap)."""
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    whole = ((days * 24 + F.hour(t)) * 60 + F.minute(t)) * 60
+    return whole * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
 
 
 def time_bucket(t: Column, seconds: int) -> Column:
@@ -106,3 +110,18 @@ def relative_window(as_of, timeline: str) -> tuple[dt.datetime, dt.datetime]:
     else:
         raise ValueError(f"unknown timeline {timeline!r}; use '24h', '7d' or '30d'")
     return start, end
+
+
+EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def truncate_ntz(t: Column, unit: str) -> Column:
+    """Cut a zone-less timestamp to the ``unit`` ('minute' or 'hour') from its
+    calendar parts; ``date_trunc`` would pass through the session zone."""
+    minute = F.minute(t) if unit.lower() == "minute" else F.lit(0)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), minute, F.lit(0))
+
+
+def from_epoch_micros(c: Column) -> Column:
+    """Zone-less timestamp from microseconds since 1970-01-01."""
+    return F.timestamp_add("MICROSECOND", c, F.expr(EPOCH_NTZ))

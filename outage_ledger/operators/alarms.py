@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outage_ledger.functions.messages import is_connect, is_disconnect
+from outage_ledger.functions.timecalc import truncate_ntz
 from outage_ledger.operators.filters import half_open_range
 from outage_ledger.operators.paging import take_page
 
@@ -46,7 +47,7 @@ def recorder_wide_outages(incidents: DataFrame, nvr_channels: DataFrame, nvrs: D
     (camera, minute) pairs, so a flapping camera adds at most one row per minute."""
     minutes = (
         incidents.where(F.col("camera_id").isNotNull() & F.col("event_time").isNotNull() & is_disconnect())
-        .select("camera_id", F.date_trunc("minute", F.col("event_time")).cast("timestamp_ntz").alias("minute"))
+        .select("camera_id", truncate_ntz(F.col("event_time"), "minute").alias("minute"))
         .distinct()
     )
     members = nvr_channels.where(F.col("camera_id").isNotNull()).join(

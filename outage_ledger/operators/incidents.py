@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outage_ledger.functions.messages import is_connect, is_disconnect
-from outage_ledger.functions.timecalc import month_floor, ntz
+from outage_ledger.functions.timecalc import epoch_micros, month_floor, ntz
 from outage_ledger.operators.filters import NO_FILTER, GeoFilter, closed_range, incident_filter
 from outage_ledger.operators.paging import take_page, with_count
 from outage_ledger.operators.skew import fixed_size
@@ -134,7 +134,7 @@ def late_arrivals(incidents: DataFrame, lateness: dt.timedelta = dt.timedelta(ho
         .join(carried, "_blk", "left")
         .withColumn("_prior", F.greatest("_inblk", "_carry"))
     )
-    lag = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("_prior"))
+    lag = epoch_micros(F.col("_prior")) - epoch_micros(F.col("event_time"))
     late = prior.where(F.col("_prior").isNotNull() & (lag > F.lit(int(lateness.total_seconds() * 1_000_000))))
     return late.groupBy(F.to_date(month_floor(F.col("event_time"))).alias("month_start")).agg(
         F.count(F.lit(1)).alias("late_incidents"),

@@ -1,13 +1,25 @@
-"""Ingestion: load source tables under declared schemas and keep the incident log."""
+"""Ingestion: load source tables under declared schemas and keep the incident log.
+
+The incident log and its helpers are written batch by batch, each batch into
+partitions keyed by its ``batch_id`` with dynamic partition overwrite.  Running
+a batch again (after a stop, or a micro-batch replayed from a checkpoint)
+replaces exactly what its earlier attempt wrote, so no row is lost or doubled.
+"""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outage_ledger.schemas import INCIDENT_COLUMNS, SOURCE_SCHEMAS, SOURCE_TABLES
-from outage_ledger.sources.tables import Tables, read_source
+from outage_ledger.sources.tables import Tables
+
+# Incident ids per block of the seen-id index; a batch reads only the blocks
+# its own ids fall in.
+ID_BLOCK = 1_000_000
 
 
 def load_tables(t: Tables, target: str, tables=SOURCE_TABLES) -> Tables:
@@ -18,46 +30,79 @@ def load_tables(t: Tables, target: str, tables=SOURCE_TABLES) -> Tables:
     return Tables(t.spark, target)
 
 
-def _existing_ids(spark: SparkSession, log_dir: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     try:
-        return spark.read.schema(SOURCE_SCHEMAS["incidents"]).parquet(log_dir).select("incident_id")
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        return reader.parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
 
 
-def ingest_incidents(spark: SparkSession, files: str, target: str) -> DataFrame:
-    """Append incident files to the log at ``{target}/log``, partitioned by
-    event date, and quarantine unusable rows at ``{target}/quarantine``.
+def write_batch_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Write ``df`` replacing only the partitions it holds rows for."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).parquet(path))
 
-    A row is quarantined when its id is null (``null_id``), repeats an id
-    already in the log, or repeats one in an earlier row of the same load
-    (``duplicate_id``; the earliest file wins).  The log is committed in one
-    job, so a rerun after a stop or a repeated load adds nothing twice.
+
+def ingest_batch(spark: SparkSession, rows: DataFrame, target: str, batch_id: int) -> None:
+    """Ingest one batch of raw incident rows into ``{target}/log``.
+
+    A row is quarantined to ``{target}/quarantine`` when its id is null
+    (``null_id``) or was already taken by an earlier batch or an earlier row of
+    this batch (``duplicate_id``).  Earlier batches' ids are looked up in the
+    seen-id index ``{target}/seen``, reading only the id blocks this batch
+    touches.  Kept rows go to the log partitioned by event date.
     """
-    log_dir, quarantine_dir = f"{target}/log", f"{target}/quarantine"
-    raw = spark.read.schema(SOURCE_SCHEMAS["incidents"]).parquet(files).select(
-        *INCIDENT_COLUMNS, F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_pos"))
-    first = raw.where(F.col("incident_id").isNotNull()).groupBy("incident_id").agg(
-        F.min(F.struct("_file", "_pos")).alias("_first"))
-    ranked = raw.join(first, "incident_id", "left").withColumn(
-        "_is_first", F.col("_first").eqNullSafe(F.struct("_file", "_pos")))
-    existing = _existing_ids(spark, log_dir)
-    if existing is not None:
-        ranked = ranked.join(existing.withColumn("_seen", F.lit(True)), "incident_id", "left")
-    else:
-        ranked = ranked.withColumn("_seen", F.lit(None).cast("boolean"))
-    reason = (
-        F.when(F.col("incident_id").isNull(), "null_id")
-        .when(F.col("_seen").isNotNull() | ~F.col("_is_first"), "duplicate_id")
-    )
-    tagged = ranked.withColumn("reason", reason).cache()
-    tagged.where(F.col("reason").isNotNull()).select(*INCIDENT_COLUMNS, "reason").write.mode("append").parquet(quarantine_dir)
-    (
-        tagged.where(F.col("reason").isNull())
-        .select(*INCIDENT_COLUMNS, F.to_date("event_time").alias("event_date"))
-        .write.mode("append").partitionBy("event_date").parquet(log_dir)
-    )
-    tagged.unpersist()
-    return spark.read.parquet(log_dir).select(*INCIDENT_COLUMNS, "event_date")
+    log_dir, seen_dir, quarantine_dir = f"{target}/log", f"{target}/seen", f"{target}/quarantine"
+    batch = F.lit(int(batch_id)).cast("long")
+    raw = rows.select(*INCIDENT_COLUMNS).withColumn("_pos", F.monotonically_increasing_id()).persist()
+    try:
+        first = raw.where(F.col("incident_id").isNotNull()).groupBy("incident_id").agg(F.min("_pos").alias("_first"))
+        tagged = raw.join(first, "incident_id", "left").withColumn(
+            "id_block", F.floor(F.col("incident_id") / F.lit(ID_BLOCK)).cast("long"))
+        seen = read_if_present(spark, seen_dir)
+        if seen is not None:
+            blocks = tagged.where(F.col("id_block").isNotNull()).select("id_block").distinct()
+            earlier = (seen.join(F.broadcast(blocks), "id_block", "left_semi")
+                       .where(F.col("batch_id") != batch).select("incident_id").distinct()
+                       .withColumn("_seen", F.lit(True)))
+            tagged = tagged.join(earlier, "incident_id", "left")
+        else:
+            tagged = tagged.withColumn("_seen", F.lit(None).cast("boolean"))
+        reason = (
+            F.when(F.col("incident_id").isNull(), "null_id")
+            .when(F.col("_seen").isNotNull() | (F.col("_pos") != F.col("_first")), "duplicate_id")
+        )
+        tagged = tagged.withColumn("reason", reason).withColumn("batch_id", batch).persist()
+        write_batch_partitions(tagged.where(F.col("reason").isNotNull()).select(*INCIDENT_COLUMNS, "reason", "batch_id"),
+                               quarantine_dir, ["batch_id"])
+        kept = tagged.where(F.col("reason").isNull())
+        write_batch_partitions(kept.select("incident_id", "id_block", "batch_id"), seen_dir, ["id_block", "batch_id"])
+        write_batch_partitions(kept.select(*INCIDENT_COLUMNS, F.to_date("event_time").alias("event_date"), "batch_id"),
+                               log_dir, ["event_date", "batch_id"])
+        tagged.unpersist()
+    finally:
+        raw.unpersist()
+
+
+def read_incident_log(spark: SparkSession, target: str) -> DataFrame:
+    """The ingested log: the 11 incident columns and ``event_date``."""
+    log = read_if_present(spark, f"{target}/log")
+    if log is None:
+        return spark.createDataFrame([], SOURCE_SCHEMAS["incidents"]).withColumn("event_date", F.lit(None).cast("date"))
+    return log.select(*INCIDENT_COLUMNS, F.col("event_date").cast("date"))
+
+
+def load_id(files: str) -> int:
+    """A stable batch id for a set of files: loading the same files again
+    rewrites the same batch and adds nothing."""
+    return int(hashlib.sha1(files.encode()).hexdigest()[:15], 16)
+
+
+def ingest_incidents(spark: SparkSession, files: str, target: str) -> DataFrame:
+    """Batch ingestion of incident files under the declared schema; returns the log."""
+    rows = spark.read.schema(SOURCE_SCHEMAS["incidents"]).parquet(files)
+    ingest_batch(spark, rows, target, load_id(files))
+    return read_incident_log(spark, target)
