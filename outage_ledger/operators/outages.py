@@ -71,14 +71,22 @@ def price_outages(df: DataFrame, window: ReportWindow, tariff: Tariff = CONTRACT
     )
 
 
+OUTAGE_COLUMNS = ["camera_id", "offline_time", "online_time", "effective_end_time", "offline_minutes", "penalty_amount"]
+
+
+def priced_cameras(incidents: DataFrame, cameras: DataFrame, window: ReportWindow = DEFAULT_WINDOW,
+                   tariff: Tariff = CONTRACTED_TARIFF) -> DataFrame:
+    """``cameras`` (one row each, any columns) with their last outage in the
+    window, minutes down and penalty before waivers (null outage and 0 penalty
+    without one)."""
+    return price_outages(cameras.join(window_outages(incidents, window), "camera_id", "left"), window, tariff)
+
+
 def camera_outages(incidents: DataFrame, contracted: DataFrame, window: ReportWindow = DEFAULT_WINDOW,
                    tariff: Tariff = CONTRACTED_TARIFF) -> DataFrame:
     """One row per contracted camera: its last outage in the window, minutes
     down and penalty before waivers (null outage, 0 penalty without one)."""
-    out = contracted.select("camera_id").join(window_outages(incidents, window), "camera_id", "left")
-    return price_outages(out, window, tariff).select(
-        "camera_id", "offline_time", "online_time", "effective_end_time", "offline_minutes", "penalty_amount"
-    )
+    return priced_cameras(incidents, contracted.select("camera_id"), window, tariff).select(*OUTAGE_COLUMNS)
 
 
 def monthly_camera_outages(incidents: DataFrame, contracted: DataFrame, months: list[dt.datetime], as_of,

@@ -17,29 +17,28 @@ from pyspark.sql import functions as F
 
 from outage_ledger.config import CONTRACTED_TARIFF, DEFAULT_WINDOW, ReportWindow, Tariff
 from outage_ledger.functions.money import MONEY, waived
-from outage_ledger.operators.outages import camera_outages
-from outage_ledger.operators.skew import hot_keys, salted_join
-from outage_ledger.operators.topology import camera_recorders, channel_counts, contracted_cameras
+from outage_ledger.operators.outages import OUTAGE_COLUMNS, priced_cameras
+from outage_ledger.operators.skew import hot_keys, salted_left_join
+from outage_ledger.operators.topology import channel_counts, contracted_cameras, recorder_rows
 from outage_ledger.schemas import REPORT_COLUMNS
 from outage_ledger.sources.tables import Tables
 
 
 @dataclass
 class PenaltyInputs:
-    """The camera-level frames a window's report is built from."""
+    """The camera-level frame a window's report is built from: contracted
+    cameras with names and their priced outage, one row each."""
 
-    contracted: DataFrame
-    outages: DataFrame
+    cameras: DataFrame
 
     @property
-    def cameras(self) -> DataFrame:
-        """Contracted cameras with names and their priced outage, one row each."""
-        return self.contracted.join(self.outages, "camera_id", "inner")
+    def outages(self) -> DataFrame:
+        return self.cameras.select(*OUTAGE_COLUMNS)
 
 
 def penalty_inputs(t: Tables, window: ReportWindow = DEFAULT_WINDOW, tariff: Tariff = CONTRACTED_TARIFF) -> PenaltyInputs:
     contracted = contracted_cameras(t.cameras, t.geo_links, t.buildings, t.streets, t.units, t.code_lists)
-    return PenaltyInputs(contracted, camera_outages(t.incidents, contracted, window, tariff))
+    return PenaltyInputs(priced_cameras(t.incidents, contracted, window, tariff))
 
 
 def incident_keys(incidents: DataFrame) -> DataFrame:
@@ -60,27 +59,20 @@ def penalty_report(t: Tables, window: ReportWindow = DEFAULT_WINDOW, tariff: Tar
                    inputs: PenaltyInputs | None = None) -> DataFrame:
     """P1: the 20-column report for every contracted camera, outage or not.
 
-    Plan: camera-level rows (names, outage, price) join their recorder channels;
-    the incident fan-out is an inner join on (camera, zone) in which hot keys
-    are salted over several tasks, plus one row with a null incident for each
-    camera row whose (camera, zone) has no incident.  Waived incidents carry a
-    penalty of 0 and keep their minutes.
+    Plan: camera-level rows (names, outage, price) join their recorder channels
+    (both camera-sized); the incident fan-out is one left outer join on
+    (camera, zone) in which keys holding more than a partition's share of the
+    incidents are salted over several tasks.  A camera row whose (camera, zone)
+    has no incident keeps one row with a null incident.  Waived incidents carry
+    a penalty of 0 and keep their minutes.
     """
     inputs = inputs or penalty_inputs(t, window, tariff)
-    cams = inputs.cameras
-    recorders = camera_recorders(cams.select("camera_id"), t.nvr_channels, t.nvrs)
-    cam_rows = cams.join(recorders, "camera_id", "inner")
+    cam_rows = inputs.cameras.join(recorder_rows(t.nvr_channels, t.nvrs), "camera_id", "left")
 
     inc = incident_keys(t.incidents)
     counts = inc.groupBy("camera_id", "zone_id").agg(F.count(F.lit(1)).alias("rows"))
     hot = hot_keys(counts, ["camera_id", "zone_id"])
-    matched = salted_join(inc, cam_rows, ["camera_id", "zone_id"], hot, salt_by=["incident_id"])
-    unmatched = (
-        cam_rows.join(counts.select("camera_id", "zone_id"), ["camera_id", "zone_id"], "left_anti")
-        .withColumn("incident_id", F.lit(None).cast("long"))
-        .withColumn("waiver_id", F.lit(None).cast("long"))
-    )
-    rows = matched.unionByName(unmatched.select(*matched.columns))
+    rows = salted_left_join(cam_rows, inc, ["camera_id", "zone_id"], hot, salt_by=["incident_id"])
     return rows.withColumn("penalty_amount", waived(F.col("penalty_amount"), F.col("waiver_id"))).select(
         *[F.col(c).cast(MONEY).alias(c) if c == "penalty_amount" else F.col(c) for c in REPORT_COLUMNS]
     )

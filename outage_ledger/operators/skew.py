@@ -45,12 +45,14 @@ def hot_keys(counts: DataFrame, keys: list[str], rows_col: str = "rows", partiti
     )
 
 
-def salted_join(big: DataFrame, small: DataFrame, keys: list[str], hot: DataFrame, salt_by: list[str]) -> DataFrame:
-    """Inner equi-join of a skewed ``big`` side with ``small`` on ``keys``.
-
-    Rows of a hot key are spread over its salts by a hash of ``salt_by``
-    (deterministic, so a retried task reproduces its rows), and the matching
-    ``small`` rows are copied once per salt.  Cold keys join as usual.
+def salted_left_join(left: DataFrame, big: DataFrame, keys: list[str], hot: DataFrame, salt_by: list[str]) -> DataFrame:
+    """``left`` LEFT OUTER JOIN a skewed ``big`` side on ``keys``.
+
+    Like :func:`salted_join`, hot keys are spread over salts and ``left`` rows
+    of a hot key are copied once per salt.  A hot key always has ``big`` rows
+    (that is what makes it hot), so the copies of a hot ``left`` row that meet
+    no rows in their salt are dropped; cold keys keep the usual outer-join
+    result, one null-extended row when nothing matches.
     """
     hb = fixed_size(hot)
     big_s = (
@@ -62,13 +64,15 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], hot: DataFram
             ),
         )
         .drop("_salts")
+        .withColumn("_matched", F.lit(True))
     )
-    small_s = (
-        small.join(hb, keys, "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
-        .drop("_salts")
+    left_s = left.join(hb, keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
+    return (
+        left_s.join(big_s, keys + ["_salt"], "left")
+        .where(F.col("_matched").isNotNull() | F.col("_salts").isNull())
+        .drop("_salt", "_salts", "_matched")
     )
-    return big_s.join(small_s, keys + ["_salt"], "inner").drop("_salt")
 
 
 def next_after(

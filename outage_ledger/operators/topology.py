@@ -121,6 +121,18 @@ def camera_recorders(cameras: DataFrame, nvr_channels: DataFrame, nvrs: DataFram
     )
 
 
+def recorder_rows(nvr_channels: DataFrame, nvrs: DataFrame) -> DataFrame:
+    """Bridge rows with the recorder's columns from ``nvrs`` (all null when the
+    bridge's recorder is null or unknown); repeats kept."""
+    rec = nvrs.select(F.col("nvr_id").alias("_bridge_nvr"), F.col("nvr_id"), "nvr_alias", "nvr_ip")
+    return (
+        nvr_channels.where(F.col("camera_id").isNotNull())
+        .select("camera_id", F.col("nvr_id").alias("_bridge_nvr"))
+        .join(rec, "_bridge_nvr", "left")
+        .select("camera_id", "nvr_id", "nvr_alias", "nvr_ip")
+    )
+
+
 def channel_counts(nvr_channels: DataFrame) -> DataFrame:
     """Bridge rows per camera, repeats counted, and how many name a known recorder."""
     return nvr_channels.where(F.col("camera_id").isNotNull()).groupBy("camera_id").agg(F.count(F.lit(1)).alias("channels"))
