@@ -48,10 +48,22 @@ def csv_schema() -> T.StructType:
     return T.StructType([by_name[c] for c in CSV_COLUMNS])
 
 
+# Reading: an unquoted empty field is null and a quoted one an empty text.  The
+# reader marks unquoted empty fields with the null text, so a marker no export
+# contains keeps the two apart; line breaks inside quotes are kept as written.
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "nullValue": "\u0000",
+    "timestampNTZFormat": CSV_TIME,
+}
+
+
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported CSV back with the export's declared types."""
-    return spark.read.schema(csv_schema()).options(**CSV_OPTIONS).option("multiLine", "true").option(
-        "enforceSchema", "true").csv(path)
+    return spark.read.schema(csv_schema()).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def money_text(c) -> F.Column:

@@ -66,3 +66,26 @@ def test_matches_reference(name, spark, sf_dir, duck):
 
 def test_every_reference_has_a_job():
     assert set(BY_QUERY) == set(JOBS)
+
+
+@pytest.fixture(scope="module")
+def odd():
+    import os
+
+    import duckdb
+
+    from outage_ledger.schemas import SOURCE_TABLES
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    con = duckdb.connect()
+    for name in SOURCE_TABLES:
+        con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
+    return root, con
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_on_odd_rows(name, spark, odd):
+    root, con = odd
+    got = JOBS[name](spark, root).toPandas()
+    want = con.sql(BY_QUERY[name]).df()
+    assert_same_rows(got, want, list(got.columns))
