@@ -442,6 +442,133 @@ SELECT camera_id, count(*) FILTER (WHERE camera_penalty > 0)::INTEGER AS months_
        CAST(sum(camera_penalty) AS DECIMAL(18,2)) AS total_penalty, max(offline_minutes)::INTEGER AS longest_minutes
 FROM m GROUP BY camera_id HAVING count(*) FILTER (WHERE camera_penalty > 0) >= 3"""
 
+
+def report_for(start: str, end: str, as_of: str) -> str:
+    """CTE prefix defining ``priced`` and ``report`` for one window."""
+    return "WITH " + CAMERA_SCOPE + "," + outage_ctes(start, end, as_of) + "," + REPORT_ROWS
+
+
+def _figures(start: str, end: str, as_of: str, label: str) -> str:
+    return "(" + report_for(start, end, as_of) + f"""
+SELECT '{label}' AS timeline, (SELECT count(*) FROM code_lists WHERE kind = 'zone') AS total_zones,
+       (SELECT count(*) FROM streets) AS total_streets, (SELECT count(*) FROM units) AS total_units,
+       (SELECT count(*) FROM incidents WHERE status_id = 1 AND event_time >= TIMESTAMP '{start}'
+          AND event_time <= TIMESTAMP '{end}') AS total_open_incidents,
+       (SELECT count(*) FROM incidents WHERE status_id = 2 AND event_time >= TIMESTAMP '{start}'
+          AND event_time <= TIMESTAMP '{end}') AS total_closed_incidents,
+       (SELECT CAST(coalesce(sum(penalty_amount), 0) AS DECIMAL(18,2)) FROM report) AS total_penalty)"""
+
+
+RELATIVE_WINDOW_KPIS = " UNION ALL ".join([
+    _figures("2024-04-14", "2024-04-15", "2024-04-15 10:30:00", "24h"),
+    _figures("2024-04-08", "2024-04-15", "2024-04-15 10:30:00", "7d"),
+    _figures("2024-03-15", "2024-04-15", "2024-04-15 10:30:00", "30d"),
+])
+
+MONTHLY_PENALTY_BACKFILL = " UNION ALL ".join(
+    "(" + report_for(s, e, "2024-07-15") + f" SELECT TIMESTAMP '{s}' AS window_start, " + REPORT_COLS + " FROM report)"
+    for s, e in SIX_MONTHS)
+
+PENALTY_REPORT_REFRESH = " UNION ALL ".join(
+    "(" + report_for(s, e, "2024-07-15") + f"""
+     SELECT TIMESTAMP '{s}' AS start_time, TIMESTAMP '{e}' AS end_time, TIMESTAMP '2024-07-15' AS built_at,
+            count(*) AS row_count, CAST(coalesce(sum(penalty_amount), 0) AS DECIMAL(18,2)) AS total_penalty,
+            (SELECT max(seq) FROM waiver_changes) AS waiver_seq FROM report)"""
+    for s, e in SIX_MONTHS)
+
+REPORT_ROW_VALIDATION = DEFAULT_REPORT + """
+SELECT camera_id, incident_id, nvr_alias, 'missing_recorder' AS rule FROM report WHERE nvr_id IS NULL
+UNION ALL SELECT camera_id, incident_id, nvr_alias, 'missing_camera' FROM report WHERE camera_id IS NULL
+UNION ALL SELECT camera_id, incident_id, nvr_alias, 'missing_penalty' FROM report WHERE penalty_amount IS NULL"""
+
+REPORT_CSV_EXPORT = DEFAULT_REPORT + """
+SELECT nvr_id, nvr_alias, nvr_ip, camera_id, camera_name, zone_id, zone_name, street_id, street_name, building_id,
+       building_name, unit_id, unit_name, offline_time, online_time, offline_minutes, penalty_amount FROM report"""
+
+REPORT_DISPLAY_TABLE = DEFAULT_REPORT + """
+SELECT coalesce(CAST(nvr_id AS VARCHAR), 'N/A') AS nvr_id, coalesce(nvr_alias, 'N/A') AS nvr_alias,
+       coalesce(nvr_ip, 'N/A') AS nvr_ip, coalesce(CAST(camera_id AS VARCHAR), 'N/A') AS camera_id,
+       coalesce(camera_name, 'N/A') AS camera_name, coalesce(CAST(zone_id AS VARCHAR), 'N/A') AS zone_id,
+       coalesce(zone_name, 'N/A') AS zone_name, coalesce(CAST(street_id AS VARCHAR), 'N/A') AS street_id,
+       coalesce(street_name, 'N/A') AS street_name, coalesce(CAST(building_id AS VARCHAR), 'N/A') AS building_id,
+       coalesce(building_name, 'N/A') AS building_name, coalesce(CAST(unit_id AS VARCHAR), 'N/A') AS unit_id,
+       coalesce(unit_name, 'N/A') AS unit_name, coalesce(CAST(incident_id AS VARCHAR), 'N/A') AS incident_id,
+       coalesce(CAST(waiver_id AS VARCHAR), 'N/A') AS waiver_id,
+       coalesce(strftime(offline_time, '%d %b %Y, %H:%M:%S'), 'N/A') AS offline_time,
+       coalesce(strftime(online_time, '%d %b %Y, %H:%M:%S'), 'N/A') AS online_time,
+       coalesce(strftime(effective_end_time, '%d %b %Y, %H:%M:%S'), 'N/A') AS effective_end_time,
+       coalesce(CAST(offline_minutes AS VARCHAR), 'N/A') AS offline_minutes,
+       coalesce('₹ ' || CAST(penalty_amount AS VARCHAR), 'N/A') AS penalty_amount
+FROM report"""
+
+INCIDENTS_BY_ID_LIST = "SELECT incident_id, zone_id, street_id, unit_id FROM incidents"
+
+WAIVER_REPORT_DIFF = """
+WITH before AS (""" + PENALTY_REPORT_BUILD + """),
+after AS (""" + WAIVE_AND_REFRESH + """),
+""" + LATEST_REQUESTS + """,
+changed AS (
+  SELECT i.incident_id FROM incidents i JOIN latest l ON l.incident_id = i.incident_id
+  WHERE l.new_waiver IS NOT NULL AND i.waiver_id IS DISTINCT FROM l.new_waiver),
+b AS (SELECT camera_id, sum(penalty_amount) AS p,
+             count(*) FILTER (WHERE incident_id IN (SELECT incident_id FROM changed)) AS n FROM before GROUP BY camera_id),
+a AS (SELECT camera_id, sum(penalty_amount) AS p FROM after GROUP BY camera_id)
+SELECT b.camera_id, CAST(b.p AS DECIMAL(18,2)) AS penalty_before, CAST(a.p AS DECIMAL(18,2)) AS penalty_after,
+       b.n AS rows_changed
+FROM b JOIN a ON a.camera_id = b.camera_id WHERE a.p <> b.p"""
+
+SOURCE_TABLE_LOAD = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS null_first FROM {t}"
+    for t, c in (("incidents", "incident_id"), ("cameras", "camera_id"), ("nvrs", "nvr_id"),
+                 ("nvr_channels", "camera_id"), ("geo_links", "camera_id"), ("streets", "street_id"),
+                 ("buildings", "building_id"), ("units", "unit_id"), ("code_lists", "kind"),
+                 ("waiver_changes", "seq"), ("users", "user_id"), ("login_attempts", "log_id")))
+
+_KEYED = (("incidents", "incident_id"), ("cameras", "camera_id"), ("nvrs", "nvr_id"), ("streets", "street_id"),
+          ("buildings", "building_id"), ("units", "unit_id"), ("waiver_changes", "seq"), ("users", "user_id"),
+          ("login_attempts", "log_id"))
+_REFS = (("incidents", "camera_id", "SELECT camera_id FROM cameras"),
+         ("incidents", "zone_id", "SELECT code_id FROM code_lists WHERE kind = 'zone'"),
+         ("incidents", "street_id", "SELECT street_id FROM streets"),
+         ("incidents", "unit_id", "SELECT unit_id FROM units"),
+         ("incidents", "category_id", "SELECT code_id FROM code_lists WHERE kind = 'category'"),
+         ("incidents", "status_id", "SELECT code_id FROM code_lists WHERE kind = 'status'"),
+         ("incidents", "waiver_id", "SELECT code_id FROM code_lists WHERE kind = 'waiver'"),
+         ("nvr_channels", "camera_id", "SELECT camera_id FROM cameras"),
+         ("nvr_channels", "nvr_id", "SELECT nvr_id FROM nvrs"),
+         ("geo_links", "camera_id", "SELECT camera_id FROM cameras"),
+         ("geo_links", "zone_id", "SELECT code_id FROM code_lists WHERE kind = 'zone'"),
+         ("geo_links", "street_id", "SELECT street_id FROM streets"),
+         ("geo_links", "building_id", "SELECT building_id FROM buildings"),
+         ("geo_links", "unit_id", "SELECT unit_id FROM units"),
+         ("waiver_changes", "incident_id", "SELECT incident_id FROM incidents"),
+         ("waiver_changes", "waiver_id", "SELECT code_id FROM code_lists WHERE kind = 'waiver'"),
+         ("login_attempts", "username", "SELECT username FROM users"))
+
+SOURCE_KEY_AUDIT = " UNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'null_key' AS \"check\", count(*) FILTER (WHERE {c} IS NULL) "
+     f"AS violations FROM {t}" for t, c in _KEYED]
+    + [f"SELECT '{t}', '{c}', 'repeated_key', (SELECT count(*) FROM {t} x WHERE {c} IN "
+       f"(SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1))" for t, c in _KEYED]
+    + [f"SELECT '{t}', '*', 'repeated_row', (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t}))"
+       for t in ("nvr_channels", "geo_links")]
+    + [f"SELECT '{t}', '{c}', 'dangling', (SELECT count(*) FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN ({q}))"
+       for t, c, q in _REFS]
+    + ["SELECT 'streets', 'zone_ids', 'dangling', (SELECT count(*) FROM (SELECT unnest(zone_ids) AS z FROM streets) "
+       "WHERE z IS NOT NULL AND z NOT IN (SELECT code_id FROM code_lists WHERE kind = 'zone'))"])
+
+CAMERA_MONTHLY_AVAILABILITY = "WITH ep AS (" + OUTAGE_EPISODES + """),
+iv AS (SELECT camera_id, offline_time AS s, coalesce(online_time, TIMESTAMP '2024-07-01') AS e FROM ep),
+months AS (SELECT * FROM (VALUES (TIMESTAMP '2024-01-01'), (TIMESTAMP '2024-02-01'), (TIMESTAMP '2024-03-01'),
+                                 (TIMESTAMP '2024-04-01'), (TIMESTAMP '2024-05-01'), (TIMESTAMP '2024-06-01')) m(m)),
+clip AS (
+  SELECT camera_id, m, epoch_us(least(e, m + INTERVAL 1 MONTH)) - epoch_us(greatest(s, m)) AS us,
+         epoch_us(m + INTERVAL 1 MONTH) - epoch_us(m) AS month_us
+  FROM iv JOIN months ON s < m + INTERVAL 1 MONTH AND e > m)
+SELECT camera_id, CAST(m AS DATE) AS month_start, sum(us) / 60000000.0 AS downtime_minutes,
+       1 - sum(us) / max(month_us) AS availability
+FROM clip WHERE us > 0 GROUP BY camera_id, m HAVING sum(us) > 0"""
+
 BY_QUERY = {
     "contracted_cameras": CONTRACTED_CAMERAS,
     "camera_recorders": CAMERA_RECORDERS,
@@ -489,4 +616,15 @@ BY_QUERY = {
     "waive_and_refresh": WAIVE_AND_REFRESH,
     "penalty_trend_by_month": PENALTY_TREND_BY_MONTH,
     "repeat_offender_cameras": REPEAT_OFFENDER_CAMERAS,
+    "relative_window_kpis": RELATIVE_WINDOW_KPIS,
+    "monthly_penalty_backfill": MONTHLY_PENALTY_BACKFILL,
+    "penalty_report_refresh": PENALTY_REPORT_REFRESH,
+    "report_row_validation": REPORT_ROW_VALIDATION,
+    "report_csv_export": REPORT_CSV_EXPORT,
+    "report_display_table": REPORT_DISPLAY_TABLE,
+    "incidents_by_id_list": INCIDENTS_BY_ID_LIST,
+    "waiver_report_diff": WAIVER_REPORT_DIFF,
+    "source_table_load": SOURCE_TABLE_LOAD,
+    "source_key_audit": SOURCE_KEY_AUDIT,
+    "camera_monthly_availability": CAMERA_MONTHLY_AVAILABILITY,
 }

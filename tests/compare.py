@@ -11,7 +11,7 @@ import pandas as pd
 
 
 def _num(x: float):
-    return int(x) if float(x).is_integer() else round(float(x), 6)
+    return int(x) if float(x).is_integer() else round(float(x), 4)
 
 
 def _when(x: dt.datetime):
