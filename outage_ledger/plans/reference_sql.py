@@ -569,6 +569,12 @@ SELECT camera_id, CAST(m AS DATE) AS month_start, sum(us) / 60000000.0 AS downti
        1 - sum(us) / max(month_us) AS availability
 FROM clip WHERE us > 0 GROUP BY camera_id, m HAVING sum(us) > 0"""
 
+INCIDENT_LOG_INGEST = """
+SELECT * EXCLUDE (r) FROM (
+  SELECT *, CAST(event_time AS DATE) AS event_date,
+         row_number() OVER (PARTITION BY incident_id ORDER BY incident_id) AS r
+  FROM incidents WHERE incident_id IS NOT NULL) WHERE r = 1"""
+
 BY_QUERY = {
     "contracted_cameras": CONTRACTED_CAMERAS,
     "camera_recorders": CAMERA_RECORDERS,
@@ -627,4 +633,5 @@ BY_QUERY = {
     "source_table_load": SOURCE_TABLE_LOAD,
     "source_key_audit": SOURCE_KEY_AUDIT,
     "camera_monthly_availability": CAMERA_MONTHLY_AVAILABILITY,
+    "incident_log_ingest": INCIDENT_LOG_INGEST,
 }

@@ -9,6 +9,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 APP_FOLDER = "outage_ledger"
+# Version of the stored-result layout; a new layout never reads an older one.
+STORE_LAYOUT = "layout-2"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -33,7 +35,7 @@ def shared_dir(spark: SparkSession) -> str:
 def dataset_store(spark: SparkSession, source_dir: str) -> str:
     """Folder for the stored results derived from one source dataset."""
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/{APP_FOLDER}/{tag}"
+    return f"{shared_dir(spark)}/{APP_FOLDER}/{STORE_LAYOUT}/{tag}"
 
 
 def local_session(cores: int = 8, app: str = "outage-ledger") -> SparkSession:
