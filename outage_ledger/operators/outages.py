@@ -89,26 +89,36 @@ def camera_outages(incidents: DataFrame, contracted: DataFrame, window: ReportWi
     return priced_cameras(incidents, contracted.select("camera_id"), window, tariff).select(*OUTAGE_COLUMNS)
 
 
-def monthly_camera_outages(incidents: DataFrame, contracted: DataFrame, months: list[dt.datetime], as_of,
-                           tariff: Tariff = CONTRACTED_TARIFF, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """``camera_outages`` for every calendar month in ``months`` in one pass:
-    each month is its own window ``[month, next month)`` priced at ``as_of``,
-    keyed by ``window_start``.  Months are independent, so an outage crossing
-    a month end is cut at the end and unseen in the next month."""
-    from outage_ledger.functions.timecalc import next_month
-
-    first, last = months[0], next_month(months[-1])
-    ev = flagged_events(incidents, first, last).withColumn("window_start", month_floor(F.col("t")))
-    last_d = ev.where("is_disconnect").groupBy("camera_id", "window_start").agg(F.max("t").alias("t0"))
-    connects = ev.where("is_connect").select("camera_id", "window_start", "t", F.lit("c").alias("kind"))
-    found = next_after(last_d, connects, ["camera_id", "window_start"], ["c"], bucket_seconds).select(
-        "camera_id", "window_start", F.col("t0").alias("offline_time"), F.col("next_c").alias("online_time"))
+def windows_frame(spark, windows: list[tuple[dt.datetime, dt.datetime]]) -> DataFrame:
+    """The report windows as a small frame ``window_start, window_end``."""
+    rows = [(s.isoformat(sep=" "), e.isoformat(sep=" ")) for s, e in windows]
+    return spark.createDataFrame(rows, "s string, e string").select(
+        F.col("s").cast("timestamp_ntz").alias("window_start"), F.col("e").cast("timestamp_ntz").alias("window_end"))
+
+
+def multi_window_cameras(incidents: DataFrame, cameras: DataFrame, windows: list[tuple[dt.datetime, dt.datetime]],
+                         as_of, tariff: Tariff = CONTRACTED_TARIFF, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """``cameras`` x ``windows``, each camera priced in each window independently,
+    in one pass over the log.
+
+    Every alarm is matched to the windows holding it through a broadcast of the
+    window list (its size is the number of windows asked for), then the last
+    disconnect and the following connect are found per (camera, window).  An
+    outage crossing a window's end is cut there and unseen in the next window
+    unless it has a disconnect there.
+    """
     spark = incidents.sparkSession
-    grid = contracted.select("camera_id").crossJoin(F.broadcast(
-        spark.createDataFrame([(m.isoformat(sep=" "),) for m in months], "m string").select(
-            F.col("m").cast("timestamp_ntz").alias("window_start"))))
-    out = grid.join(found, ["camera_id", "window_start"], "left")
-    end = F.least(ntz(as_of), F.col("window_start") + F.expr("INTERVAL 1 MONTH"))
+    wins = F.broadcast(windows_frame(spark, windows))
+    lo, hi = min(w[0] for w in windows), max(w[1] for w in windows)
+    ev = flagged_events(incidents, lo, hi).join(
+        wins, (F.col("t") >= F.col("window_start")) & (F.col("t") < F.col("window_end")), "inner")
+    keys = ["camera_id", "window_start"]
+    last_d = ev.where("is_disconnect").groupBy(*keys).agg(F.max("t").alias("t0"))
+    connects = ev.where("is_connect").select(*keys, "t", F.lit("c").alias("kind"))
+    found = next_after(last_d, connects, keys, ["c"], bucket_seconds).select(
+        *keys, F.col("t0").alias("offline_time"), F.col("next_c").alias("online_time"))
+    grid = cameras.crossJoin(wins).join(found, keys, "left")
+    end = F.least(ntz(as_of), F.col("window_end"))
     eff = F.when(F.col("offline_time").isNotNull(), F.coalesce(F.col("online_time"), end))
     minutes = (
         F.when(F.col("offline_time").isNull(), F.lit(None).cast("int"))
@@ -116,12 +126,22 @@ def monthly_camera_outages(incidents: DataFrame, contracted: DataFrame, months:
         .otherwise(minute_boundaries(F.col("offline_time"), F.col("effective_end_time")))
     )
     return (
-        out.withColumn("effective_end_time", eff)
+        grid.withColumn("effective_end_time", eff)
         .withColumn("offline_minutes", minutes.cast("int"))
         .withColumn("penalty_amount", penalty_amount(F.col("offline_minutes"), tariff))
     )
 
 
+def monthly_camera_outages(incidents: DataFrame, contracted: DataFrame, months: list[dt.datetime], as_of,
+                           tariff: Tariff = CONTRACTED_TARIFF, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """``camera_outages`` for every calendar month in ``months`` in one pass,
+    keyed by ``window_start``."""
+    from outage_ledger.functions.timecalc import next_month
+
+    return multi_window_cameras(incidents, contracted.select("camera_id"), [(m, next_month(m)) for m in months],
+                                as_of, tariff, bucket_seconds)
+
+
 def outage_episodes(incidents: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Every outage episode over the whole log.
 

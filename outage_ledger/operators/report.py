@@ -78,6 +78,29 @@ def penalty_report(t: Tables, window: ReportWindow = DEFAULT_WINDOW, tariff: Tar
     )
 
 
+def multi_window_report(t: Tables, windows: list, as_of, tariff: Tariff = CONTRACTED_TARIFF) -> DataFrame:
+    """The reports of several windows in one plan, tagged with
+    ``window_start`` and ``window_end``: outages are priced for all windows in
+    one pass and the incident fan-out join runs once."""
+    import datetime as dt
+
+    from outage_ledger.operators.outages import multi_window_cameras
+
+    wins = [(w[0] if isinstance(w[0], dt.datetime) else dt.datetime.fromisoformat(str(w[0])),
+             w[1] if isinstance(w[1], dt.datetime) else dt.datetime.fromisoformat(str(w[1]))) for w in windows]
+    contracted = contracted_cameras(t.cameras, t.geo_links, t.buildings, t.streets, t.units, t.code_lists)
+    cams = multi_window_cameras(t.incidents, contracted, wins, as_of, tariff)
+    cam_rows = cams.join(recorder_rows(t.nvr_channels, t.nvrs), "camera_id", "left")
+    inc = incident_keys(t.incidents)
+    counts = inc.groupBy("camera_id", "zone_id").agg(F.count(F.lit(1)).alias("rows"))
+    hot = hot_keys(counts, ["camera_id", "zone_id"])
+    rows = salted_left_join(cam_rows, inc, ["camera_id", "zone_id"], hot, salt_by=["incident_id"])
+    return rows.withColumn("penalty_amount", waived(F.col("penalty_amount"), F.col("waiver_id"))).select(
+        "window_start", "window_end",
+        *[F.col(c).cast(MONEY).alias(c) if c == "penalty_amount" else F.col(c) for c in REPORT_COLUMNS]
+    )
+
+
 def fanout_factors(t: Tables, window: ReportWindow = DEFAULT_WINDOW, tariff: Tariff = CONTRACTED_TARIFF,
                    inputs: PenaltyInputs | None = None) -> DataFrame:
     """Per contracted camera: channels, matching and waived incidents, and the

@@ -34,9 +34,17 @@ def _stamp(t: dt.datetime) -> str:
     return to_datetime(t).strftime("%Y%m%dT%H%M%S%f")
 
 
+def window_key(start, end) -> str:
+    return f"{_stamp(start)}__{_stamp(end)}"
+
+
+def reports_dir(store: str) -> str:
+    return f"{store}/reports"
+
+
 def window_dir(store: str, start, end) -> str:
     """Folder of one exact window's stored report."""
-    return f"{store}/reports/start={_stamp(start)}__end={_stamp(end)}"
+    return f"{reports_dir(store)}/window={window_key(start, end)}"
 
 
 def build_log_dir(store: str) -> str:
@@ -76,20 +84,21 @@ def write_report(report: DataFrame, store: str, start, end) -> str:
 
 def _log_rows(spark: SparkSession, store: str, windows: list[tuple[dt.datetime, dt.datetime]], built_at: dt.datetime,
               waiver_seq: int | None) -> DataFrame:
-    """Build-log rows for windows just written, with counts read back from the store."""
-    parts = []
-    for start, end in windows:
-        stored = scan_report(spark, store, start, end)
-        parts.append(stored.agg(
-            F.count(F.lit(1)).alias("row_count"), money_sum(F.col("penalty_amount")).alias("total_penalty")
-        ).select(
-            ntz(start).alias("start_time"), ntz(end).alias("end_time"), ntz(built_at).alias("built_at"),
-            "row_count", "total_penalty", F.lit(waiver_seq).cast("long").alias("waiver_seq"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Build-log rows for windows just written, counted from the stored rows
+    (one grouped read of the windows' folders)."""
+    wins = spark.createDataFrame(
+        [(window_key(s, e), s, e) for s, e in windows], "window string, start_time timestamp_ntz, end_time timestamp_ntz")
+    stored = spark.read.schema(REPORT_SCHEMA).option("basePath", reports_dir(store)).parquet(
+        *[window_dir(store, s, e) for s, e in windows]).withColumn("window", F.regexp_extract(
+            F.input_file_name(), r"window=([^/]+)/", 1))
+    stats = stored.groupBy("window").agg(
+        F.count(F.lit(1)).alias("row_count"), money_sum(F.col("penalty_amount")).alias("total_penalty"))
+    return wins.join(stats, "window", "left").select(
+        "start_time", "end_time", ntz(built_at).alias("built_at"),
+        F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),
+        F.coalesce(F.col("total_penalty"), F.lit(0)).cast("decimal(18,2)").alias("total_penalty"),
+        F.lit(waiver_seq).cast("long").alias("waiver_seq"),
+    )
 
 
 def append_build_log(spark: SparkSession, store: str, rows: DataFrame) -> DataFrame:
@@ -103,16 +112,47 @@ def append_build_log(spark: SparkSession, store: str, rows: DataFrame) -> DataFr
     return rows
 
 
+def write_windows(report: DataFrame, store: str, windows: list[tuple[dt.datetime, dt.datetime]],
+                  has_rows: bool) -> None:
+    """S2 for several windows at once: ``report`` carries ``window_start`` and
+    ``window_end``; each window's folder is replaced by one write with dynamic
+    partition overwrite.  Every contracted camera gives at least one row in
+    every window, so either all windows have rows or, with no contracted
+    camera, none has; then each gets an empty typed file, so an earlier result
+    never survives a rebuild."""
+    spark = report.sparkSession
+    if not has_rows:
+        for start, end in windows:
+            write_report(spark.createDataFrame([], REPORT_SCHEMA), store, start, end)
+        return
+    keyed = report.withColumn("window", F.concat(
+        F.date_format("window_start", "yyyyMMdd'T'HHmmssSSSSSS"), F.lit("__"),
+        F.date_format("window_end", "yyyyMMdd'T'HHmmssSSSSSS")))
+    (keyed.select(*[F.col(f.name).cast(f.dataType) for f in REPORT_SCHEMA.fields], "window")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("window")
+     .parquet(reports_dir(store)))
+
+
 def build_windows(t: Tables, store: str, windows: Iterable[tuple], as_of, built_at=None,
                   waiver_seq: int | None = None, tariff: Tariff = CONTRACTED_TARIFF) -> DataFrame:
-    """S5: rebuild every window in full, then append one build-log row each,
-    only after all writes succeeded.  Returns this run's log rows."""
+    """S5: rebuild every window in full, in one pass over the log, then append
+    one build-log row each, only after all writes succeeded.  Returns this
+    run's log rows."""
+    from outage_ledger.operators.report import multi_window_report
+
     spark = t.spark
     as_of = to_datetime(as_of)
     built_at = to_datetime(built_at) if built_at is not None else as_of
     wins = [(to_datetime(s), to_datetime(e)) for s, e in windows]
-    for start, end in wins:
+    if len(wins) == 1:
+        start, end = wins[0]
         write_report(penalty_report(t, ReportWindow(start, end, as_of), tariff), store, start, end)
+    else:
+        from outage_ledger.operators.topology import contracted_cameras
+
+        has_rows = contracted_cameras(t.cameras, t.geo_links, t.buildings, t.streets, t.units,
+                                      t.code_lists).limit(1).count() > 0
+        write_windows(multi_window_report(t, wins, as_of, tariff), store, wins, has_rows)
     return append_build_log(spark, store, _log_rows(spark, store, wins, built_at, waiver_seq))
 
 
