@@ -157,14 +157,25 @@ def penalty_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def recorder_totals(t: Tables, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Report rows, cameras, penalised cameras and penalty per recorder."""
-    report = penalty_report(t, window)
-    return report.groupBy("nvr_id").agg(
+    """Report rows, cameras, penalised cameras and penalty per recorder, from
+    per-camera fan-out factors and per-(camera, recorder) channel counts; the
+    fanned-out rows are never built.  Channels without a known recorder, and
+    cameras without channels, form the null-recorder group."""
+    from outage_ledger.operators.topology import recorder_rows
+
+    per_rec = recorder_rows(t.nvr_channels, t.nvrs).groupBy("camera_id", "nvr_id").agg(
+        F.count(F.lit(1)).alias("_ch"), F.first("nvr_alias", ignorenulls=True).alias("nvr_alias"))
+    f = fanout_factors(t, window).select("camera_id", "matching_incidents", "waived_matching", "camera_penalty")
+    unwaived = F.when(F.col("matching_incidents") == 0, F.lit(1)).otherwise(
+        F.col("matching_incidents") - F.col("waived_matching"))
+    j = f.join(per_rec, "camera_id", "left").withColumn("_ch", F.coalesce(F.col("_ch"), F.lit(1)))
+    return j.groupBy("nvr_id").agg(
         F.first("nvr_alias", ignorenulls=True).alias("nvr_alias"),
-        F.count(F.lit(1)).alias("report_rows"),
+        F.sum(F.col("_ch") * F.greatest(F.col("matching_incidents"), F.lit(1))).cast("long").alias("report_rows"),
         F.countDistinct("camera_id").alias("cameras"),
-        F.countDistinct(F.when(F.col("penalty_amount") > 0, F.col("camera_id"))).alias("cameras_penalized"),
-        money_sum(F.col("penalty_amount")).alias("total_penalty"),
+        F.countDistinct(F.when((F.col("camera_penalty") > 0) & (unwaived > 0), F.col("camera_id"))).alias(
+            "cameras_penalized"),
+        money_sum(F.col("camera_penalty") * F.col("_ch") * unwaived).alias("total_penalty"),
     )
 
 
