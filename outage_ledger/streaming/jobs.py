@@ -52,7 +52,7 @@ def hourly_counts_stream(spark: SparkSession, landing: str, sink: str, checkpoin
     src = table_stream(spark, "incidents", landing, files_per_batch).where(F.col("event_time").isNotNull())
     counts = src.groupBy(truncate_ntz(F.col("event_time"), "hour").alias("hour_start"), "zone_id", "status_id").agg(
         F.count(F.lit(1)).alias("incidents"), F.count_if(is_disconnect()).alias("disconnects"))
-    _run(counts, checkpoint, lambda df, bid: write_changes(df, sink, bid), mode="update")
+    _run(counts, checkpoint, lambda df, bid: write_changes(df, sink, bid, HOURLY_KEYS), mode="update")
     out = latest_by_key(spark, sink, HOURLY_KEYS)
     return out.select(*HOURLY_KEYS, "incidents", "disconnects") if out is not None else spark.createDataFrame(
         [], "hour_start timestamp_ntz, zone_id bigint, status_id bigint, incidents bigint, disconnects bigint")
@@ -68,7 +68,7 @@ def open_outages_stream(spark: SparkSession, landing: str, sink: str, checkpoint
     state = src.groupBy("camera_id").agg(
         F.max(F.when(is_disconnect(), F.col("event_time"))).alias("last_disconnect"),
         F.max(F.when(is_connect(), F.col("event_time"))).alias("last_connect"))
-    _run(state, checkpoint, lambda df, bid: write_changes(df, sink, bid), mode="update")
+    _run(state, checkpoint, lambda df, bid: write_changes(df, sink, bid, ["camera_id"]), mode="update")
     cur = latest_by_key(spark, sink, ["camera_id"])
     if cur is None:
         return spark.createDataFrame([], "camera_id bigint, offline_since timestamp_ntz, last_event_time timestamp_ntz")
@@ -132,7 +132,7 @@ def outage_sessions_stream(spark: SparkSession, landing: str, sink: str, checkpo
     keyed = src.select("camera_id", epoch_micros(F.col("event_time")).alias("t"))
     sessions = keyed.groupBy("camera_id").applyInPandasWithState(
         _session_update(gap), SESSION_OUT, SESSION_STATE, "update", "NoTimeout")
-    _run(sessions, checkpoint, lambda df, bid: write_changes(df, sink, bid), mode="update")
+    _run(sessions, checkpoint, lambda df, bid: write_changes(df, sink, bid, ["camera_id"]), mode="update")
     cur = latest_by_key(spark, sink, ["camera_id"])
     if cur is None:
         return spark.createDataFrame([], "camera_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
@@ -153,7 +153,7 @@ def waiver_state_stream(spark: SparkSession, landing: str, incidents: DataFrame,
         F.col("incident_id").isNotNull() & F.col("seq").isNotNull())
     state = src.groupBy("incident_id").agg(F.max(F.struct("seq", "waiver_id")).alias("_top"))
     _run(state.select("incident_id", F.col("_top.waiver_id").alias("waiver_id"), F.col("_top.seq").alias("seq")),
-         checkpoint, lambda df, bid: write_changes(df, sink, bid), mode="update")
+         checkpoint, lambda df, bid: write_changes(df, sink, bid, ["incident_id"]), mode="update")
     cur = latest_by_key(spark, sink, ["incident_id"])
     if cur is None:
         return spark.createDataFrame([], "incident_id bigint, waiver_id bigint, seq bigint")
@@ -173,17 +173,16 @@ def dedup_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
     are always kept (each is its own group)."""
     src = table_stream(spark, "incidents", landing, files_per_batch)
     incomplete = F.col("camera_id").isNull() | F.col("event_time").isNull() | F.col("message").isNull()
+    keys = ["camera_id", "event_time", "message", "_solo"]
     kept = src.groupBy("camera_id", "event_time", "message", F.when(incomplete, F.col("incident_id")).alias("_solo")).agg(
         F.min("incident_id").alias("incident_id"))
-    _run(kept.drop("_solo"), checkpoint, lambda df, bid: write_changes(df, sink, bid), mode="update")
-    cur = read_if_present(spark, sink)
+    # In update mode a key's row carries its lowest id so far, so its latest
+    # batch holds its current answer.
+    _run(kept, checkpoint, lambda df, bid: write_changes(df, sink, bid, keys), mode="update")
+    cur = latest_by_key(spark, sink, keys)
     if cur is None:
         return spark.createDataFrame([], "incident_id bigint, camera_id bigint, event_time timestamp_ntz, message string")
-    # A key's kept id only falls over time; a later, lower id replaces an earlier one.
-    best = cur.groupBy("camera_id", "event_time", "message",
-                       F.when(F.col("camera_id").isNull() | F.col("event_time").isNull() | F.col("message").isNull(),
-                              F.col("incident_id")).alias("_solo")).agg(F.min("incident_id").alias("incident_id"))
-    return best.select("incident_id", "camera_id", "event_time", "message")
+    return cur.select("incident_id", "camera_id", "event_time", "message")
 
 
 CAMERA_BUCKETS = 64
@@ -193,27 +192,31 @@ def report_stream(t: Tables, landing: str, sink: str, checkpoint: str, window: R
                   buckets: int = CAMERA_BUCKETS, files_per_batch: int | None = None) -> DataFrame:
     """Keep one window's penalty report current as incidents arrive.
 
-    Arrived incidents accumulate under ``{sink}/incidents``.  The report is
-    stored partitioned by camera bucket; each micro-batch recomputes only the
-    buckets of the cameras it touched (all buckets on the first batch) and
-    replaces just those partitions, then logs the report's size and total.
+    Arrived incidents accumulate under ``{sink}/incidents`` and the report
+    under ``{sink}/report``, both partitioned by camera bucket.  Each
+    micro-batch reads back only the buckets of the cameras it touched (all
+    buckets on the first batch), recomputes their rows, replaces just those
+    report partitions, then logs the report's size and total.
     """
     spark = t.spark
     acc_dir, report_dir, log_dir = f"{sink}/incidents", f"{sink}/report", f"{sink}/build_log"
     bucket = lambda c: F.pmod(F.col(c), F.lit(buckets))
 
     def handle(df: DataFrame, bid: int) -> None:
-        write_batch_partitions(df.withColumn("batch_id", F.lit(int(bid)).cast("long")), acc_dir, ["batch_id"])
-        arrived = spark.read.parquet(acc_dir).select(*INCIDENT_COLUMNS)
-        prior = read_if_present(spark, report_dir)
-        if prior is None:
-            touched = spark.range(buckets).select(F.col("id").alias("camera_bucket"))
+        batch = df.withColumn("camera_bucket", bucket("camera_id")).withColumn("batch_id", F.lit(int(bid)).cast("long"))
+        write_batch_partitions(batch, acc_dir, ["camera_bucket", "batch_id"])
+        if read_if_present(spark, report_dir) is None:
+            touched = list(range(buckets))
         else:
-            touched = df.where(F.col("camera_id").isNotNull()).select(bucket("camera_id").alias("camera_bucket")).distinct()
-        touched = F.broadcast(touched)
+            # At most ``buckets`` values: the camera buckets this batch touched.
+            touched = [r[0] for r in batch.where(F.col("camera_bucket").isNotNull())
+                       .select("camera_bucket").distinct().collect()]
+        if not touched:
+            return
+        arrived = spark.read.parquet(acc_dir).where(F.col("camera_bucket").isin(touched)).select(*INCIDENT_COLUMNS)
         part = Tables(spark, t.root)
-        part.__dict__["cameras"] = t.cameras.join(touched, bucket("camera_id") == touched.camera_bucket, "left_semi")
-        part.__dict__["incidents"] = arrived.join(touched, bucket("camera_id") == touched.camera_bucket, "left_semi")
+        part.__dict__["cameras"] = t.cameras.where(bucket("camera_id").isin(touched))
+        part.__dict__["incidents"] = arrived
         rows = penalty_report(part, window).withColumn("camera_bucket", bucket("camera_id"))
         write_batch_partitions(rows, report_dir, ["camera_bucket"])
         stored = spark.read.parquet(report_dir)
