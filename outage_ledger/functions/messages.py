@@ -1,4 +1,4 @@
-"""Classify alarm messages (F6)."""
+"""Classify alarm messages."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Outage pricing and money handling (X3-X5)."""
+"""Outage pricing and money handling."""
 
 from __future__ import annotations
 
@@ -25,12 +25,12 @@ def penalty_amount(minutes: Column, tariff: Tariff = CONTRACTED_TARIFF) -> Colum
 
 
 def waived(penalty: Column, waiver_id: Column) -> Column:
-    """X4: any waiver on the row's incident makes the row's penalty 0."""
+    """Any waiver on the row's incident makes the row's penalty 0."""
     return F.when(waiver_id.isNotNull(), F.lit(0).cast(MONEY)).otherwise(penalty).cast(MONEY)
 
 
 def normalize_money(c: Column) -> Column:
-    """X5: unparseable and null values become 0.00; two decimal places."""
+    """Unparseable and null values become 0.00; two decimal places."""
     return F.coalesce(c.try_cast(MONEY), F.lit(0).cast(MONEY))
 
 

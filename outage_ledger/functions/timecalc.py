@@ -78,7 +78,7 @@ def next_month(t: dt.datetime) -> dt.datetime:
 
 
 def previous_month_window(as_of: dt.datetime) -> tuple[dt.datetime, dt.datetime]:
-    """The calendar month before the month of ``as_of`` (X6's default window)."""
+    """The calendar month before the month of ``as_of`` (the default report window)."""
     this_month = dt.datetime(as_of.year, as_of.month, 1)
     prev = dt.datetime(this_month.year - 1, 12, 1) if this_month.month == 1 else dt.datetime(
         this_month.year, this_month.month - 1, 1)
@@ -86,14 +86,14 @@ def previous_month_window(as_of: dt.datetime) -> tuple[dt.datetime, dt.datetime]
 
 
 def resolve_window(start, end, as_of) -> tuple[dt.datetime, dt.datetime]:
-    """X6: the caller's bounds when both are given, else the previous calendar month."""
+    """The caller's bounds when both are given, else the previous calendar month."""
     if start is not None and end is not None:
         return to_datetime(start), to_datetime(end)
     return previous_month_window(to_datetime(as_of))
 
 
 def relative_window(as_of, timeline: str) -> tuple[dt.datetime, dt.datetime]:
-    """X7: from midnight of one day, seven days or one calendar month before the
+    """From midnight of one day, seven days or one calendar month before the
     clock's date, to midnight of the clock's date.  '30d' is the calendar month."""
     clock = to_datetime(as_of)
     end = dt.datetime(clock.year, clock.month, clock.day)

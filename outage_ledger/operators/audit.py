@@ -1,4 +1,4 @@
-"""Account audit tables (U3-U6)."""
+"""Account audit tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from outage_ledger.functions.text import name_key
 
 
 def resolve_users(attempts: DataFrame, users: DataFrame) -> DataFrame:
-    """U3: the lowest user id whose username equals the attempt's, ignoring case
+    """The lowest user id whose username equals the attempt's, ignoring case
     and trailing spaces; 0 for an unknown name."""
     ids = users.groupBy(name_key(F.col("username")).alias("_key")).agg(F.min("user_id").alias("_uid"))
     return attempts.withColumn("_key", name_key(F.col("username"))).join(ids, "_key", "left").withColumn(
@@ -18,7 +18,7 @@ def resolve_users(attempts: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def audit_events(attempts: DataFrame, users: DataFrame) -> DataFrame:
-    """U4: one audit event per login call; only ``Failed`` is unsuccessful."""
+    """One audit event per login call; only ``Failed`` is unsuccessful."""
     return resolve_users(attempts, users).select(
         "log_id", "user_id", "username", "action", "event_time", F.lit(AUDIT_IP).alias("ip"),
         F.coalesce(F.col("action") != F.lit("Failed"), F.lit(True)).alias("success"),
@@ -26,7 +26,7 @@ def audit_events(attempts: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def last_logins(users: DataFrame, events: DataFrame) -> DataFrame:
-    """U5: each account's last login becomes the later of the stored time and
+    """Each account's last login becomes the later of the stored time and
     its latest ``Login`` event; failures and logouts never count."""
     latest = events.where(F.col("action") == "Login").groupBy("user_id").agg(F.max("event_time").alias("_new"))
     return users.join(latest, "user_id", "left").select(
@@ -35,7 +35,7 @@ def last_logins(users: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def constraint_violations(users: DataFrame, events: DataFrame) -> DataFrame:
-    """U6: duplicate usernames (case and trailing spaces ignored; every such
+    """Duplicate usernames (case and trailing spaces ignored; every such
     row), usernames outside 3 to 50 characters, unknown roles, and audit events
     tied to no account (user 0 included).  One row per broken rule."""
     dup_keys = users.groupBy(name_key(F.col("username")).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")

@@ -1,4 +1,4 @@
-"""Dimension listings for the filter menus and master-data pages (A7, A8, O4, P5-P9)."""
+"""Dimension listings for the filter menus and master-data pages."""
 
 from __future__ import annotations
 
@@ -10,12 +10,12 @@ from outage_ledger.operators.topology import code_names
 
 
 def name_order(name: str, id_col: str, *more) -> list:
-    """O4: name with case ignored, nulls first, then the id."""
+    """Name with case ignored, nulls first, then the id."""
     return [F.lower(F.col(name)).asc_nulls_first(), F.col(id_col).asc_nulls_first(), *more]
 
 
 def filter_options(code_lists: DataFrame, streets: DataFrame, units: DataFrame) -> DataFrame:
-    """P5: distinct (id, name) options of zones, streets and units, numbered by
+    """Distinct (id, name) options of zones, streets and units, numbered by
     name within each kind."""
     kinds = [
         ("zone", code_lists.where(F.col("kind") == "zone").select(F.col("code_id").alias("id"), F.col("code_name").alias("name"))),
@@ -33,7 +33,7 @@ def filter_options(code_lists: DataFrame, streets: DataFrame, units: DataFrame)
 
 
 def zone_details(code_lists: DataFrame) -> DataFrame:
-    """P6: every zone code with its ordinal by name and the zone count."""
+    """Every zone code with its ordinal by name and the zone count."""
     zones = code_lists.where(F.col("kind") == "zone").select(
         F.col("code_id").alias("zone_id"), F.col("code_name").alias("zone_name"))
     ranked = global_ordinal(zones, name_order("zone_name", "zone_id"))
@@ -41,7 +41,7 @@ def zone_details(code_lists: DataFrame) -> DataFrame:
 
 
 def street_details(streets: DataFrame, code_lists: DataFrame) -> DataFrame:
-    """P7 + J8: one row per zone a street belongs to (repeats kept), or one row
+    """One row per zone a street belongs to (repeats kept), or one row
     with a null zone for a street with none; ordered by street name."""
     exploded = streets.select(
         "street_id", "street_name", "description", "post_code", F.explode_outer("zone_ids").alias("zone_id"))
@@ -52,12 +52,12 @@ def street_details(streets: DataFrame, code_lists: DataFrame) -> DataFrame:
 
 
 def unit_details(units: DataFrame) -> DataFrame:
-    """P8: every unit with its other information, by name, and the unit count."""
+    """Every unit with its other information, by name, and the unit count."""
     ranked = global_ordinal(units.select("unit_id", "unit_name", "unit_info"), name_order("unit_name", "unit_id"))
     return with_count(ranked, units, "total_count").select("unit_id", "unit_name", "unit_info", "ordinal", "total_count")
 
 
 def waiver_categories(code_lists: DataFrame) -> DataFrame:
-    """P9: the waiver reasons as stored, neither sorted nor deduplicated."""
+    """The waiver reasons as stored, neither sorted nor deduplicated."""
     return code_lists.where(F.col("kind") == "waiver").select(
         F.col("code_id").alias("waiver_id"), F.col("code_name").alias("waiver_name"))

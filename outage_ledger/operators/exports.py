@@ -1,4 +1,4 @@
-"""Report exports: CSV file, printable text table and display text (S6, S7, O5, X9)."""
+"""Report exports: CSV file, printable text table and display text."""
 
 from __future__ import annotations
 
@@ -25,14 +25,14 @@ CSV_OPTIONS = {
 
 
 def export_order(report: DataFrame, cap: int | None = None) -> DataFrame:
-    """O5: incident id descending with nulls last (the screen sort is ignored);
+    """Incident id descending with nulls last (the screen sort is ignored);
     the first ``cap`` rows when a cap is asked for."""
     ordered = report.orderBy(F.col("incident_id").desc_nulls_last())
     return ordered.limit(int(cap)) if cap is not None else ordered
 
 
 def write_csv(report: DataFrame, path: str, cap: int | None = None) -> str:
-    """S6: one CSV file set with a header and the 17 export columns.
+    """One CSV file set with a header and the 17 export columns.
 
     A null is an empty field and an empty text a quoted empty field; fields
     holding commas, quotes or line breaks are quoted with quotes doubled;
@@ -72,7 +72,7 @@ def money_text(c) -> F.Column:
 
 
 def print_table(report: DataFrame, cap: int | None = None) -> DataFrame:
-    """S7: the nine text columns of the printable report."""
+    """The nine text columns of the printable report."""
     r = export_order(report, cap)
     text = lambda c: F.coalesce(F.col(c), F.lit(""))
     when = lambda c: F.coalesce(F.date_format(F.col(c), TIME_TEXT), F.lit(""))
@@ -90,7 +90,7 @@ DISPLAY_TIME = "dd MMM yyyy, HH:mm:ss"
 
 
 def display_table(report: DataFrame) -> DataFrame:
-    """X9: every report column as display text; null is ``N/A``, money is
+    """Every report column as display text; null is ``N/A``, money is
     ``₹ 0.00`` and times use a fixed readable pattern."""
     cols = []
     for f in REPORT_SCHEMA.fields:

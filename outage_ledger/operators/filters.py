@@ -1,4 +1,4 @@
-"""Filter predicates of the dashboard, report and incident lists (F1-F8, J9)."""
+"""Filter predicates of the dashboard, report and incident lists."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ NO_FILTER = GeoFilter()
 
 
 def closed_range(col: str, lo=None, hi=None) -> Column:
-    """``lo <= t <= hi`` with either bound optional.  With neither given
+    """``lo <= t <= hi`` with either bound optional.  With neither given
     every row passes, a null time included."""
     preds = []
     if lo is not None:
@@ -56,12 +56,12 @@ def closed_range(col: str, lo=None, hi=None) -> Column:
 
 
 def half_open_range(col: str, start, end) -> Column:
-    """``start <= t < end``."""
+    """``start <= t < end``."""
     return (F.col(col) >= ntz(start)) & (F.col(col) < ntz(end))
 
 
 def incident_filter(geo: GeoFilter = NO_FILTER, lo=None, hi=None, status: int | None = None) -> Column:
-    """F8: the incident's own zone, street and unit in the lists, time in the
+    """The incident's own zone, street and unit in the lists, time in the
     closed bounds and, when given, the status equal to ``status``."""
     pred = geo.predicate() & closed_range("event_time", lo, hi)
     if status is not None:
@@ -70,7 +70,7 @@ def incident_filter(geo: GeoFilter = NO_FILTER, lo=None, hi=None, status: int |
 
 
 def id_list_frame(spark: SparkSession, text: str | None, name: str) -> DataFrame | None:
-    """J9: ids from comma-separated text (``'3, 12,7'``) as a one-column frame;
+    """Ids from comma-separated text (``'3, 12,7'``) as a one-column frame;
     ``None`` for null or empty text.  The frame's size is that of the text."""
     if text is None or not str(text).strip():
         return None

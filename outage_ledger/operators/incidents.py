@@ -1,4 +1,4 @@
-"""Incident lists and counts (J7, A6, O3, P4) and incident-log analytics."""
+"""Incident lists and counts and incident-log analytics."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ DETAIL_COLUMNS = [
 
 
 def enrich_incidents(incidents: DataFrame, code_lists: DataFrame, streets: DataFrame, units: DataFrame) -> DataFrame:
-    """J7: category, status and zone names from the code lists (broadcast: fixed
+    """Category, status and zone names from the code lists (broadcast: fixed
     size) and street and unit names from their tables; no incident is dropped."""
     return (
         incidents.select("incident_id", "details", "event_time", "category_id", "status_id", "zone_id",
@@ -38,7 +38,7 @@ def enrich_incidents(incidents: DataFrame, code_lists: DataFrame, streets: DataF
 def incident_details_page(incidents: DataFrame, code_lists: DataFrame, streets: DataFrame, units: DataFrame,
                           geo: GeoFilter = NO_FILTER, lo=None, hi=None, status: int | None = None,
                           skip: int = 0, limit: int = 500) -> DataFrame:
-    """P4: one page of filtered incidents, newest id first, with names, and the
+    """One page of filtered incidents, newest id first, with names, and the
     count of all passing incidents.  Names are attached to the page only."""
     if not 1 <= int(limit) <= 1000:
         raise ValueError("limit must be between 1 and 1000")

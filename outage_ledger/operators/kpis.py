@@ -1,4 +1,4 @@
-"""Dashboard figures (A1-A4, P3)."""
+"""Dashboard figures."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from outage_ledger.sources.tables import Tables
 
 
 def dimension_counts(code_lists: DataFrame, streets: DataFrame, units: DataFrame) -> DataFrame:
-    """A1: row counts of zones, streets and units, ignoring every filter."""
+    """Row counts of zones, streets and units, ignoring every filter."""
     zones = code_lists.where(F.col("kind") == "zone").agg(F.count(F.lit(1)).alias("total_zones"))
     return (
         zones.crossJoin(fixed_size(streets.agg(F.count(F.lit(1)).alias("total_streets"))))
@@ -24,8 +24,8 @@ def dimension_counts(code_lists: DataFrame, streets: DataFrame, units: DataFrame
 
 
 def incident_status_counts(incidents: DataFrame, geo: GeoFilter = NO_FILTER, lo=None, hi=None) -> DataFrame:
-    """A2 + A3 in one scan: open (status 1) and closed (status 2) incidents
-    passing the incident filter; other and null statuses count in neither."""
+    """Open (status 1) and closed (status 2) incidents passing the incident
+    filter, counted in one scan; other and null statuses count in neither."""
     return incidents.where(incident_filter(geo, lo, hi)).agg(
         F.count_if(F.col("status_id") == 1).alias("total_open_incidents"),
         F.count_if(F.col("status_id") == 2).alias("total_closed_incidents"),
@@ -33,14 +33,14 @@ def incident_status_counts(incidents: DataFrame, geo: GeoFilter = NO_FILTER, lo=
 
 
 def report_total(factors: DataFrame, geo: GeoFilter = NO_FILTER) -> DataFrame:
-    """A4: the report's penalty total after the camera-site filter, from the
+    """The report's penalty total after the camera-site filter, from the
     per-camera fan-out factors (the fanned-out rows are never built)."""
     return factors.where(geo.predicate()).agg(money_sum(F.col("report_penalty")).alias("total_penalty"))
 
 
 def dashboard(t: Tables, geo: GeoFilter = NO_FILTER, lo=None, hi=None, as_of=None,
               tariff: Tariff = CONTRACTED_TARIFF) -> DataFrame:
-    """P3: six figures in one row.  Incident counts use the closed bounds that
+    """Six figures in one row.  Incident counts use the closed bounds that
     are given; the penalty uses ``[lo, hi)`` when both are given, else the
     calendar month before the clock's month."""
     start, end = resolve_window(lo, hi, as_of)

@@ -1,4 +1,4 @@
-"""Outages derived from alarm text (F4, F6, J5, J6, X1-X3) and outage episodes."""
+"""Outages derived from alarm text and outage episodes."""
 
 from __future__ import annotations
 
@@ -17,13 +17,13 @@ BUCKET_SECONDS = 3600
 
 
 def message_flags(incidents: DataFrame) -> DataFrame:
-    """``is_disconnect`` and ``is_connect`` for every incident."""
+    """``is_disconnect`` and ``is_connect`` for every incident."""
     return incidents.select("incident_id", is_disconnect().alias("is_disconnect"), is_connect().alias("is_connect"))
 
 
 def flagged_events(incidents: DataFrame, start=None, end=None) -> DataFrame:
     """Disconnect and connect alarms with a camera, a time and a message,
-    optionally inside ``[start, end)`` (F4; the bounds reach the Parquet scan)."""
+    optionally inside ``[start, end)`` (the bounds reach the Parquet scan)."""
     ev = incidents.where(
         F.col("camera_id").isNotNull() & F.col("event_time").isNotNull() & F.col("message").isNotNull()
     )
@@ -40,7 +40,7 @@ def flagged_events(incidents: DataFrame, start=None, end=None) -> DataFrame:
 
 def window_outages(incidents: DataFrame, window: ReportWindow = DEFAULT_WINDOW,
                    bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """J5 + J6: per camera with a disconnect in the window, the last disconnect
+    """Per camera with a disconnect in the window, the last disconnect
     and the first connect strictly after it, both inside ``[start, end)``.
 
     The last disconnect is a partially aggregated ``max``; the following connect
@@ -55,7 +55,7 @@ def window_outages(incidents: DataFrame, window: ReportWindow = DEFAULT_WINDOW,
 
 
 def price_outages(df: DataFrame, window: ReportWindow, tariff: Tariff = CONTRACTED_TARIFF) -> DataFrame:
-    """X1-X3 on ``offline_time`` and ``online_time``: effective end, minutes
+    """From ``offline_time`` and ``online_time``: effective end, minutes
     (minute boundaries crossed) and the penalty before waivers."""
     end = F.least(ntz(window.as_of), ntz(window.end))
     eff = F.when(F.col("offline_time").isNotNull(), F.coalesce(F.col("online_time"), end))

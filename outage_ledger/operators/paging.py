@@ -1,4 +1,4 @@
-"""Sorting, paging and ordinals (O1-O6)."""
+"""Sorting, paging and ordinals."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ REPORT_TIE_BREAK = ("incident_id", "camera_id", "nvr_id")
 
 
 def report_order(sort_key: str | None = "incident_id", direction: str | None = "desc") -> list[Column]:
-    """O1: one of the report's sort keys (unknown keys mean ``incident_id``),
+    """One of the report's sort keys (unknown keys mean ``incident_id``),
     descending unless the direction is not ``desc``; nulls last either way;
     ties by incident, camera and recorder ascending.  Text compares by code point."""
     key = sort_key if sort_key in REPORT_SORT_KEYS else "incident_id"
@@ -26,7 +26,7 @@ def report_order(sort_key: str | None = "incident_id", direction: str | None = "
 
 def take_page(df: DataFrame, order: list[Column], skip: int = 0, limit: int = 500,
               position: str = "position") -> DataFrame:
-    """O2/O3: rows ``skip+1 .. skip+limit`` of the sorted frame with their 1-based
+    """Rows ``skip+1 .. skip+limit`` of the sorted frame with their 1-based
     position.  Planned as a top-k (each task keeps ``skip+limit`` rows), so only
     the page is numbered."""
     skip = max(int(skip), 0)
@@ -59,7 +59,7 @@ def global_ordinal(df: DataFrame, order: list[Column], name: str = "ordinal") ->
 
 
 def page_bounds(total: Column, page: int = 1, size: int = 100) -> list[Column]:
-    """O6: offset, page count, first and last row shown and whether more follow."""
+    """Offset, page count, first and last row shown and whether more follow."""
     offset = F.lit((max(int(page), 1) - 1) * int(size)).cast("long")
     first = F.when(offset < total, offset + 1).otherwise(F.lit(0)).cast("long")
     return [

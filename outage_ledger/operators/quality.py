@@ -1,4 +1,4 @@
-"""Data-quality jobs: report row checks (F10) and source key audits."""
+"""Data-quality jobs: report row checks and source key audits."""
 
 from __future__ import annotations
 

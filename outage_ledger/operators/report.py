@@ -1,4 +1,4 @@
-"""The penalty report (P1) and its per-camera fan-out factors.
+"""The penalty report and its per-camera fan-out factors.
 
 A report row is camera x recorder channel x incident: the camera's penalty
 repeats on every channel and on every incident of all time that carries the
@@ -57,7 +57,7 @@ def zone_incident_counts(incidents: DataFrame) -> DataFrame:
 
 def penalty_report(t: Tables, window: ReportWindow = DEFAULT_WINDOW, tariff: Tariff = CONTRACTED_TARIFF,
                    inputs: PenaltyInputs | None = None) -> DataFrame:
-    """P1: the 20-column report for every contracted camera, outage or not.
+    """The 20-column report for every contracted camera, outage or not.
 
     Plan: camera-level rows (names, outage, price) join their recorder channels
     (both camera-sized); the incident fan-out is one left outer join on

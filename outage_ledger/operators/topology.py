@@ -1,4 +1,4 @@
-"""Camera topology: site links, contract scope and recorders (J1-J3, F7)."""
+"""Camera topology: site links, contract scope and recorders."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ def code_names(code_lists: DataFrame, kind: str, id_col: str, name_col: str) ->
 
 
 def pick_site_link(geo_links: DataFrame) -> DataFrame:
-    """J2: each camera's one site link, the lowest (zone, street, building, unit)
+    """Each camera's one site link, the lowest (zone, street, building, unit)
     with nulls last.  Exact repeats are identical, so the pick is deterministic.
 
     A ``groupBy`` with ``min`` of a sort struct: partially aggregated before the
@@ -39,7 +39,7 @@ def pick_site_link(geo_links: DataFrame) -> DataFrame:
 
 
 def is_contracted(contract, code: str = CONTRACT_CODE):
-    """the contract, trailing spaces removed and ASCII case ignored, equals ``code``."""
+    """The contract, trailing spaces removed and ASCII case ignored, equals ``code``."""
     return F.coalesce(code_key(contract) == F.lit(code.upper()), F.lit(False))
 
 
@@ -63,7 +63,7 @@ def contracted_cameras(
     code_lists: DataFrame,
     contract_code: str = CONTRACT_CODE,
 ) -> DataFrame:
-    """J2 + J3 + F7: cameras whose picked link's building holds the contract,
+    """Cameras whose picked link's building holds the contract,
     with the link's ids and the zone, street, building and unit names.
 
     The link is picked before the contract test, so a camera whose other link
@@ -108,7 +108,7 @@ def contract_exclusions(cameras: DataFrame, geo_links: DataFrame, buildings: Dat
 
 
 def camera_recorders(cameras: DataFrame, nvr_channels: DataFrame, nvrs: DataFrame) -> DataFrame:
-    """J1: one row per camera and bridge row (repeats kept), or one row with null
+    """One row per camera and bridge row (repeats kept), or one row with null
     recorder columns; the recorder id comes from ``nvrs`` so a dangling bridge
     row gives nulls."""
     ch = nvr_channels.where(F.col("camera_id").isNotNull()).select("camera_id", F.col("nvr_id").alias("_bridge_nvr"))

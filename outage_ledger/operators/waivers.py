@@ -1,4 +1,4 @@
-"""Waiver requests: merging, checks, labels and their effect on the report (U1, J10)."""
+"""Waiver requests: merging, checks, labels and their effect on the report."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ def latest_requests(waiver_changes: DataFrame) -> DataFrame:
 
 
 def apply_waivers(incidents: DataFrame, waiver_changes: DataFrame) -> DataFrame:
-    """U1: each incident takes the reason of its latest request (even an
+    """Each incident takes the reason of its latest request (even an
     unknown reason); incidents without one keep theirs.  Requests naming no
     incident add nothing, and a waiver is never cleared.  The result does not
     depend on the order requests arrived in, and reapplying them is a no-op."""
@@ -65,7 +65,7 @@ def request_rejects(waiver_changes: DataFrame, incidents: DataFrame, code_lists:
 
 
 def waiver_labels(report: DataFrame, code_lists: DataFrame) -> DataFrame:
-    """J10: the waiver's reason name, or its id as digits when the name is null,
+    """The waiver's reason name, or its id as digits when the name is null,
     empty or missing; null without a waiver."""
     names = code_names(code_lists, "waiver", "waiver_id", "_name")
     label = F.when(F.col("waiver_id").isNotNull(),

@@ -58,7 +58,7 @@ def camera_outages(spark: SparkSession, source_dir: str, window: ReportWindow =
 
 def build_report(t: Tables, store: str, window: ReportWindow = DEFAULT_WINDOW,
                  tariff: Tariff = CONTRACTED_TARIFF, waiver_seq: int | None = None) -> DataFrame:
-    """P1 + S2: build, store and log one window; returns the stored rows."""
+    """Build, store and log one window; returns the stored rows."""
     build_windows(t, store, [(window.start, window.end)], window.as_of, waiver_seq=waiver_seq, tariff=tariff)
     return scan_report(t.spark, store, window.start, window.end)
 
@@ -103,7 +103,7 @@ def relative_window_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_page(t: Tables, window: ReportWindow = DEFAULT_WINDOW, geo: GeoFilter = NO_FILTER,
                 sort_key: str = "incident_id", direction: str = "desc", skip: int = 0, limit: int = 10000) -> DataFrame:
-    """P2: one sorted page of the filtered report with the count of matching rows.
+    """One sorted page of the filtered report with the count of matching rows.
 
     The page is a top-k over the report; the count comes from per-camera
     fan-out factors, so the full report is never counted row by row."""

@@ -1,4 +1,4 @@
-"""Stored penalty reports and their build log (S2-S5, X8, U2).
+"""Stored penalty reports and their build log.
 
 Layout under a store folder:
 
@@ -65,7 +65,7 @@ def read_build_log(spark: SparkSession, store: str) -> DataFrame:
 
 
 def scan_report(spark: SparkSession, store: str, start, end) -> DataFrame:
-    """S3: the stored rows of exactly ``[start, end)``, or an empty typed frame."""
+    """The stored rows of exactly ``[start, end)``, or an empty typed frame."""
     return _read_or_empty(spark, window_dir(store, start, end), REPORT_SCHEMA)
 
 
@@ -75,7 +75,7 @@ def max_waiver_seq(waiver_changes: DataFrame) -> int | None:
 
 
 def write_report(report: DataFrame, store: str, start, end) -> str:
-    """S2: replace the window's stored rows in full.  A static overwrite of the
+    """Replace the window's stored rows in full.  A static overwrite of the
     window's own folder clears old rows even when the new result is empty."""
     path = window_dir(store, start, end)
     report.select(*[F.col(f.name).cast(f.dataType) for f in REPORT_SCHEMA.fields]).write.mode("overwrite").parquet(path)
@@ -114,7 +114,7 @@ def append_build_log(spark: SparkSession, store: str, rows: DataFrame) -> DataFr
 
 def write_windows(report: DataFrame, store: str, windows: list[tuple[dt.datetime, dt.datetime]],
                   has_rows: bool) -> None:
-    """S2 for several windows at once: ``report`` carries ``window_start`` and
+    """Store several windows at once: ``report`` carries ``window_start`` and
     ``window_end``; each window's folder is replaced by one write with dynamic
     partition overwrite.  Every contracted camera gives at least one row in
     every window, so either all windows have rows or, with no contracted
@@ -135,7 +135,7 @@ def write_windows(report: DataFrame, store: str, windows: list[tuple[dt.datetime
 
 def build_windows(t: Tables, store: str, windows: Iterable[tuple], as_of, built_at=None,
                   waiver_seq: int | None = None, tariff: Tariff = CONTRACTED_TARIFF) -> DataFrame:
-    """S5: rebuild every window in full, in one pass over the log, then append
+    """Rebuild every window in full, in one pass over the log, then append
     one build-log row each, only after all writes succeeded.  Returns this
     run's log rows."""
     from outage_ledger.operators.report import multi_window_report
@@ -158,7 +158,7 @@ def build_windows(t: Tables, store: str, windows: Iterable[tuple], as_of, built_
 
 def stale_windows(build_log: DataFrame, waiver_changes: DataFrame, windows: Iterable[tuple], as_of,
                   lifetime: dt.timedelta = STORED_RESULT_LIFETIME) -> DataFrame:
-    """S4: requested windows that are ``missing``, ``expired`` (built more than
+    """Requested windows that are ``missing``, ``expired`` (built more than
     ``lifetime`` before the clock; exactly that age is fresh) or ``waived``
     (built before the latest waiver request)."""
     spark = build_log.sparkSession
@@ -219,7 +219,7 @@ def incident_log_dir(store: str) -> str:
 
 
 def merge_waivers(t: Tables, store: str) -> tuple[DataFrame, int | None]:
-    """U1 stored: merge every request into the source log and store the result
+    """Merge every request into the source log and store the result
     under the highest seq applied.  The merge keeps the latest request per
     incident, so rerunning it (after a stop, or with the same requests)
     writes the same table."""

@@ -27,7 +27,7 @@ LAST_MONTH = dt.datetime(2024, 6, 1)
 
 
 def refresh(t: Tables, store: str, windows=None, as_of=REFRESH_CLOCK) -> DataFrame:
-    """S5: rebuild every window (stale or not) and return this run's log rows."""
+    """Rebuild every window (stale or not) and return this run's log rows."""
     wins = windows or month_windows(FIRST_MONTH, LAST_MONTH)
     return build_windows(t, store, wins, as_of, waiver_seq=max_waiver_seq(t.waiver_changes))
 
@@ -104,7 +104,7 @@ def repeat_offender_cameras(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def row_violations(t: Tables, store: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
-    """write the violations table beside the report; returns it."""
+    """Write the violations table beside the report; returns it."""
     from outage_ledger.plans.store import window_dir
 
     path = window_dir(store, window.start, window.end) + "__violations"

@@ -22,7 +22,7 @@ def apply_waivers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def waive_and_refresh_window(t: Tables, store: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
-    """U2: merge pending requests, rebuild and store the window from the merged
+    """Merge pending requests, rebuild and store the window from the merged
     log, and log the build with the seq applied; windows logged with an older
     seq become stale."""
     merged, seq = merge_waivers(t, store)

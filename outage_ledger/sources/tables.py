@@ -1,4 +1,4 @@
-"""Load source tables under their declared schemas (S1)."""
+"""Load source tables under their declared schemas."""
 
 from __future__ import annotations
 
