@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from outage_ledger.config import CONTRACTED_TARIFF, DEFAULT_WINDOW, ReportWindow, Tariff
 from outage_ledger.functions.messages import is_connect, is_disconnect
 from outage_ledger.functions.money import penalty_amount
-from outage_ledger.functions.timecalc import elapsed_minutes, minute_boundaries, month_floor, ntz
+from outage_ledger.functions.timecalc import elapsed_minutes, epoch_micros, minute_boundaries, month_floor, ntz
 from outage_ledger.operators.skew import next_after
 
 BUCKET_SECONDS = 3600
@@ -204,3 +204,38 @@ def monthly_availability(episodes: DataFrame, as_of: dt.datetime, first_month: d
             (F.lit(1.0) - F.col("downtime_minutes") / elapsed_minutes(F.col("m"), F.col("nm"))).alias("availability"),
         )
     )
+
+
+def availability_breaches(availability: DataFrame, target: float = 0.99) -> DataFrame:
+    """Camera-months whose availability fell below ``target``, with the
+    downtime beyond what the target allows (breach minutes)."""
+    month_minutes = elapsed_minutes(
+        F.to_timestamp_ntz(F.date_format("month_start", "yyyy-MM-dd")),
+        F.to_timestamp_ntz(F.date_format(F.add_months("month_start", 1), "yyyy-MM-dd")))
+    allowed = F.lit(1.0 - target) * month_minutes
+    return availability.where(F.col("availability") < F.lit(target)).select(
+        "camera_id", "month_start", "availability",
+        (F.col("downtime_minutes") - allowed).alias("breach_minutes"))
+
+
+def zone_outage_hours(episodes: DataFrame, contracted: DataFrame, as_of) -> DataFrame:
+    """Outage minutes per camera zone and hour of day, from episodes of
+    contracted cameras (an open episode lasts until ``as_of``).
+
+    Each episode is split at hour boundaries (one row per hour it touches,
+    bounded by its length), and the pieces are summed per zone and hour of day.
+    """
+    hour_us = 3_600_000_000
+    ep = episodes.join(contracted.select("camera_id", "zone_id"), "camera_id", "inner").select(
+        "zone_id", "camera_id", "offline_time",
+        epoch_micros(F.col("offline_time")).alias("s"),
+        epoch_micros(F.coalesce(F.col("online_time"), ntz(as_of))).alias("e"),
+    ).where(F.col("e") > F.col("s"))
+    pieces = ep.withColumn("h", F.explode(F.sequence(F.floor(F.col("s") / hour_us), F.floor((F.col("e") - 1) / hour_us))))
+    pieces = pieces.select(
+        "zone_id", "camera_id", "offline_time", F.pmod(F.col("h"), F.lit(24)).cast("int").alias("hour_of_day"),
+        ((F.least(F.col("e"), (F.col("h") + 1) * hour_us) - F.greatest(F.col("s"), F.col("h") * hour_us))
+         / F.lit(60_000_000.0)).alias("mins"))
+    return pieces.groupBy("zone_id", "hour_of_day").agg(
+        F.sum("mins").alias("outage_minutes"),
+        F.countDistinct("camera_id", "offline_time").alias("episodes"))

@@ -109,3 +109,19 @@ def approx_daily_active_cameras(spark: SparkSession, source_dir: str) -> DataFra
 def approx_noisy_cameras(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cameras raising at least one percent of all incidents, in one pass."""
     return approx.noisy_cameras(Tables(spark, source_dir).incidents)
+
+
+def camera_availability_sla(spark: SparkSession, source_dir: str, target: float = 0.99) -> DataFrame:
+    """Camera-months of January to June 2024 below 99% availability, with breach minutes."""
+    eps = outages.outage_episodes(Tables(spark, source_dir).incidents)
+    return outages.availability_breaches(
+        outages.monthly_availability(eps, AVAILABILITY_CLOCK, FIRST_MONTH, LAST_MONTH), target)
+
+
+def zone_outage_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outage minutes of contracted cameras per zone and hour of day, open outages to 2024-07-01."""
+    from outage_ledger.operators.topology import contracted_cameras
+
+    t = Tables(spark, source_dir)
+    contracted = contracted_cameras(t.cameras, t.geo_links, t.buildings, t.streets, t.units, t.code_lists)
+    return outages.zone_outage_hours(outages.outage_episodes(t.incidents), contracted, AVAILABILITY_CLOCK)

@@ -575,6 +575,25 @@ SELECT * EXCLUDE (r) FROM (
          row_number() OVER (PARTITION BY incident_id ORDER BY incident_id) AS r
   FROM incidents WHERE incident_id IS NOT NULL) WHERE r = 1"""
 
+CAMERA_AVAILABILITY_SLA = "WITH a AS (" + CAMERA_MONTHLY_AVAILABILITY + """)
+SELECT camera_id, month_start, availability,
+       downtime_minutes - 0.01 * (epoch_us(CAST(month_start AS TIMESTAMP) + INTERVAL 1 MONTH)
+                                  - epoch_us(CAST(month_start AS TIMESTAMP))) / 60000000.0 AS breach_minutes
+FROM a WHERE availability < 0.99"""
+
+ZONE_OUTAGE_HOURS = "WITH " + CAMERA_SCOPE + ", ep AS (" + OUTAGE_EPISODES + """),
+iv AS (SELECT c.zone_id, e.camera_id, e.offline_time, epoch_us(e.offline_time) AS s,
+              epoch_us(coalesce(e.online_time, TIMESTAMP '2024-07-01')) AS e
+       FROM ep e JOIN cams c ON c.camera_id = e.camera_id),
+pieces AS (
+  SELECT zone_id, camera_id, offline_time, h,
+         least(e, (h + 1) * 3600000000) - greatest(s, h * 3600000000) AS us
+  FROM iv, LATERAL (SELECT unnest(generate_series(s // 3600000000, (e - 1) // 3600000000)) AS h)
+  WHERE e > s)
+SELECT zone_id, CAST(h % 24 AS INTEGER) AS hour_of_day, sum(us) / 60000000.0 AS outage_minutes,
+       count(DISTINCT (camera_id, offline_time)) AS episodes
+FROM pieces GROUP BY zone_id, h % 24"""
+
 BY_QUERY = {
     "contracted_cameras": CONTRACTED_CAMERAS,
     "camera_recorders": CAMERA_RECORDERS,
@@ -634,4 +653,6 @@ BY_QUERY = {
     "source_key_audit": SOURCE_KEY_AUDIT,
     "camera_monthly_availability": CAMERA_MONTHLY_AVAILABILITY,
     "incident_log_ingest": INCIDENT_LOG_INGEST,
+    "camera_availability_sla": CAMERA_AVAILABILITY_SLA,
+    "zone_outage_hours": ZONE_OUTAGE_HOURS,
 }

@@ -65,6 +65,8 @@ JOBS = {
     "source_key_audit": admin_jobs.source_key_audit,
     "camera_monthly_availability": incident_jobs.camera_monthly_availability,
     "incident_log_ingest": admin_jobs.incident_log_ingest,
+    "camera_availability_sla": incident_jobs.camera_availability_sla,
+    "zone_outage_hours": incident_jobs.zone_outage_hours,
 }
 
 
