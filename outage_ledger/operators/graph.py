@@ -16,29 +16,35 @@ def recorder_edges(cameras: DataFrame, nvr_channels: DataFrame, nvrs: DataFrame)
     )
 
 
-def camera_groups(cameras: DataFrame, nvr_channels: DataFrame, nvrs: DataFrame,
-                  checkpoint_every: int = 4, max_rounds: int = 200) -> DataFrame:
+def camera_groups(cameras: DataFrame, nvr_channels: DataFrame, nvrs: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every camera with the smallest camera id reachable through
     recorders, plus its group's camera and recorder counts.
 
     Min-label propagation on the bipartite camera-recorder graph: each round,
     a recorder takes the smallest label of its cameras and a camera the
     smallest label of its recorders (both partially aggregated, so a recorder
-    with many cameras is no hot spot).  Rounds stop when no label changes;
-    lineage is cut by checkpointing to the session's checkpoint folder.
+    with many cameras is no hot spot); then every camera also takes its
+    label's own label (pointer jumping), so long chains of cameras collapse in
+    a logarithmic number of rounds.  Rounds stop when no label changes.
+    Each round's labels (one row per camera) are checkpointed to the session's
+    checkpoint folder, which keeps plans small and lets a lost executor's work
+    be read back instead of recomputed.
     """
     edges = recorder_edges(cameras, nvr_channels, nvrs).cache()
     labels = cameras.select("camera_id", F.col("camera_id").alias("label"))
-    for i in range(max_rounds):
+    for _ in range(max_rounds):
         rec = edges.join(labels, "camera_id").groupBy("nvr_id").agg(F.min("label").alias("rlabel"))
         pulled = edges.join(rec, "nvr_id").groupBy("camera_id").agg(F.min("rlabel").alias("plabel"))
-        new = labels.join(pulled, "camera_id", "left").select(
-            "camera_id", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"),
-            (F.col("plabel") < F.col("label")).alias("_moved"))
-        if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
-        else:
-            new = new.cache()
+        stepped = labels.join(pulled, "camera_id", "left").select(
+            "camera_id", "label", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("_l1")
+        ).persist()
+        jumped = stepped.select(F.col("camera_id").alias("_l1"), F.col("_l1").alias("_l2"))
+        new = stepped.join(jumped, "_l1", "left").select(
+            "camera_id", F.least(F.col("_l1"), F.coalesce(F.col("_l2"), F.col("_l1"))).alias("new_label"),
+            "label").select(
+            "camera_id", F.col("new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("_moved"))
+        new = new.checkpoint()
+        stepped.unpersist()
         moved = new.where(F.col("_moved")).limit(1).count()
         labels = new.select("camera_id", "label")
         if moved == 0:
