@@ -101,6 +101,30 @@ def multi_window_report(t: Tables, windows: list, as_of, tariff: Tariff = CONTRA
     )
 
 
+def camera_multipliers(t: Tables, contracted: DataFrame) -> DataFrame:
+    """Per contracted camera, how many report rows its penalty is charged on:
+    ``max(channels, 1)`` times its unwaived matching incidents (1 when none
+    match).  It does not depend on the window."""
+    unwaived = F.when(F.coalesce(F.col("rows"), F.lit(0)) == 0, F.lit(1)).otherwise(F.col("rows") - F.col("waived"))
+    return (
+        contracted.select("camera_id", "zone_id")
+        .join(channel_counts(t.nvr_channels), "camera_id", "left")
+        .join(zone_incident_counts(t.incidents), ["camera_id", "zone_id"], "left")
+        .select("camera_id", (F.greatest(F.coalesce(F.col("channels"), F.lit(0)), F.lit(1)) * unwaived).alias("multiplier"))
+    )
+
+
+def window_factors(t: Tables, windows: list, as_of, tariff: Tariff = CONTRACTED_TARIFF) -> DataFrame:
+    """Per contracted camera and window (``window_start``, ``window_end``): the
+    camera's outage and price and its report penalty, all windows in one pass."""
+    from outage_ledger.operators.outages import multi_window_cameras
+
+    contracted = contracted_cameras(t.cameras, t.geo_links, t.buildings, t.streets, t.units, t.code_lists)
+    outs = multi_window_cameras(t.incidents, contracted, windows, as_of, tariff)
+    return outs.join(camera_multipliers(t, contracted), "camera_id").withColumn(
+        "report_penalty", (F.col("penalty_amount") * F.col("multiplier")).cast(MONEY))
+
+
 def fanout_factors(t: Tables, window: ReportWindow = DEFAULT_WINDOW, tariff: Tariff = CONTRACTED_TARIFF,
                    inputs: PenaltyInputs | None = None) -> DataFrame:
     """Per contracted camera: channels, matching and waived incidents, and the

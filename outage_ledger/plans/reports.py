@@ -88,12 +88,28 @@ def dashboard_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def relative_figures(t: Tables, as_of=RELATIVE_CLOCK, timelines=("24h", "7d", "30d")) -> DataFrame:
-    out = None
-    for tl in timelines:
-        lo, hi = relative_window(as_of, tl)
-        row = kpis.dashboard(t, NO_FILTER, lo, hi, as_of).select(F.lit(tl).alias("timeline"), "*")
-        out = row if out is None else out.unionByName(row)
-    return out
+    """Dashboard figures for several timelines at once: incident counts for
+    all bounds in one scan, and every timeline's window priced in one pass."""
+    from outage_ledger.functions.timecalc import ntz
+    from outage_ledger.operators.report import window_factors
+
+    bounds = [(tl, *relative_window(as_of, tl)) for tl in timelines]
+    counts = t.incidents.agg(*[
+        F.count_if((F.col("status_id") == s) & (F.col("event_time") >= ntz(lo)) & (F.col("event_time") <= ntz(hi)))
+        .alias(f"{name}_{tl}")
+        for tl, lo, hi in bounds for s, name in ((1, "open"), (2, "closed"))])
+    pen = window_factors(t, [(lo, hi) for _, lo, hi in bounds], as_of).groupBy("window_start", "window_end").agg(
+        money_sum(F.col("report_penalty")).alias("total_penalty"))
+    labels = t.spark.createDataFrame([(tl, lo, hi) for tl, lo, hi in bounds],
+                                     "timeline string, window_start timestamp_ntz, window_end timestamp_ntz")
+    per = labels.join(pen, ["window_start", "window_end"], "left")
+    dims = kpis.dimension_counts(t.code_lists, t.streets, t.units)
+    pick = lambda kind: F.coalesce(*[F.when(F.col("timeline") == tl, F.col(f"{kind}_{tl}")) for tl, _, _ in bounds])
+    return per.crossJoin(fixed_size(dims)).crossJoin(fixed_size(counts)).select(
+        "timeline", F.col("total_zones").cast("long"), F.col("total_streets").cast("long"),
+        F.col("total_units").cast("long"), pick("open").cast("long").alias("total_open_incidents"),
+        pick("closed").cast("long").alias("total_closed_incidents"),
+        F.coalesce(F.col("total_penalty"), F.lit(0)).cast(MONEY).alias("total_penalty"))
 
 
 def relative_window_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -242,20 +258,23 @@ def camera_penalty_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tariff_totals(t: Tables, window: ReportWindow = DEFAULT_WINDOW, tariffs=TARIFFS) -> DataFrame:
     """Totals of one window's outages priced under several tariffs, once per
-    camera and over the fanned-out report (waived rows cost nothing)."""
+    camera and over the fanned-out report (waived rows cost nothing): one
+    aggregate with a pair of sums per tariff, then one row per tariff."""
     f = fanout_factors(t, window)
     ch = F.greatest(F.col("channels"), F.lit(1))
     unwaived = F.when(F.col("matching_incidents") == 0, F.lit(1)).otherwise(
         F.col("matching_incidents") - F.col("waived_matching"))
-    out = None
-    for tr in tariffs:
+    sums = []
+    for i, tr in enumerate(tariffs):
         price = penalty_amount(F.col("offline_minutes"), tr)
-        row = f.agg(money_sum(price).alias("penalty_once"), money_sum(price * ch * unwaived).alias("penalty_report")).select(
-            F.lit(tr.threshold_minutes).cast("int").alias("threshold_minutes"),
-            F.lit(tr.unit_minutes).cast("int").alias("unit_minutes"),
-            F.lit(tr.rate).cast(MONEY).alias("rate"), "penalty_once", "penalty_report")
-        out = row if out is None else out.unionByName(row)
-    return out
+        sums += [money_sum(price).alias(f"once_{i}"), money_sum(price * ch * unwaived).alias(f"report_{i}")]
+    rows = F.array(*[
+        F.struct(F.lit(tr.threshold_minutes).cast("int").alias("threshold_minutes"),
+                 F.lit(tr.unit_minutes).cast("int").alias("unit_minutes"),
+                 F.lit(tr.rate).cast(MONEY).alias("rate"),
+                 F.col(f"once_{i}").alias("penalty_once"), F.col(f"report_{i}").alias("penalty_report"))
+        for i, tr in enumerate(tariffs)])
+    return f.agg(*sums).select(F.explode(rows).alias("r")).select("r.*")
 
 
 def tariff_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:

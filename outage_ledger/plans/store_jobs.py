@@ -49,19 +49,10 @@ def monthly_penalty_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_factors(t: Tables, months: list[dt.datetime], as_of) -> DataFrame:
     """Per contracted camera and month: outage price and report penalty, in one
     pass over the log (the incident fan-out does not depend on the month)."""
-    contracted = contracted_cameras(t.cameras, t.geo_links, t.buildings, t.streets, t.units, t.code_lists)
-    outs = monthly_camera_outages(t.incidents, contracted, months, as_of)
-    cams = contracted.select("camera_id", "zone_id")
-    factor = (
-        cams.join(channel_counts(t.nvr_channels), "camera_id", "left")
-        .join(zone_incident_counts(t.incidents), ["camera_id", "zone_id"], "left")
-        .select(
-            "camera_id",
-            (F.greatest(F.coalesce(F.col("channels"), F.lit(0)), F.lit(1))
-             * F.when(F.coalesce(F.col("rows"), F.lit(0)) == 0, F.lit(1)).otherwise(F.col("rows") - F.col("waived"))
-             ).alias("_mult"))
-    )
-    return outs.join(factor, "camera_id").withColumn("report_penalty", (F.col("penalty_amount") * F.col("_mult")).cast(MONEY))
+    from outage_ledger.functions.timecalc import next_month
+    from outage_ledger.operators.report import window_factors
+
+    return window_factors(t, [(m, next_month(m)) for m in months], as_of)
 
 
 def trend(t: Tables, as_of=REFRESH_CLOCK) -> DataFrame:
