@@ -20,7 +20,7 @@ from outage_ledger.functions.money import money_sum
 from outage_ledger.functions.timecalc import epoch_micros, from_epoch_micros, ntz, truncate_ntz
 from outage_ledger.operators.report import penalty_report
 from outage_ledger.schemas import INCIDENT_COLUMNS, REPORT_COLUMNS
-from outage_ledger.sources.ingest import ingest_batch, read_if_present, read_incident_log, write_batch_partitions
+from outage_ledger.sources.ingest import ID_BLOCK, ingest_batch, read_if_present, read_incident_log, write_batch_partitions
 from outage_ledger.sources.tables import Tables
 from outage_ledger.streaming.sinks import latest_by_key, write_changes
 from outage_ledger.streaming.sources import table_stream
@@ -145,21 +145,50 @@ def outage_sessions_stream(spark: SparkSession, landing: str, sink: str, checkpo
 
 
 def waiver_state_stream(spark: SparkSession, landing: str, incidents: DataFrame, sink: str, checkpoint: str,
-                        files_per_batch: int | None = None) -> DataFrame:
+                        log_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Each incident's current waiver: the reason of its highest-seq request,
     however late or out of order requests arrive.  Requests naming no incident
-    are left out when the state is read."""
+    are left out when the state is read.
+
+    With ``log_dir``, every micro-batch also upserts the incident log kept
+    there, partitioned by incident-id block: the first batch writes every
+    block, later ones rebuild only the blocks their requests name, from the
+    source incidents and the current state (so a replay rewrites the same rows).
+    """
     src = table_stream(spark, "waiver_changes", landing, files_per_batch).where(
         F.col("incident_id").isNotNull() & F.col("seq").isNotNull())
-    state = src.groupBy("incident_id").agg(F.max(F.struct("seq", "waiver_id")).alias("_top"))
-    _run(state.select("incident_id", F.col("_top.waiver_id").alias("waiver_id"), F.col("_top.seq").alias("seq")),
-         checkpoint, lambda df, bid: write_changes(df, sink, bid, ["incident_id"]), mode="update")
+    state = src.groupBy("incident_id").agg(F.max(F.struct("seq", "waiver_id")).alias("_top")).select(
+        "incident_id", F.col("_top.waiver_id").alias("waiver_id"), F.col("_top.seq").alias("seq"))
+    block = lambda c: F.floor(F.col(c) / F.lit(ID_BLOCK)).cast("long")
+
+    def handle(df: DataFrame, bid: int) -> None:
+        write_changes(df, sink, bid, ["incident_id"])
+        if log_dir is None:
+            return
+        current = latest_by_key(spark, sink, ["incident_id"], upto=int(bid))
+        source = incidents.withColumn("id_block", block("incident_id"))
+        if read_if_present(spark, log_dir) is not None:
+            # At most one value per id block named by this batch's requests.
+            blocks = [r[0] for r in df.select(block("incident_id")).distinct().collect()]
+            if not blocks:
+                return
+            source = source.where(F.col("id_block").isin(blocks))
+            current = current.where(block("incident_id").isin(blocks))
+        merged = merge_waiver_state(source, current).withColumn("id_block", block("incident_id"))
+        write_batch_partitions(merged, log_dir, ["id_block"])
+
+    _run(state, checkpoint, handle, mode="update")
     cur = latest_by_key(spark, sink, ["incident_id"])
     if cur is None:
         return spark.createDataFrame([], "incident_id bigint, waiver_id bigint, seq bigint")
     return cur.join(incidents.select("incident_id"), "incident_id", "left_semi").select("incident_id", "waiver_id", "seq")
 
 
+def read_waived_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The incident log kept by :func:`waiver_state_stream`."""
+    return spark.read.parquet(log_dir).select(*INCIDENT_COLUMNS)
+
+
 def merge_waiver_state(incidents: DataFrame, state: DataFrame) -> DataFrame:
     """The incident log with the current waiver state merged in."""
     return incidents.join(state.select("incident_id", F.col("waiver_id").alias("_w")), "incident_id", "left").withColumn(
