@@ -218,12 +218,46 @@ def incident_log_dir(store: str) -> str:
     return f"{store}/incident_log"
 
 
+def waiver_marks_dir(store: str) -> str:
+    return f"{store}/waiver_marks"
+
+
+def applied_requests(spark: SparkSession, store: str) -> DataFrame:
+    """Seqs of the requests already merged into the stored log."""
+    return _read_or_empty(spark, waiver_marks_dir(store), "seq long")
+
+
+def applied_waiver_seq(spark: SparkSession, store: str) -> int | None:
+    """Highest request seq already merged into the stored log (one scalar)."""
+    return applied_requests(spark, store).agg(F.max("seq")).first()[0]
+
+
 def merge_waivers(t: Tables, store: str) -> tuple[DataFrame, int | None]:
-    """Merge every request into the source log and store the result
-    under the highest seq applied.  The merge keeps the latest request per
-    incident, so rerunning it (after a stop, or with the same requests)
-    writes the same table."""
-    seq = max_waiver_seq(t.waiver_changes)
-    path = f"{incident_log_dir(store)}/seq={seq if seq is not None else -1}"
-    apply_waivers(t.incidents, t.waiver_changes).write.mode("overwrite").parquet(path)
-    return t.spark.read.schema(SOURCE_SCHEMAS["incidents"]).parquet(path).select(*INCIDENT_COLUMNS), seq
+    """Merge waiver requests into the stored incident log, kept partitioned by
+    incident-id block, and record which requests are applied.
+
+    The first merge writes every block.  Later merges rewrite only the blocks
+    holding incidents named by requests not yet applied (whatever their seq or
+    arrival order), rebuilt from the source incidents and all requests for
+    them.  A rerun after a stop rewrites the same rows; untouched blocks are
+    never rewritten.  Returns the log and the highest seq applied.
+    """
+    from outage_ledger.sources.ingest import ID_BLOCK
+
+    spark = t.spark
+    log = incident_log_dir(store)
+    block = lambda c: F.floor(F.col(c) / F.lit(ID_BLOCK)).cast("long")
+    requests = t.waiver_changes.where(F.col("seq").isNotNull())
+    pending = requests.join(applied_requests(spark, store), "seq", "left_anti")
+    first = _read_or_empty(spark, log, SOURCE_SCHEMAS["incidents"]).limit(1).count() == 0
+    if first or pending.limit(1).count() > 0:
+        source = t.incidents
+        if not first:
+            touched = pending.select(block("incident_id").alias("id_block")).distinct()
+            source = source.join(F.broadcast(touched), block("incident_id") == touched.id_block, "left_semi")
+        merged = apply_waivers(source, t.waiver_changes).withColumn("id_block", block("incident_id"))
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_block")
+         .parquet(log))
+        pending.select("seq").write.mode("append").parquet(waiver_marks_dir(store))
+    seq = applied_waiver_seq(spark, store)
+    return spark.read.schema(SOURCE_SCHEMAS["incidents"]).parquet(log).select(*INCIDENT_COLUMNS), seq

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 APP_FOLDER = "outage_ledger"
 # Version of the stored-result layout; a new layout never reads an older one.
-STORE_LAYOUT = "layout-2"
+STORE_LAYOUT = "layout-3"
 
 
 def shared_dir(spark: SparkSession) -> str:

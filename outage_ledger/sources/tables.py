@@ -120,6 +120,14 @@ class Tables:
 
     def with_incidents(self, incidents: DataFrame) -> "Tables":
         """The same tables with another incident log (for example, after waivers)."""
+        return self.replaced(incidents=incidents)
+
+    def with_waiver_changes(self, waiver_changes: DataFrame) -> "Tables":
+        return self.replaced(waiver_changes=waiver_changes)
+
+    def replaced(self, **frames: DataFrame) -> "Tables":
+        """The same tables with some of them replaced by other frames."""
         other = Tables(self.spark, self.root)
-        other.__dict__["incidents"] = incidents
+        other.__dict__.update({k: v for k, v in self.__dict__.items() if k not in ("spark", "root")})
+        other.__dict__.update(frames)
         return other

@@ -243,9 +243,7 @@ def report_stream(t: Tables, landing: str, sink: str, checkpoint: str, window: R
         if not touched:
             return
         arrived = spark.read.parquet(acc_dir).where(F.col("camera_bucket").isin(touched)).select(*INCIDENT_COLUMNS)
-        part = Tables(spark, t.root)
-        part.__dict__["cameras"] = t.cameras.where(bucket("camera_id").isin(touched))
-        part.__dict__["incidents"] = arrived
+        part = t.replaced(cameras=t.cameras.where(bucket("camera_id").isin(touched)), incidents=arrived)
         rows = penalty_report(part, window).withColumn("camera_bucket", bucket("camera_id"))
         write_batch_partitions(rows, report_dir, ["camera_bucket"])
         stored = spark.read.parquet(report_dir)

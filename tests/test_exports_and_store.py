@@ -82,3 +82,23 @@ def test_stale_reasons_and_the_24_hour_edge(spark):
     wins = [(dt.datetime(2024, m, 1), dt.datetime(2024, m + 1, 1)) for m in (1, 2, 3, 4)]
     got = {r.start_time.month: r.reason for r in stale_windows(read_build_log(spark, store), changes, wins, clock).collect()}
     assert got == {2: "expired", 3: "waived", 4: "missing"}
+
+
+def test_waiver_merge_is_incremental_and_order_free(spark, sf_dir):
+    from outage_ledger.operators.waivers import apply_waivers
+    from outage_ledger.plans.store import applied_waiver_seq, merge_waivers
+    from outage_ledger.sources.tables import Tables
+
+    t = Tables(spark, sf_dir)
+    store = tempfile.mkdtemp(prefix="merge-test-")
+    top = t.waiver_changes.agg(F.max("seq")).first()[0]
+    # Requests arrive in two parts, the lower seqs last.
+    late = t.waiver_changes.where(F.col("seq") <= top // 2)
+    early = t.waiver_changes.where(F.col("seq") > top // 2)
+    merge_waivers(t.with_waiver_changes(early), store)
+    merged, seq = merge_waivers(t.with_waiver_changes(early.unionByName(late)), store)
+    want = apply_waivers(t.incidents, t.waiver_changes)
+    assert merged.exceptAll(want).count() == 0 and want.exceptAll(merged).count() == 0
+    assert seq == top == applied_waiver_seq(spark, store)
+    again, _ = merge_waivers(t, store)
+    assert again.exceptAll(want).count() == 0
