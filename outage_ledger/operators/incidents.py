@@ -11,7 +11,6 @@ from outage_ledger.functions.messages import is_connect, is_disconnect
 from outage_ledger.functions.timecalc import epoch_micros, month_floor, ntz
 from outage_ledger.operators.filters import NO_FILTER, GeoFilter, closed_range, incident_filter
 from outage_ledger.operators.paging import take_page, with_count
-from outage_ledger.operators.skew import fixed_size
 from outage_ledger.operators.topology import code_names
 
 DETAIL_COLUMNS = [

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from outage_ledger.operators import audit, quality
 from outage_ledger.schemas import AUDIT_EVENT_SCHEMA, SOURCE_TABLES

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from outage_ledger.config import DEFAULT_WINDOW
 from outage_ledger.operators import alarms, approx, incidents as inc, outages

@@ -14,7 +14,7 @@ from outage_ledger.functions.timecalc import relative_window
 from outage_ledger.operators import kpis
 from outage_ledger.operators.filters import NO_FILTER, GeoFilter
 from outage_ledger.operators.outages import message_flags as flag_messages
-from outage_ledger.operators.paging import page_bounds, report_order, take_page, with_count
+from outage_ledger.operators.paging import page_bounds, report_order, take_page
 from outage_ledger.operators.report import fanout_factors, penalty_inputs, penalty_report
 from outage_ledger.operators.skew import fixed_size
 from outage_ledger.operators.topology import code_names
