@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outage_ledger.config import CONTRACTED_TARIFF, DEFAULT_WINDOW, ReportWindow, Tariff
-from outage_ledger.functions.money import MONEY, waived
+from outage_ledger.functions.money import MONEY, normalize_money, waived
 from outage_ledger.operators.outages import OUTAGE_COLUMNS, priced_cameras
 from outage_ledger.operators.skew import hot_keys, salted_left_join
 from outage_ledger.operators.topology import channel_counts, contracted_cameras, recorder_rows
@@ -74,7 +74,7 @@ def penalty_report(t: Tables, window: ReportWindow = DEFAULT_WINDOW, tariff: Tar
     hot = hot_keys(counts, ["camera_id", "zone_id"])
     rows = salted_left_join(cam_rows, inc, ["camera_id", "zone_id"], hot, salt_by=["incident_id"])
     return rows.withColumn("penalty_amount", waived(F.col("penalty_amount"), F.col("waiver_id"))).select(
-        *[F.col(c).cast(MONEY).alias(c) if c == "penalty_amount" else F.col(c) for c in REPORT_COLUMNS]
+        *[normalize_money(F.col(c)).alias(c) if c == "penalty_amount" else F.col(c) for c in REPORT_COLUMNS]
     )
 
 
@@ -97,7 +97,7 @@ def multi_window_report(t: Tables, windows: list, as_of, tariff: Tariff = CONTRA
     rows = salted_left_join(cam_rows, inc, ["camera_id", "zone_id"], hot, salt_by=["incident_id"])
     return rows.withColumn("penalty_amount", waived(F.col("penalty_amount"), F.col("waiver_id"))).select(
         "window_start", "window_end",
-        *[F.col(c).cast(MONEY).alias(c) if c == "penalty_amount" else F.col(c) for c in REPORT_COLUMNS]
+        *[normalize_money(F.col(c)).alias(c) if c == "penalty_amount" else F.col(c) for c in REPORT_COLUMNS]
     )
 
 
