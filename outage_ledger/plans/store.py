@@ -102,13 +102,17 @@ def _log_rows(spark: SparkSession, store: str, windows: list[tuple[dt.datetime,
 
 
 def append_build_log(spark: SparkSession, store: str, rows: DataFrame) -> DataFrame:
-    """Append build-log rows not already logged (same window, build time and
-    waiver seq), so a rerun after a stop never logs a build twice."""
-    keys = ["start_time", "end_time", "built_at", "waiver_seq"]
-    existing = read_build_log(spark, store).select(*keys)
-    fresh = rows.join(existing, [rows[k].eqNullSafe(existing[k]) for k in keys], "left_anti")
-    fresh.select(*[F.col(f.name).cast(f.dataType) for f in BUILD_LOG_SCHEMA.fields]).coalesce(1).write.mode(
-        "append").parquet(build_log_dir(store))
+    """Append build-log rows.  Each row lands in a partition keyed by its
+    window, build time and waiver seq (dynamic partition overwrite), so a rerun
+    after a stop rewrites its own rows instead of logging a build twice, and
+    nothing has to be read first."""
+    key = F.concat_ws("__", F.date_format("start_time", "yyyyMMdd'T'HHmmssSSSSSS"),
+                      F.date_format("end_time", "yyyyMMdd'T'HHmmssSSSSSS"),
+                      F.date_format("built_at", "yyyyMMdd'T'HHmmssSSSSSS"),
+                      F.coalesce(F.col("waiver_seq").cast("string"), F.lit("none")))
+    (rows.select(*[F.col(f.name).cast(f.dataType) for f in BUILD_LOG_SCHEMA.fields]).withColumn("build", key)
+     .coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("build")
+     .parquet(build_log_dir(store)))
     return rows
 
 

@@ -229,6 +229,7 @@ def report_stream(t: Tables, landing: str, sink: str, checkpoint: str, window: R
     """
     spark = t.spark
     acc_dir, report_dir, log_dir = f"{sink}/incidents", f"{sink}/report", f"{sink}/build_log"
+    stats_dir = f"{sink}/bucket_stats"
     bucket = lambda c: F.pmod(F.col(c), F.lit(buckets))
 
     def handle(df: DataFrame, bid: int) -> None:
@@ -246,8 +247,14 @@ def report_stream(t: Tables, landing: str, sink: str, checkpoint: str, window: R
         part = t.replaced(cameras=t.cameras.where(bucket("camera_id").isin(touched)), incidents=arrived)
         rows = penalty_report(part, window).withColumn("camera_bucket", bucket("camera_id"))
         write_batch_partitions(rows, report_dir, ["camera_bucket"])
-        stored = spark.read.parquet(report_dir)
-        stored.agg(F.count(F.lit(1)).alias("row_count"), money_sum(F.col("penalty_amount")).alias("total_penalty")).select(
+        # Size and total per bucket, refreshed for the touched buckets only
+        # (from the partitions just written); the log row sums the buckets.
+        fresh = spark.read.parquet(report_dir).where(F.col("camera_bucket").isin(touched))
+        write_batch_partitions(fresh.groupBy("camera_bucket").agg(
+            F.count(F.lit(1)).alias("row_count"), money_sum(F.col("penalty_amount")).alias("total_penalty")),
+            stats_dir, ["camera_bucket"])
+        stats = spark.read.parquet(stats_dir)
+        stats.agg(F.sum("row_count").cast("long").alias("row_count"), money_sum(F.col("total_penalty")).alias("total_penalty")).select(
             ntz(window.start).alias("start_time"), ntz(window.end).alias("end_time"), ntz(window.as_of).alias("built_at"),
             "row_count", "total_penalty", F.lit(None).cast("long").alias("waiver_seq"),
             F.lit(int(bid)).cast("long").alias("batch_id"),
