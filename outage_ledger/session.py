@@ -13,22 +13,28 @@ APP_FOLDER = "outage_ledger"
 STORE_LAYOUT = "layout-3"
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Written tables and lineage checkpoints go there, so they survive the loss
-    of any executor.  Only a local-mode session without the setting gets a
-    fresh folder of its own; a cluster must name one.
+    of any executor.  A checkpoint folder set on the context is used next.
+    Only a local-mode session with neither gets a fresh folder of its own; a
+    cluster must name one.
     """
-    conf = spark.sparkContext.getConf()
-    path = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None)
+    if not path:
+        path = _LOCAL_DIRS.get(sc.applicationId) or sc.getCheckpointDir()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         path = tempfile.mkdtemp(prefix="outage-ledger-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    _LOCAL_DIRS[sc.applicationId] = path
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
