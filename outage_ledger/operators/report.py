@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from outage_ledger.config import CONTRACTED_TARIFF, DEFAULT_WINDOW, ReportWindow, Tariff
 from outage_ledger.functions.money import MONEY, normalize_money, waived
 from outage_ledger.operators.outages import OUTAGE_COLUMNS, priced_cameras
-from outage_ledger.operators.skew import hot_keys, salted_left_join
+from outage_ledger.operators.skew import hot_keys, salted_join
 from outage_ledger.operators.topology import channel_counts, contracted_cameras, recorder_rows
 from outage_ledger.schemas import REPORT_COLUMNS
 from outage_ledger.sources.tables import Tables
@@ -55,24 +55,40 @@ def zone_incident_counts(incidents: DataFrame) -> DataFrame:
     )
 
 
+def fan_out(cam_rows: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Attach to each camera row every incident with its camera and its
+    linked zone, or one null incident when there is none.
+
+    The matches are an inner join on (camera, zone): the camera side is small
+    next to the log, so adaptive execution can broadcast it and leave the log
+    unshuffled; when it cannot, keys holding more than a partition's share of
+    the incidents are salted over several tasks.  Camera rows without any
+    incident come from an anti-join against the per-key incident counts,
+    which the hot-key search computes anyway.
+    """
+    keys = ["camera_id", "zone_id"]
+    inc = incident_keys(incidents)
+    counts = inc.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    matched = salted_join(inc, cam_rows, keys, hot_keys(counts, keys), salt_by=["incident_id"])
+    unmatched = (
+        cam_rows.join(counts.select(*keys), keys, "left_anti")
+        .withColumn("incident_id", F.lit(None).cast("long"))
+        .withColumn("waiver_id", F.lit(None).cast("long"))
+    )
+    return matched.unionByName(unmatched.select(*matched.columns))
+
+
 def penalty_report(t: Tables, window: ReportWindow = DEFAULT_WINDOW, tariff: Tariff = CONTRACTED_TARIFF,
                    inputs: PenaltyInputs | None = None) -> DataFrame:
     """The 20-column report for every contracted camera, outage or not.
 
     Plan: camera-level rows (names, outage, price) join their recorder channels
-    (both camera-sized); the incident fan-out is one left outer join on
-    (camera, zone) in which keys holding more than a partition's share of the
-    incidents are salted over several tasks.  A camera row whose (camera, zone)
-    has no incident keeps one row with a null incident.  Waived incidents carry
-    a penalty of 0 and keep their minutes.
+    (both camera-sized); then :func:`fan_out` attaches the incidents.  Waived
+    incidents carry a penalty of 0 and keep their minutes.
     """
     inputs = inputs or penalty_inputs(t, window, tariff)
     cam_rows = inputs.cameras.join(recorder_rows(t.nvr_channels, t.nvrs), "camera_id", "left")
-
-    inc = incident_keys(t.incidents)
-    counts = inc.groupBy("camera_id", "zone_id").agg(F.count(F.lit(1)).alias("rows"))
-    hot = hot_keys(counts, ["camera_id", "zone_id"])
-    rows = salted_left_join(cam_rows, inc, ["camera_id", "zone_id"], hot, salt_by=["incident_id"])
+    rows = fan_out(cam_rows, t.incidents)
     return rows.withColumn("penalty_amount", waived(F.col("penalty_amount"), F.col("waiver_id"))).select(
         *[normalize_money(F.col(c)).alias(c) if c == "penalty_amount" else F.col(c) for c in REPORT_COLUMNS]
     )
@@ -91,10 +107,7 @@ def multi_window_report(t: Tables, windows: list, as_of, tariff: Tariff = CONTRA
     contracted = contracted_cameras(t.cameras, t.geo_links, t.buildings, t.streets, t.units, t.code_lists)
     cams = multi_window_cameras(t.incidents, contracted, wins, as_of, tariff)
     cam_rows = cams.join(recorder_rows(t.nvr_channels, t.nvrs), "camera_id", "left")
-    inc = incident_keys(t.incidents)
-    counts = inc.groupBy("camera_id", "zone_id").agg(F.count(F.lit(1)).alias("rows"))
-    hot = hot_keys(counts, ["camera_id", "zone_id"])
-    rows = salted_left_join(cam_rows, inc, ["camera_id", "zone_id"], hot, salt_by=["incident_id"])
+    rows = fan_out(cam_rows, t.incidents)
     return rows.withColumn("penalty_amount", waived(F.col("penalty_amount"), F.col("waiver_id"))).select(
         "window_start", "window_end",
         *[normalize_money(F.col(c)).alias(c) if c == "penalty_amount" else F.col(c) for c in REPORT_COLUMNS]

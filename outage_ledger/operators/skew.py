@@ -45,6 +45,34 @@ def hot_keys(counts: DataFrame, keys: list[str], rows_col: str = "rows", partiti
     )
 
 
+def salted_join(big: DataFrame, small: DataFrame, keys: list[str], hot: DataFrame, salt_by: list[str]) -> DataFrame:
+    """Inner equi-join of a skewed ``big`` side with ``small`` on ``keys``.
+
+    Rows of a hot key are spread over its salts by a hash of ``salt_by``
+    (deterministic, so a retried task reproduces its rows), and the matching
+    ``small`` rows are copied once per salt.  Cold keys join as usual.  As an
+    inner join, adaptive execution may still broadcast ``small`` and leave
+    ``big`` where it is.
+    """
+    hb = fixed_size(hot)
+    big_s = (
+        big.join(hb, keys, "left")
+        .withColumn(
+            "_salt",
+            F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
+                F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.col("_salts")).cast("int")
+            ),
+        )
+        .drop("_salts")
+    )
+    small_s = (
+        small.join(hb, keys, "left")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
+        .drop("_salts")
+    )
+    return big_s.join(small_s, keys + ["_salt"], "inner").drop("_salt")
+
+
 def salted_left_join(left: DataFrame, big: DataFrame, keys: list[str], hot: DataFrame, salt_by: list[str]) -> DataFrame:
     """``left`` LEFT OUTER JOIN a skewed ``big`` side on ``keys``.
 
