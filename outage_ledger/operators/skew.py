@@ -131,20 +131,22 @@ def next_after(
     u = p.unionByName(e).withColumn("_b", time_bucket(F.col("_t"), bucket_seconds))
 
     # Descending time with probes first at equal times: the rows before a probe
-    # are exactly the events strictly after it in the same bucket.
+    # are exactly the events strictly after it in the same bucket.  The
+    # bucket's earliest event per kind comes from the same partitioning, so the
+    # events are shuffled once.
     w_in = (
         Window.partitionBy(*keys, "_b")
         .orderBy(F.col("_t").desc(), F.col("_probe").desc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    within = u.select(
+    w_bucket = Window.partitionBy(*keys, "_b")
+    scanned = u.select(
         *keys, "_t", "_b", "_probe",
         *[F.min(F.when(F.col("_kind") == k, F.col("_t"))).over(w_in).alias(f"_in_{k}") for k in kinds],
-    ).where(F.col("_probe"))
-
-    per_bucket = u.groupBy(*keys, "_b").agg(
-        *[F.min(F.when(F.col("_kind") == k, F.col("_t"))).alias(f"_bm_{k}") for k in kinds]
+        *[F.min(F.when(F.col("_kind") == k, F.col("_t"))).over(w_bucket).alias(f"_bm_{k}") for k in kinds],
     )
+    within = scanned.where(F.col("_probe")).select(*keys, "_t", "_b", *[f"_in_{k}" for k in kinds])
+    per_bucket = scanned.groupBy(*keys, "_b").agg(*[F.first(f"_bm_{k}").alias(f"_bm_{k}") for k in kinds])
     w_later = Window.partitionBy(*keys).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     later = per_bucket.select(*keys, "_b", *[F.min(f"_bm_{k}").over(w_later).alias(f"_lt_{k}") for k in kinds])
 
