@@ -26,18 +26,30 @@ from outage_ledger.streaming.sinks import latest_by_key, write_changes
 from outage_ledger.streaming.sources import table_stream
 
 
-def _run(frame: DataFrame, checkpoint: str, handle, mode: str = "append") -> None:
-    q = (frame.writeStream.outputMode(mode).foreachBatch(handle)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def _run(frame: DataFrame, checkpoint: str, handle, mode: str = "append", state_partitions: int | None = None) -> None:
+    """Run ``frame`` over the data available now, one ``handle(df, batch_id)``
+    per micro-batch.  ``state_partitions`` sets the number of state partitions
+    when the query starts for the first time (the checkpoint keeps it after
+    that); by default the session's shuffle partition count is used."""
+    spark = frame.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    try:
+        q = (frame.writeStream.outputMode(mode).foreachBatch(handle)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     q.awaitTermination()
 
 
 def ingest_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                  files_per_batch: int | None = None) -> DataFrame:
+                  files_per_batch: int | None = None,
+                  state_partitions: int | None = None) -> DataFrame:
     """Append arriving incidents to the log partitioned by event date; null and
     already-seen ids go to quarantine.  No row is dropped as late."""
     src = table_stream(spark, "incidents", landing, files_per_batch)
-    _run(src, checkpoint, lambda df, bid: ingest_batch(spark, df, target, bid))
+    _run(src, checkpoint, lambda df, bid: ingest_batch(spark, df, target, bid), state_partitions=state_partitions)
     return read_incident_log(spark, target)
 
 
@@ -45,21 +57,24 @@ HOURLY_KEYS = ["hour_start", "zone_id", "status_id"]
 
 
 def hourly_counts_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                         files_per_batch: int | None = None) -> DataFrame:
+                         files_per_batch: int | None = None,
+                  state_partitions: int | None = None) -> DataFrame:
     """Incidents and disconnects per (hour, zone, status), updated per
     micro-batch.  State holds one row per group, bounded by hours x zones x
     statuses, so late rows simply update their hour."""
     src = table_stream(spark, "incidents", landing, files_per_batch).where(F.col("event_time").isNotNull())
     counts = src.groupBy(truncate_ntz(F.col("event_time"), "hour").alias("hour_start"), "zone_id", "status_id").agg(
         F.count(F.lit(1)).alias("incidents"), F.count_if(is_disconnect()).alias("disconnects"))
-    _run(counts, checkpoint, lambda df, bid: write_changes(df, sink, bid, HOURLY_KEYS), mode="update")
+    _run(counts, checkpoint, lambda df, bid: write_changes(df, sink, bid, HOURLY_KEYS),
+         mode="update", state_partitions=state_partitions)
     out = latest_by_key(spark, sink, HOURLY_KEYS)
     return out.select(*HOURLY_KEYS, "incidents", "disconnects") if out is not None else spark.createDataFrame(
         [], "hour_start timestamp_ntz, zone_id bigint, status_id bigint, incidents bigint, disconnects bigint")
 
 
 def open_outages_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                        files_per_batch: int | None = None) -> DataFrame:
+                        files_per_batch: int | None = None,
+                  state_partitions: int | None = None) -> DataFrame:
     """Cameras offline after the stream: a disconnect with no connect strictly
     later by event time.  State per camera is its latest disconnect and
     connect, so late rows revise it by event time."""
@@ -68,7 +83,8 @@ def open_outages_stream(spark: SparkSession, landing: str, sink: str, checkpoint
     state = src.groupBy("camera_id").agg(
         F.max(F.when(is_disconnect(), F.col("event_time"))).alias("last_disconnect"),
         F.max(F.when(is_connect(), F.col("event_time"))).alias("last_connect"))
-    _run(state, checkpoint, lambda df, bid: write_changes(df, sink, bid, ["camera_id"]), mode="update")
+    _run(state, checkpoint, lambda df, bid: write_changes(df, sink, bid, ["camera_id"]),
+         mode="update", state_partitions=state_partitions)
     cur = latest_by_key(spark, sink, ["camera_id"])
     if cur is None:
         return spark.createDataFrame([], "camera_id bigint, offline_since timestamp_ntz, last_event_time timestamp_ntz")
@@ -120,7 +136,8 @@ def _session_update(gap_micros: int):
 
 
 def outage_sessions_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str, gap_minutes: int = 30,
-                           files_per_batch: int | None = None) -> DataFrame:
+                           files_per_batch: int | None = None,
+                  state_partitions: int | None = None) -> DataFrame:
     """Bursts of disconnect alarms per camera, split by quiet gaps of at least
     ``gap_minutes``.  Each camera's state is its list of sessions (first time,
     last time, count); sessions are at least a gap apart, so the list is
@@ -132,7 +149,8 @@ def outage_sessions_stream(spark: SparkSession, landing: str, sink: str, checkpo
     keyed = src.select("camera_id", epoch_micros(F.col("event_time")).alias("t"))
     sessions = keyed.groupBy("camera_id").applyInPandasWithState(
         _session_update(gap), SESSION_OUT, SESSION_STATE, "update", "NoTimeout")
-    _run(sessions, checkpoint, lambda df, bid: write_changes(df, sink, bid, ["camera_id"]), mode="update")
+    _run(sessions, checkpoint, lambda df, bid: write_changes(df, sink, bid, ["camera_id"]),
+         mode="update", state_partitions=state_partitions)
     cur = latest_by_key(spark, sink, ["camera_id"])
     if cur is None:
         return spark.createDataFrame([], "camera_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
@@ -145,7 +163,8 @@ def outage_sessions_stream(spark: SparkSession, landing: str, sink: str, checkpo
 
 
 def waiver_state_stream(spark: SparkSession, landing: str, incidents: DataFrame, sink: str, checkpoint: str,
-                        log_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+                        log_dir: str | None = None, files_per_batch: int | None = None,
+                  state_partitions: int | None = None) -> DataFrame:
     """Each incident's current waiver: the reason of its highest-seq request,
     however late or out of order requests arrive.  Requests naming no incident
     are left out when the state is read.
@@ -177,7 +196,7 @@ def waiver_state_stream(spark: SparkSession, landing: str, incidents: DataFrame,
         merged = merge_waiver_state(source, current).withColumn("id_block", block("incident_id"))
         write_batch_partitions(merged, log_dir, ["id_block"])
 
-    _run(state, checkpoint, handle, mode="update")
+    _run(state, checkpoint, handle, mode="update", state_partitions=state_partitions)
     cur = latest_by_key(spark, sink, ["incident_id"])
     if cur is None:
         return spark.createDataFrame([], "incident_id bigint, waiver_id bigint, seq bigint")
@@ -196,7 +215,8 @@ def merge_waiver_state(incidents: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def dedup_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                 files_per_batch: int | None = None) -> DataFrame:
+                 files_per_batch: int | None = None,
+                  state_partitions: int | None = None) -> DataFrame:
     """Drop re-sent alarms: per (camera, time, message) only the lowest incident
     id is kept, whatever order copies arrive in; rows missing any of the three
     are always kept (each is its own group)."""
@@ -207,7 +227,8 @@ def dedup_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
         F.min("incident_id").alias("incident_id"))
     # In update mode a key's row carries its lowest id so far, so its latest
     # batch holds its current answer.
-    _run(kept, checkpoint, lambda df, bid: write_changes(df, sink, bid, keys), mode="update")
+    _run(kept, checkpoint, lambda df, bid: write_changes(df, sink, bid, keys),
+         mode="update", state_partitions=state_partitions)
     cur = latest_by_key(spark, sink, keys)
     if cur is None:
         return spark.createDataFrame([], "incident_id bigint, camera_id bigint, event_time timestamp_ntz, message string")
@@ -218,7 +239,8 @@ CAMERA_BUCKETS = 64
 
 
 def report_stream(t: Tables, landing: str, sink: str, checkpoint: str, window: ReportWindow = DEFAULT_WINDOW,
-                  buckets: int = CAMERA_BUCKETS, files_per_batch: int | None = None) -> DataFrame:
+                  buckets: int = CAMERA_BUCKETS, files_per_batch: int | None = None,
+                  state_partitions: int | None = None) -> DataFrame:
     """Keep one window's penalty report current as incidents arrive.
 
     Arrived incidents accumulate under ``{sink}/incidents`` and the report
@@ -260,5 +282,6 @@ def report_stream(t: Tables, landing: str, sink: str, checkpoint: str, window: R
             F.lit(int(bid)).cast("long").alias("batch_id"),
         ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log_dir)
 
-    _run(table_stream(spark, "incidents", landing, files_per_batch), checkpoint, handle)
+    _run(table_stream(spark, "incidents", landing, files_per_batch), checkpoint, handle,
+         state_partitions=state_partitions)
     return spark.read.parquet(report_dir).select(*REPORT_COLUMNS)
