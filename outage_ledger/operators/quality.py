@@ -27,8 +27,9 @@ KEYED_TABLES = {
 }
 BRIDGE_TABLES = ("nvr_channels", "geo_links")
 
-# References checked for dangling values: (table, column, target table, target
-# column, code-list kind or None).
+# Id references checked for dangling values: (table, column, target table,
+# target column, code-list kind or None).  Usernames are matched, not keyed,
+# so login attempts are not audited here.
 REFERENCES = (
     ("incidents", "camera_id", "cameras", "camera_id", None),
     ("incidents", "zone_id", "code_lists", "code_id", "zone"),
@@ -47,7 +48,6 @@ REFERENCES = (
     ("streets", "zone_ids", "code_lists", "code_id", "zone"),
     ("waiver_changes", "incident_id", "incidents", "incident_id", None),
     ("waiver_changes", "waiver_id", "code_lists", "code_id", "waiver"),
-    ("login_attempts", "username", "users", "username", None),
 )
 
 

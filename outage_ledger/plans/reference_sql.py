@@ -542,8 +542,7 @@ _REFS = (("incidents", "camera_id", "SELECT camera_id FROM cameras"),
          ("geo_links", "building_id", "SELECT building_id FROM buildings"),
          ("geo_links", "unit_id", "SELECT unit_id FROM units"),
          ("waiver_changes", "incident_id", "SELECT incident_id FROM incidents"),
-         ("waiver_changes", "waiver_id", "SELECT code_id FROM code_lists WHERE kind = 'waiver'"),
-         ("login_attempts", "username", "SELECT username FROM users"))
+         ("waiver_changes", "waiver_id", "SELECT code_id FROM code_lists WHERE kind = 'waiver'"))
 
 SOURCE_KEY_AUDIT = " UNION ALL ".join(
     [f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'null_key' AS \"check\", count(*) FILTER (WHERE {c} IS NULL) "
