@@ -123,9 +123,10 @@ def report_page(t: Tables, window: ReportWindow = DEFAULT_WINDOW, geo: GeoFilter
 
     The page is a top-k over the report; the count comes from per-camera
     fan-out factors, so the full report is never counted row by row."""
-    report = penalty_report(t, window).where(geo.predicate())
+    inputs = penalty_inputs(t, window)
+    report = penalty_report(t, window, inputs=inputs).where(geo.predicate())
     page = take_page(report, report_order(sort_key, direction), skip, limit)
-    total = fanout_factors(t, window).where(geo.predicate()).agg(
+    total = fanout_factors(t, window, inputs=inputs).where(geo.predicate()).agg(
         F.coalesce(F.sum("report_rows"), F.lit(0)).cast("long").alias("total_rows"))
     return page.crossJoin(fixed_size(total)).select(*REPORT_COLUMNS, "position", "total_rows")
 
