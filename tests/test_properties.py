@@ -70,3 +70,16 @@ def test_narrower_zone_list_never_raises_total(spark, sf_dir):
     narrow = reports.dashboard_figures(t, GeoFilter(zone_ids=[1, 2])).first()["total_penalty"]
     none = reports.dashboard_figures(t, GeoFilter(zone_ids=[999])).first()["total_penalty"]
     assert narrow <= wide and float(none) == 0.0
+
+
+def test_report_ignores_input_order_and_partitioning(spark, sf_dir):
+    t = Tables(spark, sf_dir)
+    base = sorted((tuple(r) for r in penalty_report(t).collect()), key=str)
+    shuffled = t.with_incidents(t.incidents.repartition(13).orderBy(F.rand(seed=3)))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        other = sorted((tuple(r) for r in penalty_report(shuffled).collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert other == base
