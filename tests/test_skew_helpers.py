@@ -35,3 +35,22 @@ def test_salted_left_join_equals_plain_join(spark):
     got = sorted(tuple(r) for r in salted_left_join(s, b, ["k", "z"], hot, ["id"]).select("k", "z", "tag", "id").collect())
     want = sorted(tuple(r) for r in s.join(b, ["k", "z"], "left").select("k", "z", "tag", "id").collect())
     assert got == want
+
+
+def test_report_with_salted_hot_keys_matches_reference(spark, sf_dir, duck):
+    from outage_ledger.operators.report import incident_keys, penalty_report
+    from outage_ledger.plans.reference_sql import PENALTY_REPORT_BUILD
+    from outage_ledger.sources.tables import Tables
+    from tests.compare import assert_same_rows
+
+    t = Tables(spark, sf_dir)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        counts = incident_keys(t.incidents).groupBy("camera_id", "zone_id").agg(F.count(F.lit(1)).alias("rows"))
+        hot = hot_keys(counts, ["camera_id", "zone_id"]).collect()
+        assert hot and max(r["_salts"] for r in hot) > 1
+        got = penalty_report(t).toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert_same_rows(got, duck.sql(PENALTY_REPORT_BUILD).df(), list(got.columns))
