@@ -155,10 +155,10 @@ def outage_episodes(incidents: DataFrame, bucket_seconds: int = BUCKET_SECONDS)
     kinds = (
         ev.where("is_disconnect").select("camera_id", "t", F.lit("d").alias("kind"))
         .unionByName(ev.where("is_connect").select("camera_id", "t", F.lit("c").alias("kind")))
-        .distinct()
     )
-    probes = kinds.where(F.col("kind") == "d").select("camera_id", F.col("t").alias("t0"))
-    nxt = next_after(probes, kinds, "camera_id", ["c", "d"], bucket_seconds)
+    # Repeated disconnect times are dropped inside the search's own shuffle.
+    probes = ev.where("is_disconnect").select("camera_id", F.col("t").alias("t0"))
+    nxt = next_after(probes, kinds, "camera_id", ["c", "d"], bucket_seconds, distinct_events=True)
     effective = F.col("next_d").isNull() | (F.col("next_c").isNotNull() & (F.col("next_d") >= F.col("next_c")))
     return nxt.where(effective).select(
         "camera_id",

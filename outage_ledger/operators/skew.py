@@ -109,6 +109,7 @@ def next_after(
     key: str | list[str],
     kinds: list[str],
     bucket_seconds: int = 3600,
+    distinct_events: bool = False,
 ) -> DataFrame:
     """For each probe ``(key, t0)``, the earliest event time strictly after ``t0``
     of the same key, separately for every event ``kind``.
@@ -122,6 +123,10 @@ def next_after(
     * later buckets are summarised by their earliest event per kind, and a
       window over each key's bucket summaries (at most one row per bucket, so
       bounded by the time span, not the row count) gives the first later one.
+
+    With ``distinct_events``, repeated (key, time, kind) events and repeated
+    probes count once; they are dropped inside the same (key, bucket)
+    partitioning, so the events are still shuffled only once.
     """
     keys = [key] if isinstance(key, str) else list(key)
     p = probes.select(
@@ -129,6 +134,8 @@ def next_after(
     )
     e = events.select(*keys, F.col("t").alias("_t"), F.col("kind").alias("_kind"), F.lit(False).alias("_probe"))
     u = p.unionByName(e).withColumn("_b", time_bucket(F.col("_t"), bucket_seconds))
+    if distinct_events:
+        u = u.repartition(*keys, "_b").dropDuplicates([*keys, "_b", "_t", "_kind", "_probe"])
 
     # Descending time with probes first at equal times: the rows before a probe
     # are exactly the events strictly after it in the same bucket.  The
