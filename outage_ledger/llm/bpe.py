@@ -168,14 +168,14 @@ def _encode(docs: DataFrame, tokenizer_file: str, schema: str, finish: Callable[
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``token_ids`` of every whole text.
+    """``doc_id``, ``n_tokens``, ``token_ids`` and the text ``decoded`` from them, for every whole text.
 
     ``tokenizer_file`` is a JSON file of the tokenizers library.  Special
     tokens are not added.  Null and empty texts have no tokens.
     """
     return _encode(
-        docs, tokenizer_file, "doc_id long, n_tokens long, token_ids array<int>",
-        lambda e: (e.n_tokens, np.array(e.ids.split(), np.int32)),
+        docs, tokenizer_file, "doc_id long, n_tokens long, token_ids array<int>, decoded string",
+        lambda e: (e.n_tokens, np.fromstring(e.ids, np.int32, sep=" "), e.decoded),
     )
 
 

@@ -92,16 +92,18 @@ def _settle(rows: list[dict], window: int) -> Iterator[pa.RecordBatch]:
     docs, places, sizes = join("docs", np.int64), join("places", np.int32), join("sizes", np.int32)
     text = b"".join(zstandard.decompress(r["texts"]) for r in rows)
     sent = np.flatnonzero(sizes >= 0)
-    part = Slice(0, np.frombuffer(text, np.uint8), np.concatenate(([0], np.cumsum(sizes[sent], dtype=np.int64))))
-    spans, _, at, row, keys = _windows(part, window)
+    offsets = np.concatenate(([0], np.cumsum(sizes[sent], dtype=np.int64)))
+    packed = pa.Array.from_buffers(pa.large_binary(), len(sent), [None, pa.py_buffer(offsets), pa.py_buffer(text)])
+    found = []  # for each window: its packed string, its place in it, and its keys
+    for part in slices(packed):
+        spans, _, at, row, keys = _windows(part, window)
+        found.append((row + part.first_row, at - spans.first[row], *keys))
+    row, at, *keys = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 4
     later = later_copies(keys, docs[sent][row])
     edges = _breaks(row, later)
     a, b = edges[:-1], edges[1:]
-    if len(at):
-        a, b = a[later[a]], b[later[a]]
-    else:
-        a = b = np.zeros(0, np.int64)
-    start = places[sent][row[a]] + (at[a] - spans.first[row[a]])
+    a, b = a[later[a]], b[later[a]]
+    start = places[sent][row[a]] + at[a]
     old = np.flatnonzero(sizes < 0)
     yield pa.RecordBatch.from_arrays(
         [

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,15 +167,30 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, least_grade: int = 1)
     return documents(docs).mapInArrow(run, "doc_id long, expected_grade double, tail_probability double")
 
 
-def document_grades(spark: SparkSession, docs: DataFrame, labels: DataFrame, most_rated: int = 5_000) -> DataFrame:
-    """Fit on at most ``most_rated`` rated documents and grade them all.
+def fit_ratings(docs: DataFrame, labels: DataFrame, most_rated: int = 5_000) -> OrdinalModel:
+    """Fit on at most ``most_rated`` rated documents.
 
-    Grades: 0 for text of poor quality, 1 for sound but toxic text, 2 for
-    sound text.  ``selected`` says whether grade 1 or better is likelier than not.
+    Grades: 0 for text of poor quality, 1 for sound but toxic text, 2 for sound text.
     """
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
-    model = fit_grades(labelled_sample(docs, labels, grade, most_rated))
-    return grade_documents(docs, model).withColumn("selected", F.col("tail_probability") >= 0.5)
+    return fit_grades(labelled_sample(docs, labels, grade, most_rated))
+
+
+def select_documents(docs: DataFrame, model: OrdinalModel, least_grade: int = 1) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose grade is likelier than not ``least_grade`` or better."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def tail(texts: pd.Series) -> pd.Series:
+        found = [at_least(shared.value, values(part, shared.value.weights))[:, least_grade - 1] for part in slices(pa.array(texts, pa.string()))]
+        return pd.Series(np.concatenate([*found, np.zeros(0)]))
+
+    return docs.where(tail("text") >= 0.5)
+
+
+def document_grades(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Grade every document; ``selected`` says whether grade 1 or better is likelier than not."""
+    return grade_documents(docs, fit_ratings(docs, labels)).withColumn("selected", F.col("tail_probability") >= 0.5)
 
 
 def graded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -23,9 +23,10 @@ def test_equals_the_tokenizer(spark, name):
     tokenizer.no_padding()
     ids = {r[0]: tokenizer.encode(r[1] or "", add_special_tokens=False).ids for r in rows}
     docs = table(spark, rows)
-    assert by_id(encode_documents(docs, path)) == sorted((r[0], len(ids[r[0]]), ids[r[0]]) for r in rows)
+    decoded = {i: tokenizer.decode(x, skip_special_tokens=False) for i, x in ids.items()}
+    assert by_id(encode_documents(docs, path)) == sorted((r[0], len(ids[r[0]]), ids[r[0]], decoded[r[0]]) for r in rows)
     assert by_id(encoding_digests(docs, path)) == sorted(
-        (r[0], len(ids[r[0]]), sha(" ".join(map(str, ids[r[0]]))), sha(tokenizer.decode(ids[r[0]], skip_special_tokens=False))) for r in rows
+        (r[0], len(ids[r[0]]), sha(" ".join(map(str, ids[r[0]]))), sha(decoded[r[0]])) for r in rows
     )
 
 

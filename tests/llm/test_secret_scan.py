@@ -2,7 +2,7 @@ import math
 import random
 from collections import Counter
 
-from outage_ledger.llm.secrets import allow_list, entropy_spans, find_secrets, known_spans, random_runs, redact_secrets
+from outage_ledger.llm.secret_scan import allow_list, entropy_spans, find_secrets, known_spans, random_runs, redact_secrets
 
 from .rows import by_id, table
 
