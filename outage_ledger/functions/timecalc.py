@@ -29,6 +29,18 @@ def to_datetime(value) -> dt.datetime:
     return dt.datetime.fromisoformat(str(value))
 
 
+def time_text(t: Column) -> Column:
+    """``HH:mm:ss`` as stored.  (``date_format`` would shift times that the session zone skips.)"""
+    return F.substring(t.cast("string"), 12, 8)
+
+
+def stamp_text(t: Column) -> Column:
+    """``yyyyMMdd'T'HHmmss`` and microseconds, as stored."""
+    text = t.cast("string")
+    return F.concat(F.translate(F.substring(text, 1, 10), "-", ""), F.lit("T"), F.translate(time_text(t), ":", ""),
+                    F.rpad(F.substring(text, 21, 6), 6, "0"))
+
+
 def minute_boundaries(start: Column, end: Column) -> Column:
     """Minute boundaries crossed from ``start`` to ``end``: both are cut to the
     minute, then subtracted.  00:00:59 to the next midnight is 1440."""

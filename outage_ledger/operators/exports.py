@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from outage_ledger.functions.timecalc import time_text
 from outage_ledger.schemas import CSV_COLUMNS, REPORT_SCHEMA
 
-TIME_TEXT = "yyyy-MM-dd HH:mm"
+TIME_TEXT_LENGTH = len("yyyy-MM-dd HH:mm")
 CSV_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 CSV_OPTIONS = {
@@ -75,7 +76,7 @@ def print_table(report: DataFrame, cap: int | None = None) -> DataFrame:
     """The nine text columns of the printable report."""
     r = export_order(report, cap)
     text = lambda c: F.coalesce(F.col(c), F.lit(""))
-    when = lambda c: F.coalesce(F.date_format(F.col(c), TIME_TEXT), F.lit(""))
+    when = lambda c: F.coalesce(F.substring(F.col(c).cast("string"), 1, TIME_TEXT_LENGTH), F.lit(""))
     return r.select(
         text("nvr_alias").alias("nvr_alias"), text("camera_name").alias("camera_name"),
         text("zone_name").alias("zone_name"), text("street_name").alias("street_name"),
@@ -86,7 +87,7 @@ def print_table(report: DataFrame, cap: int | None = None) -> DataFrame:
     )
 
 
-DISPLAY_TIME = "dd MMM yyyy, HH:mm:ss"
+DISPLAY_DATE = "dd MMM yyyy"
 
 
 def display_table(report: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def display_table(report: DataFrame) -> DataFrame:
         if f.name == "penalty_amount":
             v = F.concat(F.lit("₹ "), money_text(c))
         elif isinstance(f.dataType, T.TimestampNTZType):
-            v = F.date_format(c, DISPLAY_TIME)
+            v = F.concat(F.date_format(F.to_date(c), DISPLAY_DATE), F.lit(", "), time_text(c))
         else:
             v = c.cast("string")
         cols.append(F.coalesce(v, F.lit("N/A")).alias(f.name))

@@ -35,7 +35,7 @@ class GeoFilter:
             for c, ids in ((zone, _ids(self.zone_ids)), (street, _ids(self.street_ids)), (unit, _ids(self.unit_ids)))
             if ids is not None
         ]
-        return F.coalesce(reduce(lambda a, b: a & b, preds), F.lit(False)) if preds else F.lit(True)
+        return reduce(lambda a, b: a & b, preds) if preds else F.lit(True)
 
     def narrowed(self) -> bool:
         return any(_ids(x) is not None for x in (self.zone_ids, self.street_ids, self.unit_ids))
@@ -52,7 +52,7 @@ def closed_range(col: str, lo=None, hi=None) -> Column:
         preds.append(F.col(col) >= ntz(lo))
     if hi is not None:
         preds.append(F.col(col) <= ntz(hi))
-    return F.coalesce(reduce(lambda a, b: a & b, preds), F.lit(False)) if preds else F.lit(True)
+    return reduce(lambda a, b: a & b, preds) if preds else F.lit(True)
 
 
 def half_open_range(col: str, start, end) -> Column:
@@ -65,7 +65,7 @@ def incident_filter(geo: GeoFilter = NO_FILTER, lo=None, hi=None, status: int |
     closed bounds and, when given, the status equal to ``status``."""
     pred = geo.predicate() & closed_range("event_time", lo, hi)
     if status is not None:
-        pred = pred & F.coalesce(F.col("status_id") == F.lit(int(status)), F.lit(False))
+        pred = pred & (F.col("status_id") == F.lit(int(status)))
     return pred
 
 

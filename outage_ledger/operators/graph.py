@@ -16,7 +16,7 @@ def recorder_edges(cameras: DataFrame, nvr_channels: DataFrame, nvrs: DataFrame)
     )
 
 
-def camera_groups(cameras: DataFrame, nvr_channels: DataFrame, nvrs: DataFrame, max_rounds: int = 200) -> DataFrame:
+def camera_groups(cameras: DataFrame, nvr_channels: DataFrame, nvrs: DataFrame) -> DataFrame:
     """Label every camera with the smallest camera id reachable through
     recorders, plus its group's camera and recorder counts.
 
@@ -32,7 +32,7 @@ def camera_groups(cameras: DataFrame, nvr_channels: DataFrame, nvrs: DataFrame,
     """
     edges = recorder_edges(cameras, nvr_channels, nvrs).cache()
     labels = cameras.select("camera_id", F.col("camera_id").alias("label"))
-    for _ in range(max_rounds):
+    while True:
         rec = edges.join(labels, "camera_id").groupBy("nvr_id").agg(F.min("label").alias("rlabel"))
         pulled = edges.join(rec, "nvr_id").groupBy("camera_id").agg(F.min("rlabel").alias("plabel"))
         stepped = labels.join(pulled, "camera_id", "left").select(
@@ -51,10 +51,9 @@ def camera_groups(cameras: DataFrame, nvr_channels: DataFrame, nvrs: DataFrame,
             break
     group_cams = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_cameras"))
     group_recs = edges.join(labels, "camera_id").groupBy("label").agg(F.countDistinct("nvr_id").alias("group_recorders"))
-    out = (
+    return (
         labels.join(group_cams, "label")
         .join(group_recs, "label", "left")
         .select("camera_id", F.col("label").alias("group_id"), F.col("group_cameras").cast("long"),
                 F.coalesce(F.col("group_recorders"), F.lit(0)).cast("long").alias("group_recorders"))
     )
-    return out

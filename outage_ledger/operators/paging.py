@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outage_ledger.operators.skew import fixed_size
+from outage_ledger.session import shared_dir
 
 REPORT_SORT_KEYS = (
     "incident_id", "penalty_amount", "offline_time", "online_time", "offline_minutes", "camera_id",
@@ -43,8 +44,12 @@ def global_ordinal(df: DataFrame, order: list[Column], name: str = "ordinal") ->
     """A 1-based ordinal over the whole frame in ``order`` without a
     single-partition window: range-partition and sort, count each partition,
     and add the running count of the partitions before it (one row per
-    partition, so its broadcast is bounded)."""
-    ranked = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    partition, so its broadcast is bounded).
+
+    The sorted rows are checkpointed: sorting once for the counts and again
+    for the rows could split them at different values."""
+    shared_dir(df.sparkSession)
+    ranked = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     ranked = ranked.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
         "_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     sizes = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

@@ -405,8 +405,13 @@ SELECT * FROM (
          count(*) OVER () AS total_rows
   FROM report) WHERE position <= 10000"""
 
-WAIVED_REPORT = ("WITH " + LATEST_REQUESTS + ", incidents AS (" + APPLY_WAIVERS.replace("WITH " + LATEST_REQUESTS, "")
-                 + ")," + CAMERA_SCOPE + "," + outage_ctes("2024-03-01", "2024-04-01", "2024-04-15") + "," + REPORT_ROWS)
+def waived_report_for(start: str, end: str, as_of: str) -> str:
+    """CTE prefix defining ``report`` for one window on the log with all requests merged."""
+    return ("WITH " + LATEST_REQUESTS + ", incidents AS (" + APPLY_WAIVERS.replace("WITH " + LATEST_REQUESTS, "")
+            + ")," + CAMERA_SCOPE + "," + outage_ctes(start, end, as_of) + "," + REPORT_ROWS)
+
+
+WAIVED_REPORT = waived_report_for("2024-03-01", "2024-04-01", "2024-04-15")
 
 WAIVE_AND_REFRESH = WAIVED_REPORT + " SELECT " + REPORT_COLS + " FROM report"
 
@@ -470,7 +475,7 @@ MONTHLY_PENALTY_BACKFILL = " UNION ALL ".join(
     for s, e in SIX_MONTHS)
 
 PENALTY_REPORT_REFRESH = " UNION ALL ".join(
-    "(" + report_for(s, e, "2024-07-15") + f"""
+    "(" + waived_report_for(s, e, "2024-07-15") + f"""
      SELECT TIMESTAMP '{s}' AS start_time, TIMESTAMP '{e}' AS end_time, TIMESTAMP '2024-07-15' AS built_at,
             count(*) AS row_count, CAST(coalesce(sum(penalty_amount), 0) AS DECIMAL(18,2)) AS total_penalty,
             (SELECT max(seq) FROM waiver_changes) AS waiver_seq FROM report)"""

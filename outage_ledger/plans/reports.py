@@ -19,7 +19,7 @@ from outage_ledger.operators.report import fanout_factors, penalty_inputs, penal
 from outage_ledger.operators.skew import fixed_size
 from outage_ledger.operators.topology import code_names
 from outage_ledger.operators import topology
-from outage_ledger.plans.store import build_windows, max_waiver_seq, scan_report
+from outage_ledger.plans.store import build_windows, scan_report
 from outage_ledger.schemas import REPORT_COLUMNS
 from outage_ledger.session import dataset_store
 from outage_ledger.sources.tables import Tables
@@ -66,9 +66,10 @@ def build_report(t: Tables, store: str, window: ReportWindow = DEFAULT_WINDOW,
 def penalty_report_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the default window's report; returns the stored rows.
 
-    The build-log row records the highest waiver request seen at build time."""
+    It is built from the incidents as they are, so the build log records no
+    applied waiver request."""
     t = Tables(spark, source_dir)
-    return build_report(t, dataset_store(spark, source_dir), DEFAULT_WINDOW, waiver_seq=max_waiver_seq(t.waiver_changes))
+    return build_report(t, dataset_store(spark, source_dir), DEFAULT_WINDOW)
 
 
 def report_fanout_factors(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,18 +15,22 @@ month never answer for each other.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from typing import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from outage_ledger.config import CONTRACTED_TARIFF, STORED_RESULT_LIFETIME, ReportWindow, Tariff
 from outage_ledger.functions.money import money_sum
-from outage_ledger.functions.timecalc import month_starts, next_month, ntz, to_datetime
+from outage_ledger.functions.timecalc import month_starts, next_month, ntz, stamp_text, to_datetime
 from outage_ledger.operators.report import penalty_report
 from outage_ledger.operators.waivers import apply_waivers
 from outage_ledger.schemas import BUILD_LOG_SCHEMA, INCIDENT_COLUMNS, REPORT_SCHEMA, SOURCE_SCHEMAS
+from outage_ledger.session import shared_dir
+from outage_ledger.sources.ingest import ID_BLOCK
 from outage_ledger.sources.tables import Tables
 
 
@@ -61,7 +65,8 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def read_build_log(spark: SparkSession, store: str) -> DataFrame:
-    return _read_or_empty(spark, build_log_dir(store), BUILD_LOG_SCHEMA)
+    """All builds; ``logged_at`` (nanoseconds) orders those of one build time."""
+    return _read_or_empty(spark, build_log_dir(store), StructType([*BUILD_LOG_SCHEMA.fields, StructField("logged_at", LongType())]))
 
 
 def scan_report(spark: SparkSession, store: str, start, end) -> DataFrame:
@@ -106,11 +111,12 @@ def append_build_log(spark: SparkSession, store: str, rows: DataFrame) -> DataFr
     window, build time and waiver seq (dynamic partition overwrite), so a rerun
     after a stop rewrites its own rows instead of logging a build twice, and
     nothing has to be read first."""
-    key = F.concat_ws("__", F.date_format("start_time", "yyyyMMdd'T'HHmmssSSSSSS"),
-                      F.date_format("end_time", "yyyyMMdd'T'HHmmssSSSSSS"),
-                      F.date_format("built_at", "yyyyMMdd'T'HHmmssSSSSSS"),
+    key = F.concat_ws("__", stamp_text(F.col("start_time")),
+                      stamp_text(F.col("end_time")),
+                      stamp_text(F.col("built_at")),
                       F.coalesce(F.col("waiver_seq").cast("string"), F.lit("none")))
-    (rows.select(*[F.col(f.name).cast(f.dataType) for f in BUILD_LOG_SCHEMA.fields]).withColumn("build", key)
+    (rows.select(*[F.col(f.name).cast(f.dataType) for f in BUILD_LOG_SCHEMA.fields])
+     .withColumn("logged_at", F.lit(time.time_ns())).withColumn("build", key)
      .coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("build")
      .parquet(build_log_dir(store)))
     return rows
@@ -130,8 +136,8 @@ def write_windows(report: DataFrame, store: str, windows: list[tuple[dt.datetime
             write_report(spark.createDataFrame([], REPORT_SCHEMA), store, start, end)
         return
     keyed = report.withColumn("window", F.concat(
-        F.date_format("window_start", "yyyyMMdd'T'HHmmssSSSSSS"), F.lit("__"),
-        F.date_format("window_end", "yyyyMMdd'T'HHmmssSSSSSS")))
+        stamp_text(F.col("window_start")), F.lit("__"),
+        stamp_text(F.col("window_end"))))
     (keyed.select(*[F.col(f.name).cast(f.dataType) for f in REPORT_SCHEMA.fields], "window")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("window")
      .parquet(reports_dir(store)))
@@ -164,18 +170,19 @@ def stale_windows(build_log: DataFrame, waiver_changes: DataFrame, windows: Iter
                   lifetime: dt.timedelta = STORED_RESULT_LIFETIME) -> DataFrame:
     """Requested windows that are ``missing``, ``expired`` (built more than
     ``lifetime`` before the clock; exactly that age is fresh) or ``waived``
-    (built before the latest waiver request)."""
+    (built before the latest waiver request, or without any).  Of several
+    builds at one time the one logged last counts."""
     spark = build_log.sparkSession
     req = spark.createDataFrame(
         [(to_datetime(s), to_datetime(e)) for s, e in windows], "start_time timestamp_ntz, end_time timestamp_ntz")
     latest = build_log.groupBy("start_time", "end_time").agg(
-        F.max_by(F.struct("built_at", "waiver_seq"), "built_at").alias("_b"))
+        F.max_by(F.struct("built_at", "waiver_seq"), F.struct("built_at", "logged_at")).alias("_b"))
     top = waiver_changes.agg(F.max("seq").alias("_top_seq"))
     cutoff = ntz(to_datetime(as_of) - lifetime)
     reason = (
         F.when(F.col("_b").isNull(), "missing")
         .when(F.col("_b.built_at") < cutoff, "expired")
-        .when(F.col("_b.waiver_seq").isNull() | (F.col("_b.waiver_seq") < F.col("_top_seq")), "waived")
+        .when(F.col("_top_seq").isNotNull() & (F.col("_b.waiver_seq").isNull() | (F.col("_b.waiver_seq") < F.col("_top_seq"))), "waived")
     )
     return (
         req.join(latest, ["start_time", "end_time"], "left")
@@ -236,32 +243,51 @@ def applied_waiver_seq(spark: SparkSession, store: str) -> int | None:
     return applied_requests(spark, store).agg(F.max("seq")).first()[0]
 
 
+def block_marks_dir(store: str) -> str:
+    return f"{store}/block_marks"
+
+
+def _block(incident_id: str) -> Column:
+    return F.coalesce(F.floor(F.col(incident_id) / F.lit(ID_BLOCK)).cast("long"), F.lit(-1))
+
+
+def block_states(incidents: DataFrame, requests: DataFrame) -> DataFrame:
+    """What each incident-id block is made from: how many incidents and
+    requests, and the sum of their hashes."""
+    rows = incidents.select(_block("incident_id").alias("id_block"), F.xxhash64(*INCIDENT_COLUMNS).alias("h"))
+    asked = requests.select(_block("incident_id").alias("id_block"), F.xxhash64("seq", "incident_id", "waiver_id").alias("h"))
+    return rows.union(asked).groupBy("id_block").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("h").cast("decimal(38,0)")).cast("decimal(38,0)").alias("total"))
+
+
 def merge_waivers(t: Tables, store: str) -> tuple[DataFrame, int | None]:
     """Merge waiver requests into the stored incident log, kept partitioned by
     incident-id block, and record which requests are applied.
 
-    The first merge writes every block.  Later merges rewrite only the blocks
-    holding incidents named by requests not yet applied (whatever their seq or
-    arrival order), rebuilt from the source incidents and all requests for
-    them.  A rerun after a stop rewrites the same rows; untouched blocks are
-    never rewritten.  Returns the log and the highest seq applied.
+    A block is rewritten whenever its incidents or the requests for them differ
+    from those it was last made from, so incidents that arrive later are
+    merged, with or without new requests.  Blocks are marked only after they
+    are written: a rerun after a stop writes the unmarked ones again.  Returns
+    the log and the highest seq applied.
     """
-    from outage_ledger.sources.ingest import ID_BLOCK
-
     spark = t.spark
     log = incident_log_dir(store)
-    block = lambda c: F.floor(F.col(c) / F.lit(ID_BLOCK)).cast("long")
+    shared_dir(spark)
     requests = t.waiver_changes.where(F.col("seq").isNotNull())
-    pending = requests.join(applied_requests(spark, store), "seq", "left_anti")
-    first = _read_or_empty(spark, log, SOURCE_SCHEMAS["incidents"]).limit(1).count() == 0
-    if first or pending.limit(1).count() > 0:
-        source = t.incidents
-        if not first:
-            touched = pending.select(block("incident_id").alias("id_block")).distinct()
-            source = source.join(F.broadcast(touched), block("incident_id") == touched.id_block, "left_semi")
-        merged = apply_waivers(source, t.waiver_changes).withColumn("id_block", block("incident_id"))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_block")
-         .parquet(log))
+    marks = _read_or_empty(spark, block_marks_dir(store), "id_block long, n long, total decimal(38,0), merge long")
+    last = marks.groupBy("id_block").agg(F.max_by(F.struct("n", "total"), "merge").alias("_made_from"))
+    changed = (
+        block_states(t.incidents, requests).join(last, "id_block", "left")
+        .where(~F.struct("n", "total").eqNullSafe(F.col("_made_from"))).drop("_made_from").checkpoint()
+    )
+    if not changed.isEmpty():
+        merge = (marks.agg(F.max("merge")).first()[0] or 0) + 1
+        source = t.incidents.withColumn("id_block", _block("incident_id")).join(changed.select("id_block"), "id_block", "left_semi")
+        # One task and so one file a block.
+        merged = apply_waivers(source.drop("id_block"), requests).withColumn("id_block", _block("incident_id")).repartition("id_block")
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_block").parquet(log)
+        pending = requests.join(applied_requests(spark, store), "seq", "left_anti")
         pending.select("seq").write.mode("append").parquet(waiver_marks_dir(store))
+        changed.withColumn("merge", F.lit(merge).cast("long")).coalesce(1).write.mode("append").parquet(block_marks_dir(store))
     seq = applied_waiver_seq(spark, store)
-    return spark.read.schema(SOURCE_SCHEMAS["incidents"]).parquet(log).select(*INCIDENT_COLUMNS), seq
+    return _read_or_empty(spark, log, SOURCE_SCHEMAS["incidents"]).select(*INCIDENT_COLUMNS), seq

@@ -16,7 +16,7 @@ from outage_ledger.operators.outages import monthly_camera_outages
 from outage_ledger.operators.report import penalty_report
 from outage_ledger.operators.topology import contracted_cameras
 from outage_ledger.plans.store import (
-    backfill_months, build_windows, log_month_span, max_waiver_seq, month_windows, read_windows,
+    backfill_months, build_windows, log_month_span, merge_waivers, month_windows, read_windows,
 )
 from outage_ledger.session import dataset_store
 from outage_ledger.sources.tables import Tables
@@ -27,9 +27,11 @@ LAST_MONTH = dt.datetime(2024, 6, 1)
 
 
 def refresh(t: Tables, store: str, windows=None, as_of=REFRESH_CLOCK) -> DataFrame:
-    """Rebuild every window (stale or not) and return this run's log rows."""
+    """Apply pending waiver requests, rebuild every window (stale or not) from
+    the merged log and return this run's log rows."""
     wins = windows or month_windows(FIRST_MONTH, LAST_MONTH)
-    return build_windows(t, store, wins, as_of, waiver_seq=max_waiver_seq(t.waiver_changes))
+    merged, seq = merge_waivers(t, store)
+    return build_windows(t.with_incidents(merged), store, wins, as_of, waiver_seq=seq)
 
 
 def penalty_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -42,7 +44,7 @@ def monthly_penalty_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     tagged with their window start."""
     t = Tables(spark, source_dir)
     store = dataset_store(spark, source_dir)
-    wins = backfill_months(t, store, REFRESH_CLOCK, waiver_seq=max_waiver_seq(t.waiver_changes))
+    wins = backfill_months(t, store, REFRESH_CLOCK)
     return read_windows(spark, store, wins)
 
 

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from outage_ledger.schemas import SOURCE_COLUMN_NAMES, SOURCE_SCHEMAS
 
@@ -30,10 +31,18 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 def read_source(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read ``{root}/{table}.parquet`` with the declared schema.
 
+    Columns may have our names or the source's.  Others that are missing come
+    back as nulls, but a table without its first declared column is refused.
     Parquet splits the read by row groups, and filters and column selections
     made later reach the scan.
     """
-    return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(f"{root}/{table}.parquet")
+    path, fields = f"{root}/{table}.parquet", SOURCE_SCHEMAS[table].fields
+    renames = SOURCE_COLUMN_NAMES.get(table, {})
+    stored = {renames.get(c, c): c for c in spark.read.parquet(path).columns}
+    if fields[0].name not in stored:
+        raise ValueError(f"{path} has no column {fields[0].name}")
+    schema = StructType([StructField(stored.get(f.name, f.name), f.dataType) for f in fields])
+    return spark.read.schema(schema).parquet(path).toDF(*[f.name for f in fields])
 
 
 def read_jdbc_source(

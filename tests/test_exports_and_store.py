@@ -72,10 +72,11 @@ def test_stale_reasons_and_the_24_hour_edge(spark):
     store = tempfile.mkdtemp(prefix="store-test-")
     clock = dt.datetime(2024, 7, 15, 12)
     log = spark.createDataFrame([
-        (dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1), clock - dt.timedelta(hours=24), 1, decimal.Decimal(0), 5),
+        (dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1), clock - dt.timedelta(hours=24), 1, decimal.Decimal(0), 5, 1),
         (dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1), clock - dt.timedelta(hours=24, seconds=1), 1,
-         decimal.Decimal(0), 5),
-        (dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1), clock, 1, decimal.Decimal(0), 4),
+         decimal.Decimal(0), 5, 1),
+        (dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1), clock, 1, decimal.Decimal(0), 5, 1),
+        (dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1), clock, 1, decimal.Decimal(0), 4, 2),
     ], read_build_log(spark, store).schema)
     log.write.parquet(build_log_dir(store))
     changes = spark.createDataFrame([(5, 1, 1, clock)], "seq long, incident_id long, waiver_id long, requested_at timestamp_ntz")
@@ -102,3 +103,37 @@ def test_waiver_merge_is_incremental_and_order_free(spark, sf_dir):
     assert seq == top == applied_waiver_seq(spark, store)
     again, _ = merge_waivers(t, store)
     assert again.exceptAll(want).count() == 0
+
+
+def test_incidents_that_arrive_between_merges_are_kept(spark, sf_dir):
+    from outage_ledger.operators.waivers import apply_waivers
+    from outage_ledger.plans.store import block_marks_dir, merge_waivers
+    from outage_ledger.sources.tables import Tables
+
+    t = Tables(spark, sf_dir)
+    store = tempfile.mkdtemp(prefix="merge-test-")
+    early = t.with_incidents(t.incidents.where("incident_id % 3 = 0"))
+    merged, _ = merge_waivers(early, store)
+    assert merged.count() == early.incidents.count()
+    # No new request, but twice as many incidents again.
+    merged, _ = merge_waivers(t, store)
+    want = apply_waivers(t.incidents, t.waiver_changes)
+    assert merged.exceptAll(want).count() == 0 and want.exceptAll(merged).count() == 0
+    marks = spark.read.parquet(block_marks_dir(store)).count()
+    merge_waivers(t, store)
+    assert spark.read.parquet(block_marks_dir(store)).count() == marks
+
+
+def test_windows_built_without_the_latest_waivers_are_stale(spark, sf_dir):
+    from outage_ledger.plans.store import build_windows
+    from outage_ledger.plans.waiver_jobs import waive_and_refresh_window
+    from outage_ledger.sources.tables import Tables
+
+    t = Tables(spark, sf_dir)
+    store = tempfile.mkdtemp(prefix="stale-test-")
+    clock = dt.datetime(2024, 4, 15)
+    windows = [(dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)), (dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1))]
+    build_windows(t, store, windows, clock)
+    waive_and_refresh_window(t, store)
+    stale = stale_windows(read_build_log(spark, store), t.waiver_changes, windows, clock).collect()
+    assert [(r.start_time, r.reason) for r in stale] == [(windows[0][0], "waived")]
