@@ -6,7 +6,8 @@ Layout under a store folder:
   replaced in full on every build (an empty build stores an empty typed file);
 * ``build_log/`` appended after each successful write: window, build time,
   row count, total and the highest waiver request already merged;
-* ``incident_log/seq=<n>/`` the incident log with requests up to ``n`` merged.
+* ``incident_log/id_block=<n>/`` the incident log with all waiver requests merged,
+  and ``block_marks/``, what each block was last made from.
 
 Windows are keyed by exact start and end, so two windows starting in the same
 month never answer for each other.
