@@ -38,7 +38,7 @@ class ChunkEncoder:
     holds ``most_words`` or ``most_chunks`` entries, so memory stays bounded.
     """
 
-    def __init__(self, tokenizer_json: str, mean_words: int = 32, most_words: int = 600_000, most_chunks: int = 60_000):
+    def __init__(self, tokenizer_json: str, mean_words: int = 32, most_words: int = 200_000, most_chunks: int = 15_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
