@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 # All of ASCII but letters and digits.
 PUNCTUATION = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 1 << 20
+# For what gathers copies or packs rows by slice, and so sends less the longer a slice is.
+LONG_SLICE_BYTES = 3 << 20
 
 
 class Slice(NamedTuple):

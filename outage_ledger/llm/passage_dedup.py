@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrays import Slice, documents, gram_hashes, grams_in_texts, mix, slices, sliding_min, word_hashes, words
+from .arrays import LONG_SLICE_BYTES, Slice, documents, gram_hashes, grams_in_texts, mix, slices, sliding_min, word_hashes, words
 
 MINIMISER_WORDS = 3
 PACKED = "bucket int, docs binary, places binary, sizes binary, texts binary"
@@ -123,7 +123,7 @@ def earlier_spans(docs: DataFrame, window: int = 13, buckets_per_partition: int
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), LONG_SLICE_BYTES):
                 rows = list(_pack(part, ids[part.first_row :], window, buckets))
                 if rows:
                     types = (pa.int32(), *[pa.binary()] * 4)

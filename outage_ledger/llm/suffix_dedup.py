@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .arrays import Slice, Words, documents, mix, slices, sliding_min, word_hashes
+from .arrays import LONG_SLICE_BYTES, Slice, Words, documents, mix, slices, sliding_min, word_hashes
 
 LENGTH = 100
 ANCHOR = 40  # bytes hashed at each place; equal strings share the place with the smallest hash
@@ -95,7 +95,7 @@ def _repeated_anchors(docs: DataFrame, length: int, partitions: int, buckets: in
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), LONG_SLICE_BYTES):
                 places, hashes = anchors(part, length)
                 rows = np.searchsorted(part.offsets, places, "right") - 1
                 doc, place = ids[part.first_row :][rows], places - part.offsets[rows]
@@ -260,7 +260,7 @@ def earlier_strings(docs: DataFrame, length: int = LENGTH, buckets_per_partition
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, chosen = batch.column("doc_id").to_pylist(), batch.column("places")
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), LONG_SLICE_BYTES):
                 raw = part.data.tobytes()
                 earliest: dict[tuple[bytes, bytes], Suffix] = {}
                 settled: list[tuple[int, int, int]] = []
