@@ -6,14 +6,16 @@ cost, to the root, whose arcs hold the words' own probabilities.  A text is
 read from left to right with one state.
 
 The automaton grows with the corpus and is never in one place.  Documents are
-packed into blocks.  Each block asks the buckets that count its words' pairs
-for just the arcs it can take, and gets them in the order it asked.
+packed into blocks.  Each block asks the buckets that count its pairs of words
+for just the arcs it can take, and gets them in the order it asked; then it
+asks for its words in the same way.  Pairs are dealt out by both words, so the
+many followers of a frequent word are spread over all buckets.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +24,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .arrays import slices, word_hashes, words
+from .arrays import mix, slices, word_hashes, words
 from .storage import written
 
 BLOCK_TOKENS = 1_300_000
@@ -100,106 +102,150 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
 
 class Pairs(NamedTuple):
-    """Distinct pairs of a block, ordered by the bucket of their first word; ``of`` is the pair each token ends."""
+    """Distinct pairs of a block by hash, and so by bucket: the first word of each, and the pair each token ends."""
 
+    hashes: np.ndarray
     first: np.ndarray
-    second: np.ndarray
     of: np.ndarray
-    key_order: np.ndarray
-    key_cuts: np.ndarray
-    pair_cuts: np.ndarray
 
 
-def _pairs(block: Block, buckets: int) -> Pairs:
-    n = len(block.keys)
-    before = np.empty(len(block.tokens), np.int64)
+def _pairs(block: Block) -> Pairs:
+    before = np.empty(len(block.tokens), np.int32)
     before[1:] = block.tokens[:-1]
-    before[np.cumsum(block.sizes) - block.sizes] = n - 1
-    bucket = (block.keys >> np.uint64(8)) % np.uint64(buckets)
-    key_order = np.argsort(bucket, kind="stable")
-    rank = np.empty(n, np.int64)
-    rank[key_order] = np.arange(n)
-    codes, of = np.unique(rank[before] * n + block.tokens, return_inverse=True)
-    first = codes // n
-    key_cuts = np.searchsorted(bucket[key_order], np.arange(buckets + 1).astype(np.uint64))
-    return Pairs(first, codes % n, of, key_order, key_cuts, np.searchsorted(first, key_cuts))
+    before[np.cumsum(block.sizes) - block.sizes] = len(block.keys) - 1
+    hashes = mix(block.keys[before] * np.uint64(0x9E3779B97F4A7C15) + block.keys[block.tokens])
+    hashes, at, of = np.unique(hashes, return_index=True, return_inverse=True)
+    return Pairs(hashes, before[at], of)
 
 
 def _block(packed: bytes) -> Block:
     return Block(*_unpacked(packed, *_BLOCK))
 
 
-def _requests(blocks: DataFrame, buckets: int) -> DataFrame:
-    """What each block asks each bucket: its words with their counts in training texts, and the same for pairs."""
+def _learned(block: Block) -> np.ndarray:
+    """Which tokens are in training texts."""
+    return np.repeat(block.held_out == 0, block.sizes)
+
+
+_REQUESTS = "block string, bucket int, packed binary"
+
+
+def _dealt(name: str, bucket: np.ndarray, buckets: int, *columns: np.ndarray) -> pa.RecordBatch:
+    """Requests of one block; ``bucket`` ascends."""
+    cuts = np.searchsorted(bucket, np.arange(buckets + 1).astype(np.uint64))
+    ids = np.flatnonzero(np.diff(cuts))
+    asked = [_packed(*(c[cuts[b] : cuts[b + 1]] for c in columns)) for b in ids]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([name] * len(ids)), pa.array(ids, pa.int32()), pa.array(asked, pa.binary())], names=["block", "bucket", "packed"]
+    )
+
+
+def _pair_requests(blocks: DataFrame, buckets: int) -> DataFrame:
+    """What each block asks each bucket: its pairs with their counts in training texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, packed in zip(batch.column("block").to_pylist(), batch.column("packed")):
                 block = _block(packed.as_py())
-                p = _pairs(block, buckets)
-                learned = np.repeat(block.held_out == 0, block.sizes)
-                counts = np.bincount(block.tokens[learned], minlength=len(block.keys)).astype(np.uint32)
+                p = _pairs(block)
+                counts = np.bincount(p.of[_learned(block)], minlength=len(p.hashes)).astype(np.uint32)
+                yield _dealt(name, (p.hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), buckets, p.hashes, counts)
+
+    return blocks.mapInArrow(run, _REQUESTS)
+
+
+def _key_buckets(block: Block, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order in which a block asks for its words, and their buckets in that order."""
+    bucket = (block.keys >> np.uint64(8)) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    return order, bucket[order]
+
+
+def _word_requests(blocks: DataFrame, buckets: int) -> DataFrame:
+    """What each block asks each bucket: its words with their counts in training texts and the followers it vouches for."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, packed, replies in zip(batch.column("block").to_pylist(), batch.column("packed"), batch.column("pairs")):
+                block = _block(packed.as_py())
+                _, vouched = _joined(replies, np.uint64, np.uint8)
+                followers = np.bincount(_pairs(block).first[vouched > 0], minlength=len(block.keys)).astype(np.uint32)
+                counts = np.bincount(block.tokens[_learned(block)], minlength=len(block.keys)).astype(np.uint32)
                 counts[-1] = (block.held_out == 0).sum()
-                pair_counts = np.bincount(p.of[learned], minlength=len(p.first)).astype(np.uint32)
-                followers = np.bincount(p.first, minlength=len(block.keys)).astype(np.uint32)
-                second = block.keys[p.second] >> np.uint64(24)  # 40 bits tell the followers of one word apart
-                rows = []
-                for b in range(buckets):
-                    k, q = slice(*p.key_cuts[b : b + 2]), slice(*p.pair_cuts[b : b + 2])
-                    if k.stop > k.start:
-                        at = p.key_order[k]
-                        rows.append((b, _packed(
-                            block.keys[at], counts[at], followers[k],
-                            (second[q] & np.uint64(0xFFFFFFFF)).astype(np.uint32), (second[q] >> np.uint64(32)).astype(np.uint8), pair_counts[q],
-                        )))
-                ids, asked = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([name] * len(rows)), pa.array(ids, pa.int32()), pa.array(asked)], names=["block", "bucket", "packed"]
-                )
+                order, bucket = _key_buckets(block, buckets)
+                yield _dealt(name, bucket, buckets, block.keys[order], counts[order], followers[order])
+
+    return blocks.mapInArrow(run, _REQUESTS)
+
+
+class Answer(NamedTuple):
+    """For each item asked for, in two columns, and the totals of the bucket."""
+
+    columns: tuple[np.ndarray, np.ndarray]
+    totals: tuple[int, ...]
+
+
+_PAIR_TOTALS = ("pairs_once", "pairs_twice")
+_WORD_TOTALS = ("tokens", "types", "once", "twice")
+
+
+def _count_pairs(hashes: np.ndarray, counts: np.ndarray) -> Answer:
+    """Count of each pair over all blocks; of the blocks that ask for a learned pair, one vouches for it."""
+    distinct, at, of = np.unique(hashes, return_index=True, return_inverse=True)
+    total = np.bincount(of, counts, len(distinct)).astype(np.uint64)
+    vouched = np.zeros(len(hashes), np.uint8)
+    vouched[at] = total > 0
+    return Answer((total[of], vouched), ((total == 1).sum(), (total == 2).sum()))
+
+
+def _count_words(keys: np.ndarray, counts: np.ndarray, followers: np.ndarray) -> Answer:
+    """Count of each word over all blocks, and of the distinct words after it."""
+    distinct, of = np.unique(keys, return_inverse=True)
+    total, types = (np.bincount(of, x, len(distinct)).astype(np.uint64) for x in (counts, followers))
+    real = total[distinct != BEGIN]
+    return Answer((total[of], types[of]), (real.sum(), (real > 0).sum(), (real == 1).sum(), (real == 2).sum()))
+
+
+def _answers(requests: DataFrame, kinds: tuple[type, ...], count: Callable[..., Answer], totals: tuple[str, ...]) -> DataFrame:
+    """Sum each bucket's counts over all blocks and answer each; the bucket's totals go with the first answer."""
+
+    def answer(rows: list[tuple[str, int, bytes]]) -> pa.RecordBatch:
+        asked = [_unpacked(r[2], *kinds) for r in rows]
+        cuts = np.cumsum([len(a[0]) for a in asked])[:-1]
+        columns, sums = count(*(np.concatenate(x) for x in zip(*asked)))
+        answers = [_packed(*x) for x in zip(*(np.split(c, cuts) for c in columns))]
+        out = [pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows], pa.int32()), pa.array(answers, pa.binary())]
+        out += [pa.array([int(t)] + [0] * (len(rows) - 1), pa.int64()) for t in sums]
+        return pa.RecordBatch.from_arrays(out, names=["block", "bucket", "answer", *totals])
 
-    return blocks.mapInArrow(run, "block string, bucket int, packed binary")
-
-
-_TOTALS = ("tokens", "types", "once", "twice", "pairs_once", "pairs_twice")
-
-
-def _answer(rows: list[tuple[str, int, bytes]]) -> pa.RecordBatch:
-    """Sum one bucket's counts over all blocks and answer each; the bucket's totals go with the first answer."""
-    asked = [_unpacked(r[2], np.uint64, np.uint32, np.uint32, np.uint32, np.uint8, np.uint32) for r in rows]
-    keys, counts, followers, low, high, pair_counts = (np.concatenate(x) for x in zip(*asked))
-    words_, of = np.unique(keys, return_inverse=True)
-    total = np.bincount(of, counts, len(words_)).astype(np.int64)
-    second = high.astype(np.uint64) << np.uint64(32) | low
-    first = np.repeat(of, followers)
-    codes = (words_[first] * np.uint64(0x9E3779B97F4A7C15)) ^ second * np.uint64(0xC2B2AE3D27D4EB4F)
-    distinct, at, pair_of = np.unique(codes, return_index=True, return_inverse=True)
-    pair_total = np.bincount(pair_of, pair_counts, len(distinct)).astype(np.int64)
-    types = np.bincount(first[at], pair_total > 0, len(words_)).astype(np.int64)
-    real = total[words_ != BEGIN]
-    totals = [real.sum(), (real > 0).sum(), (real == 1).sum(), (real == 2).sum(), (pair_total == 1).sum(), (pair_total == 2).sum()]
-    answers, k, q = [], 0, 0
-    for a in asked:
-        mine, pairs = of[k : k + len(a[0])], pair_of[q : q + len(a[3])]
-        answers.append(_packed(total[mine].astype(np.uint64), types[mine].astype(np.uint64), pair_total[pairs].astype(np.uint64)))
-        k, q = k + len(a[0]), q + len(a[3])
-    columns = [pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows], pa.int32()), pa.array(answers)]
-    columns += [pa.array([int(t)] + [0] * (len(rows) - 1), pa.int64()) for t in totals]
-    return pa.RecordBatch.from_arrays(columns, names=["block", "bucket", "answer", *_TOTALS])
-
-
-def _answers(requests: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple[str, int, bytes]] = []
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in ("block", "bucket", "packed"))):
                 if rows and rows[0][1] != row[1]:
-                    yield _answer(rows)
+                    yield answer(rows)
                     rows = []
                 rows.append(row)
         if rows:
-            yield _answer(rows)
+            yield answer(rows)
+
+    partitions = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = requests.repartition(partitions, "bucket").sortWithinPartitions("bucket")
+    return sent.mapInArrow(run, "block string, bucket int, answer binary, " + ", ".join(f"{t} long" for t in totals))
+
+
+def _replies(answers: DataFrame, name: str) -> DataFrame:
+    return answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "answer")).alias(name))
+
+
+def _joined(replies: pa.Scalar, *kinds: type) -> list[np.ndarray]:
+    """All answers to one block in the order it asked."""
+    got = [_unpacked(r["answer"], *kinds) for r in sorted(replies.as_py(), key=lambda r: r["bucket"])]
+    return [np.concatenate(x) for x in zip(*got)]
+
 
-    return requests.mapInArrow(run, "block string, bucket int, answer binary, " + ", ".join(f"{t} long" for t in _TOTALS))
+def _sums(answers: DataFrame, totals: tuple[str, ...]) -> dict[str, int]:
+    return {k: v or 0 for k, v in answers.agg(*(F.sum(t).alias(t) for t in totals)).first().asDict().items()}
 
 
 def _discount(once: int, twice: int) -> float:
@@ -236,22 +282,24 @@ def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column) -> D
     buckets = 4 * partitions
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     blocks = written(spark, _blocks(texts), "token-blocks")
-    requests = _requests(blocks, buckets).repartition(partitions, "bucket").sortWithinPartitions("bucket")
-    answers = written(spark, _answers(requests), "arcs")
-    totals = {k: v or 0 for k, v in answers.agg(*(F.sum(t).alias(t) for t in _TOTALS)).first().asDict().items()}
+    # Written, as a block must find the same pairs vouched for whenever it is read.
+    pairs = written(spark, _answers(_pair_requests(blocks, buckets), (np.uint64, np.uint32), _count_pairs, _PAIR_TOTALS), "arcs")
+    known = blocks.join(_replies(pairs, "pairs"), "block")
+    states = written(spark, _answers(_word_requests(known, buckets), (np.uint64, np.uint32, np.uint32), _count_words, _WORD_TOTALS), "states")
+    totals = _sums(pairs, _PAIR_TOTALS) | _sums(states, _WORD_TOTALS)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, types = totals["tokens"], totals["types"]
         for batch in batches:
-            for packed, replies in zip(batch.column("packed"), batch.column("answers")):
+            for packed, arcs_of, states_of in zip(*(batch.column(c) for c in ("packed", "pairs", "states"))):
                 block = _block(packed.as_py())
-                p = _pairs(block, buckets)
-                got = [_unpacked(r["answer"], *[np.uint64] * 3) for r in sorted(replies.as_py(), key=lambda r: r["bucket"])]
-                total, followers, pair = (np.concatenate(x).astype(np.float64) for x in zip(*got))
-                word = np.empty(len(total))
-                word[p.key_order] = total
+                p = _pairs(block)
+                pair = _joined(arcs_of, np.uint64, np.uint8)[0].astype(np.float64)
+                word, followers = np.empty((2, len(block.keys)))
+                order, _ = _key_buckets(block, buckets)
+                word[order], followers[order] = _joined(states_of, np.uint64, np.uint64)
                 state = p.first[p.of]
-                arcs = traverse(total[state], followers[state], pair[p.of], word[block.tokens], totals)
+                arcs = traverse(word[state], followers[state], pair[p.of], word[block.tokens], totals)
                 starts = np.cumsum(block.sizes, dtype=np.int64) - block.sizes
                 sums = [np.add.reduceat(x, starts) for x in (
                     (word[block.tokens] > 0).astype(np.int64), np.log10((word[block.tokens] + 1) / (n + types + 1)), arcs)]
@@ -261,8 +309,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column) -> D
                     names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
                 )
 
-    replies = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "answer")).alias("answers"))
-    return blocks.join(replies, "block").select("packed", "answers").mapInArrow(
+    return known.join(_replies(states, "states"), "block").select("packed", "pairs", "states").mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 

@@ -54,3 +54,12 @@ def test_odd_tables(spark):
     got = score_documents(spark, table(spark, [(None, None, None, None, None), (1, "a b", None, None, 3)]), F.lit(True)).collect()
     assert sorted((r.doc_id is None, r.n_tokens, r.n_known, r.train_tokens) for r in got) == [(False, 3, 0, 0), (True, 1, 0, 0)]
     assert all(math.isfinite(r.score) and math.isfinite(r.base_score) for r in got)
+
+
+def test_followers_of_a_frequent_word_are_spread(spark):
+    words = [f"| w{i}" for i in range(8000)]
+    rows = [(i, " ".join(words[i::4]), "en", "web", 1) for i in range(4)]
+    blocks = language_model._blocks(table(spark, rows).select("doc_id", "text", F.lit(False).alias("held_out")))
+    sizes = [r.n for r in language_model._pair_requests(blocks, 16).groupBy("bucket").agg(F.sum(F.length("packed")).alias("n")).collect()]
+    assert len(sizes) == 16
+    assert max(sizes) < 2 * sum(sizes) / len(sizes)
