@@ -6,7 +6,7 @@ so spans found on bytes never split a character.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -155,3 +155,22 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
         out = np.minimum(out[: len(out) - step], out[step:])
         have += step
     return out
+
+
+def crowded(docs: DataFrame, hashes: Callable[[Slice], np.ndarray], limit: int, few: int = 4) -> np.ndarray:
+    """Hashes that the texts hold ``limit`` times or more, in order.
+
+    They tell which groups are too large for one task.  A hash that a slice
+    holds fewer than ``few`` times isn't counted there, which keeps the counts
+    small; so a group that is missed has few members for each slice.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column("text"), LONG_SLICE_BYTES):
+                found, n = np.unique(hashes(part), return_counts=True)
+                often = n >= few
+                yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], names=["hash", "n"])
+
+    sums = docs.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    return np.sort(np.array([r[0] for r in sums.where(F.col("n") >= limit).select("hash").collect()], np.int64).view(np.uint64))

@@ -6,6 +6,9 @@ inside) travel together as one packed string to the bucket of that minimiser:
 equal windows have equal minimisers, so each bucket can settle its windows
 alone, by sorting them.  A packed string of several windows is a fraction of
 their separate sizes.
+
+Windows of a minimiser that very many texts hold would fill one task.  They
+travel as hashes, each to a bucket of its own hash.
 """
 
 from __future__ import annotations
@@ -18,9 +21,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrays import LONG_SLICE_BYTES, Slice, documents, gram_hashes, grams_in_texts, mix, slices, sliding_min, word_hashes, words
+from .arrays import LONG_SLICE_BYTES, Slice, crowded, documents, gram_hashes, grams_in_texts, mix, slices, sliding_min, word_hashes, words
 
 MINIMISER_WORDS = 3
+CROWD = 10_000  # packed strings of a minimiser from which its windows are hashed
 PACKED = "bucket int, docs binary, places binary, sizes binary, texts binary"
 SPANS = "doc_id long, start int, end int"
 
@@ -55,17 +59,32 @@ def _breaks(*columns: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.flatnonzero(step) + 1, [n])) if n else np.zeros(1, np.int64)
 
 
-def _pack(part: Slice, ids: np.ndarray, window: int, buckets: int) -> Iterator[tuple]:
+def _minimisers(hashes: np.ndarray, at: np.ndarray, window: int) -> np.ndarray:
+    return sliding_min(gram_hashes(hashes, MINIMISER_WORDS, 3), window - MINIMISER_WORDS + 1)[at]
+
+
+def _minimiser_runs(part: Slice, window: int) -> np.ndarray:
+    """The minimiser of each packed string of a slice."""
+    spans = words(part)
+    at, rows = grams_in_texts(spans.first, window)
+    if not len(at):
+        return np.zeros(0, np.uint64)
+    least = _minimisers(word_hashes(part, spans), at, window)
+    return least[_breaks(rows, least)[:-1]]
+
+
+def _pack(part: Slice, ids: np.ndarray, window: int, buckets: int, common: np.ndarray) -> Iterator[tuple]:
     """Packed strings of one slice by bucket.
 
     Copies inside the slice are settled here: only the earliest document's
     windows travel, so a passage that fills a third of the table still sends
-    one copy a slice.  The others go along as spans without text.
+    one copy a slice.  The others go along as spans without text.  Windows of
+    ``common`` minimisers have no sizes, and their keys in place of a text.
     """
     spans, hashes, at, rows, keys = _windows(part, window)
     if not len(at):
         return
-    least = sliding_min(gram_hashes(hashes, MINIMISER_WORDS, 3), window - MINIMISER_WORDS + 1)[at]
+    least = _minimisers(hashes, at, window)
     done = later_copies(keys, ids[rows])
     edges = _breaks(rows, least, done)
     a, b = edges[:-1], edges[1:]
@@ -74,7 +93,18 @@ def _pack(part: Slice, ids: np.ndarray, window: int, buckets: int) -> Iterator[t
     begin, end = spans.starts[at[a]], spans.ends[at[b - 1] + window - 1]
     settled = done[a]
     sizes = np.where(settled, -(b - a), end - begin).astype(np.int32)  # below zero: so many windows, settled
-    order = np.argsort(bucket, kind="stable")
+    hashed = np.isin(least[a], common) & ~settled
+    alone = np.flatnonzero(np.repeat(hashed, b - a))
+    to = (keys[0][alone] % np.uint64(buckets)).astype(np.int32)
+    by = np.argsort(to, kind="stable")
+    alone, to = alone[by], to[by]
+    cuts = _breaks(to)
+    for lo, hi in zip(cuts[:-1], cuts[1:]):
+        w = alone[lo:hi]
+        place = (at[w] - spans.first[rows[w]]).astype(np.int32)
+        yield int(to[lo]), ids[rows[w]].tobytes(), place.tobytes(), b"", keys[0][w].tobytes() + keys[1][w].tobytes()
+    order = np.flatnonzero(~hashed)
+    order = order[np.argsort(bucket[order], kind="stable")]
     cuts = _breaks(bucket[order])
     for lo, hi in zip(cuts[:-1], cuts[1:]):
         chosen = order[lo:hi]
@@ -86,8 +116,21 @@ def _pack(part: Slice, ids: np.ndarray, window: int, buckets: int) -> Iterator[t
         )
 
 
+def _settle_hashed(rows: list[dict], window: int) -> pa.RecordBatch:
+    """The same for windows that came as keys."""
+    docs, places = (np.frombuffer(b"".join(r[name] for r in rows), kind) for name, kind in (("docs", np.int64), ("places", np.int32)))
+    keys = np.concatenate([np.frombuffer(r["texts"], np.uint64).reshape(2, -1) for r in rows], axis=1)
+    later = later_copies((keys[0], keys[1]), docs)
+    start = places[later]
+    return pa.RecordBatch.from_arrays([pa.array(docs[later]), pa.array(start), pa.array(start + np.int32(window))], names=["doc_id", "start", "end"])
+
+
 def _settle(rows: list[dict], window: int) -> Iterator[pa.RecordBatch]:
     """Sort the windows of one bucket and return the spans that occur earlier."""
+    hashed = [r for r in rows if not r["sizes"]]
+    if hashed:
+        yield _settle_hashed(hashed, window)
+        rows = [r for r in rows if r["sizes"]]
     join = lambda name, kind: np.frombuffer(b"".join(r[name] for r in rows), kind)
     docs, places, sizes = join("docs", np.int64), join("places", np.int32), join("sizes", np.int32)
     text = b"".join(zstandard.decompress(r["texts"]) for r in rows)
@@ -115,16 +158,18 @@ def _settle(rows: list[dict], window: int) -> Iterator[pa.RecordBatch]:
     )
 
 
-def earlier_spans(docs: DataFrame, window: int = 13, buckets_per_partition: int = 4) -> DataFrame:
+def earlier_spans(docs: DataFrame, window: int = 13, buckets_per_partition: int = 4, crowd: int = CROWD) -> DataFrame:
     """Spans of words (``doc_id``, ``start``, ``end``) whose windows all start in a document with a smaller id."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = partitions * buckets_per_partition
+    docs = documents(docs).where("doc_id is not null")
+    common = crowded(docs, lambda part: _minimiser_runs(part, window), crowd)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for part in slices(batch.column("text"), LONG_SLICE_BYTES):
-                rows = list(_pack(part, ids[part.first_row :], window, buckets))
+                rows = list(_pack(part, ids[part.first_row :], window, buckets, common))
                 if rows:
                     types = (pa.int32(), *[pa.binary()] * 4)
                     yield pa.RecordBatch.from_arrays(
@@ -142,11 +187,11 @@ def earlier_spans(docs: DataFrame, window: int = 13, buckets_per_partition: int
         if rows:
             yield from _settle(rows, window)
 
-    packed = documents(docs).where("doc_id is not null").mapInArrow(pack, PACKED)
+    packed = docs.mapInArrow(pack, PACKED)
     return packed.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(settle, SPANS)
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 13, crowd: int = CROWD) -> DataFrame:
     """Every document without the words that a window shared with an earlier document covers.
 
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept_text``, the kept
@@ -155,8 +200,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     texts, not on what is left of them.  Texts shorter than a window, null and
     empty texts keep all they have; rows with a null ``doc_id`` are neither
     searched nor changed; rows that repeat an id count as one document.
+    ``crowd`` says how common a minimiser must be for its windows to travel as
+    hashes; the result is the same.
     """
-    spans = earlier_spans(docs, window).groupBy("doc_id").agg(
+    spans = earlier_spans(docs, window, crowd=crowd).groupBy("doc_id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
     )
 

@@ -7,10 +7,15 @@ anchors whose next bytes occur more than once.  Each task sorts its suffixes
 and sends front-coded runs, in which a suffix leaves out what it shares with
 the one before.  Runs are merged with a loser tree that carries the length of
 known common prefixes along and never compares those bytes again.
+
+An anchor that very many texts hold, each in other surroundings, would fill one
+task.  The strings through such anchors are compared by 128-bit hashes instead,
+which spread over all tasks.
 """
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -21,10 +26,11 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .arrays import LONG_SLICE_BYTES, Slice, Words, documents, mix, slices, sliding_min, word_hashes
+from .arrays import LONG_SLICE_BYTES, Slice, Words, crowded, documents, mix, slices, sliding_min, word_hashes
 
 LENGTH = 100
 ANCHOR = 40  # bytes hashed at each place; equal strings share the place with the smallest hash
+CROWD = 10_000  # occurrences of an anchor from which its strings are hashed
 PACKED = "bucket int, packed binary"
 
 
@@ -66,6 +72,22 @@ def _by_bucket(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), pa.array(packed, pa.binary())], names=["bucket", "packed"])
 
 
+def _joined(pieces: list[tuple[int, bytes]]) -> list[tuple[int, bytes]]:
+    """All pieces for one bucket behind each other, each after its length."""
+    together: dict[int, list[bytes]] = {}
+    for b, piece in pieces:
+        together.setdefault(b, []).extend((len(piece).to_bytes(8, "little"), piece))
+    return [(b, b"".join(p)) for b, p in together.items()]
+
+
+def _pieces(joined: bytes) -> Iterator[bytes]:
+    at = 0
+    while at < len(joined):
+        end = at + 8 + int.from_bytes(joined[at : at + 8], "little")
+        yield joined[at + 8 : end]
+        at = end
+
+
 def _spans(doc, start, end) -> pa.RecordBatch:
     arrays = [pa.array(np.asarray(x, np.int64)) for x in (doc, start, end)]
     return pa.RecordBatch.from_arrays(arrays, names=["doc_id", "start", "end"])
@@ -251,8 +273,53 @@ def repeats(group: list[Suffix], length: int = LENGTH) -> Iterator[tuple[int, in
             yield s.doc, s.place - high, s.place - low + length
 
 
-def earlier_strings(docs: DataFrame, length: int = LENGTH, buckets_per_partition: int = 4) -> DataFrame:
+class Strings(NamedTuple):
+    """Strings of the wanted length by hash, with where they start."""
+
+    high: np.ndarray
+    low: np.ndarray
+    doc: np.ndarray
+    place: np.ndarray
+
+
+def _strings_through(part: Slice, ids: np.ndarray, places: np.ndarray, length: int) -> Strings:
+    """All strings through the anchors at ``places`` of a slice."""
+    row = np.searchsorted(part.offsets, places, "right") - 1
+    low = np.maximum(part.offsets[row], places - length + ANCHOR)
+    high = np.minimum(places, part.offsets[row + 1] - length)
+    steps = np.zeros(len(part.data) + 1, np.int32)
+    some = high >= low
+    np.add.at(steps, low[some], 1)
+    np.add.at(steps, high[some] + 1, -1)
+    starts = np.flatnonzero(np.cumsum(steps) > 0)
+    raw, digests = part.data.tobytes(), bytearray()
+    for x in starts.tolist():
+        digests += hashlib.blake2b(raw[x : x + length], digest_size=16).digest()
+    row = np.searchsorted(part.offsets, starts, "right") - 1
+    return Strings(*np.frombuffer(bytes(digests), np.uint64).reshape(-1, 2).T, ids[row], starts - part.offsets[row])
+
+
+def first_and_later(strings: Strings, length: int) -> tuple[Strings, np.ndarray]:
+    """The earliest of equal strings, and the spans (document, start, end) that the others cover."""
+    strings = Strings(*(c[np.lexsort(strings[::-1])] for c in strings))
+    new = np.ones(len(strings.doc), bool)
+    new[1:] = (strings.high[1:] != strings.high[:-1]) | (strings.low[1:] != strings.low[:-1])
+    heads = np.flatnonzero(new)
+    head = heads[np.cumsum(new) - 1]
+    later = (strings.doc != strings.doc[head]) | (strings.place != strings.place[head])
+    doc, place = strings.doc[later], strings.place[later]
+    by = np.lexsort((place, doc))
+    doc, place = doc[by], place[by]
+    edge = np.ones(len(doc) + 1, bool)
+    edge[1:-1] = (doc[1:] != doc[:-1]) | (place[1:] > place[:-1] + 1)
+    edges = np.flatnonzero(edge)
+    spans = np.stack((doc[edges[:-1]], place[edges[:-1]], place[edges[1:] - 1] + length), axis=1)
+    return Strings(*(c[heads] for c in strings)), spans
+
+
+def earlier_strings(docs: DataFrame, length: int = LENGTH, buckets_per_partition: int = 4, crowd: int = CROWD) -> DataFrame:
     """Spans of bytes (``doc_id``, ``start``, ``end``) covered by strings that start earlier."""
+    common = crowded(docs, lambda part: anchors(part, length)[1], crowd)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = partitions * buckets_per_partition
     places = _repeated_anchors(docs, length, partitions, buckets).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
@@ -262,6 +329,20 @@ def earlier_strings(docs: DataFrame, length: int = LENGTH, buckets_per_partition
             ids, chosen = batch.column("doc_id").to_pylist(), batch.column("places")
             for part in slices(batch.column("text"), LONG_SLICE_BYTES):
                 raw = part.data.tobytes()
+                out = []
+                often: set[int] = set()
+                if len(common):
+                    rows = chosen.slice(part.first_row, len(part.offsets) - 1)
+                    at = np.concatenate([r.values.to_numpy() + a for r, a in zip(rows, part.offsets.tolist())])
+                    at = at[np.isin(word_hashes(part, Words(at, at + ANCHOR, part.offsets)), common)]
+                    often.update(at.tolist())
+                    first, spans = first_and_later(_strings_through(part, np.array(ids[part.first_row :], np.int64), at, length), length)
+                    bucket = first.high % np.uint64(buckets)
+                    by = np.argsort(bucket, kind="stable")
+                    cuts = np.searchsorted(bucket[by], np.arange(buckets + 1).astype(np.uint64))
+                    out += [(b, b"H" + _compress(*(c[by[cuts[b] : cuts[b + 1]]] for c in first))) for b in np.flatnonzero(np.diff(cuts)).tolist()]
+                    if len(spans):
+                        out.append((int(spans[0, 0]) % buckets, b"S" + _compress(spans)))
                 earliest: dict[tuple[bytes, bytes], Suffix] = {}
                 settled: list[tuple[int, int, int]] = []
                 rows = range(len(part.offsets) - 1)
@@ -270,6 +351,8 @@ def earlier_strings(docs: DataFrame, length: int = LENGTH, buckets_per_partition
                     doc = ids[part.first_row + i]
                     for p in np.sort(chosen[part.first_row + i].values.to_numpy()).tolist():
                         x = a + p
+                        if x in often:
+                            continue
                         s = Suffix(raw[x : min(x + length, b)], raw[max(a, x - length + ANCHOR) : x], doc, p)
                         # Later copies inside the slice are settled: they are covered from end to end.
                         if earliest.setdefault((s.right, s.left), s)[2:] != s[2:] and len(s.left) + len(s.right) >= length:
@@ -277,16 +360,21 @@ def earlier_strings(docs: DataFrame, length: int = LENGTH, buckets_per_partition
                 runs: dict[int, list[Suffix]] = {}
                 for s in earliest.values():
                     runs.setdefault(zlib.crc32(s.right[:ANCHOR]) % buckets, []).append(s)
-                out = [(b, b"R" + front_coded(sorted(run))) for b, run in runs.items()]
+                out += [(b, b"R" + front_coded(sorted(run))) for b, run in runs.items()]
                 if settled:
                     out.append((settled[0][0] % buckets, b"S" + _compress(np.array(settled, np.int64))))
-                yield _by_bucket(out)
+                yield _by_bucket(_joined(out))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _grouped(batches):
+        for joined in _grouped(batches):
+            rows = [piece for j in joined for piece in _pieces(j)]
             for r in rows:
                 if r[:1] == b"S":
                     yield _spans(*np.frombuffer(zstandard.decompress(r[1:]), np.int64).reshape(-1, 3).T)
+            hashed = [np.frombuffer(zstandard.decompress(r[1:]), np.uint64).reshape(4, -1) for r in rows if r[:1] == b"H"]
+            if hashed:
+                high, low, doc, place = np.concatenate(hashed, axis=1)
+                yield _spans(*first_and_later(Strings(high, low, doc.view(np.int64), place.view(np.int64)), length)[1].T)
             group: list[Suffix] = []
             found: list[tuple[int, int, int]] = []
             for shared, s in merged([decoded(r[1:]) for r in rows if r[:1] == b"R"]):
@@ -304,7 +392,7 @@ def earlier_strings(docs: DataFrame, length: int = LENGTH, buckets_per_partition
     return runs.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(merge, "doc_id long, start long, end long")
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """Every document without the bytes covered by a string of ``length`` bytes that also starts earlier.
 
     Earlier means in a document with a smaller id, or further up in the same
@@ -313,10 +401,11 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``n_spans`` (removed runs) and ``kept`` (bytes, as a cut may split a
     character).  Shorter, null and empty texts keep all they have; rows with a
     null id are neither searched nor changed; rows that repeat an id count as
-    one document.
+    one document.  ``crowd`` says how common an anchor must be for its strings
+    to be compared by hash; the result is the same.
     """
     docs = documents(docs)
-    spans = earlier_strings(docs.where("doc_id is not null"), length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = earlier_strings(docs.where("doc_id is not null"), length, crowd=crowd).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

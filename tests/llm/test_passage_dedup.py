@@ -1,6 +1,9 @@
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from outage_ledger.llm.passage_dedup import remove_repeated_passages
+from outage_ledger.llm.arrays import slices
+from outage_ledger.llm.passage_dedup import CROWD, _minimiser_runs, _pack, remove_repeated_passages
 
 from .rows import WORD, by_id, invented, table
 
@@ -18,10 +21,10 @@ def expected(rows, window):
     return out
 
 
-@pytest.mark.parametrize("window", [5, 13])
-def test_equals_a_search_through_all_windows(spark, window):
+@pytest.mark.parametrize("window, crowd", [(5, CROWD), (13, CROWD), (5, 5), (13, 5)])
+def test_equals_a_search_through_all_windows(spark, window, crowd):
     rows = invented(120)
-    got = by_id(remove_repeated_passages(table(spark, rows), window))
+    got = by_id(remove_repeated_passages(table(spark, rows), window, crowd))
     assert sorted(set(got)) == sorted(expected(rows, window))
     assert len(got) == len(rows)
 
@@ -31,3 +34,12 @@ def test_rows_without_an_id_and_empty_tables(spark):
     got = by_id(remove_repeated_passages(table(spark, [(None, text, None, None, None), (1, text, None, None, None)])))
     assert got == [(None, 20, 0, text), (1, 20, 0, text)]
     assert remove_repeated_passages(table(spark, [])).collect() == []
+
+
+def test_windows_of_a_common_minimiser_are_spread():
+    part = next(slices(pa.array([f"a{i} b{i} the same three words c{i} d{i}" for i in range(400)])))
+    least, counts = np.unique(_minimiser_runs(part, 5), return_counts=True)
+    common = least[counts > 50]
+    assert len(common)
+    hashed = [row for row in _pack(part, np.arange(400), 5, 16, common) if not row[3]]
+    assert len({row[0] for row in hashed}) == 16
