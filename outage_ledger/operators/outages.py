@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from outage_ledger.config import CONTRACTED_TARIFF, DEFAULT_WINDOW, ReportWindow, Tariff
 from outage_ledger.functions.messages import is_connect, is_disconnect
 from outage_ledger.functions.money import penalty_amount
-from outage_ledger.functions.timecalc import elapsed_minutes, epoch_micros, minute_boundaries, month_floor, ntz
+from outage_ledger.functions.timecalc import elapsed_minutes, epoch_micros, minute_boundaries, month_floor, ntz, to_datetime
 from outage_ledger.operators.skew import next_after
 
 BUCKET_SECONDS = 3600
@@ -23,10 +23,14 @@ def message_flags(incidents: DataFrame) -> DataFrame:
 
 def flagged_events(incidents: DataFrame, start=None, end=None) -> DataFrame:
     """Disconnect and connect alarms with a camera, a time and a message,
-    optionally inside ``[start, end)`` (the bounds reach the Parquet scan)."""
+    optionally inside ``[start, end)``.  The bounds reach the Parquet scan; of
+    a log kept by ``event_date``, only the days inside them are read."""
     ev = incidents.where(
         F.col("camera_id").isNotNull() & F.col("event_time").isNotNull() & F.col("message").isNotNull()
     )
+    if "event_date" in incidents.columns:
+        for bound, inside in ((start, F.col("event_date").__ge__), (end, F.col("event_date").__le__)):
+            ev = ev if bound is None else ev.where(inside(F.lit(to_datetime(bound).date())))
     if start is not None:
         ev = ev.where(F.col("event_time") >= ntz(start))
     if end is not None:
@@ -102,7 +106,7 @@ def multi_window_cameras(incidents: DataFrame, cameras: DataFrame, windows: list
     in one pass over the log.
 
     Every alarm is matched to the windows holding it through a broadcast of the
-    window list (its size is the number of windows asked for), then the last
+    windows' days (as many as were asked for), then the last
     disconnect and the following connect are found per (camera, window).  An
     outage crossing a window's end is cut there and unseen in the next window
     unless it has a disconnect there.
@@ -110,9 +114,11 @@ def multi_window_cameras(incidents: DataFrame, cameras: DataFrame, windows: list
     spark = incidents.sparkSession
     wins = F.broadcast(windows_frame(spark, windows))
     lo, hi = min(w[0] for w in windows), max(w[1] for w in windows)
-    ev = flagged_events(incidents, lo, hi).join(
-        wins, (F.col("t") >= F.col("window_start")) & (F.col("t") < F.col("window_end")), "inner")
-    keys = ["camera_id", "window_start"]
+    days = F.sequence(F.to_date("window_start"), F.to_date("window_end"), F.expr("INTERVAL 1 DAY"))
+    ev = flagged_events(incidents, lo, hi).withColumn("_day", F.to_date("t")).join(
+        F.broadcast(windows_frame(spark, windows).withColumn("_day", F.explode(days))), "_day"
+    ).where((F.col("t") >= F.col("window_start")) & (F.col("t") < F.col("window_end"))).drop("_day")
+    keys = ["camera_id", "window_start", "window_end"]
     last_d = ev.where("is_disconnect").groupBy(*keys).agg(F.max("t").alias("t0"))
     connects = ev.where("is_connect").select(*keys, "t", F.lit("c").alias("kind"))
     found = next_after(last_d, connects, keys, ["c"], bucket_seconds).select(

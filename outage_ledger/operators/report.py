@@ -48,14 +48,17 @@ def incident_keys(incidents: DataFrame) -> DataFrame:
     )
 
 
-def zone_incident_counts(incidents: DataFrame) -> DataFrame:
-    """Incidents and waived incidents per (camera, zone), partially aggregated."""
-    return incident_keys(incidents).groupBy("camera_id", "zone_id").agg(
+def zone_incident_counts(t: Tables) -> DataFrame:
+    """Incidents and waived incidents per (camera, zone): from the kept counts, or else from the whole log."""
+    if t.incident_counts is not None:
+        kept = t.incident_counts.where(F.col("camera_id").isNotNull() & F.col("zone_id").isNotNull())
+        return kept.groupBy("camera_id", "zone_id").agg(F.sum("rows").alias("rows"), F.sum("waived").alias("waived")).where("rows > 0")
+    return incident_keys(t.incidents).groupBy("camera_id", "zone_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count("waiver_id").alias("waived")
     )
 
 
-def fan_out(cam_rows: DataFrame, incidents: DataFrame) -> DataFrame:
+def fan_out(cam_rows: DataFrame, t: Tables) -> DataFrame:
     """Attach to each camera row every incident with its camera and its
     linked zone, or one null incident when there is none.
 
@@ -67,8 +70,8 @@ def fan_out(cam_rows: DataFrame, incidents: DataFrame) -> DataFrame:
     which the hot-key search computes anyway.
     """
     keys = ["camera_id", "zone_id"]
-    inc = incident_keys(incidents)
-    counts = inc.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    inc = incident_keys(t.incidents)
+    counts = zone_incident_counts(t).select(*keys, "rows")
     matched = salted_join(inc, cam_rows, keys, hot_keys(counts, keys), salt_by=["incident_id"])
     unmatched = (
         cam_rows.join(counts.select(*keys), keys, "left_anti")
@@ -88,7 +91,7 @@ def penalty_report(t: Tables, window: ReportWindow = DEFAULT_WINDOW, tariff: Tar
     """
     inputs = inputs or penalty_inputs(t, window, tariff)
     cam_rows = inputs.cameras.join(recorder_rows(t.nvr_channels, t.nvrs), "camera_id", "left")
-    rows = fan_out(cam_rows, t.incidents)
+    rows = fan_out(cam_rows, t)
     return rows.withColumn("penalty_amount", waived(F.col("penalty_amount"), F.col("waiver_id"))).select(
         *[normalize_money(F.col(c)).alias(c) if c == "penalty_amount" else F.col(c) for c in REPORT_COLUMNS]
     )
@@ -107,7 +110,7 @@ def multi_window_report(t: Tables, windows: list, as_of, tariff: Tariff = CONTRA
     contracted = contracted_cameras(t.cameras, t.geo_links, t.buildings, t.streets, t.units, t.code_lists)
     cams = multi_window_cameras(t.incidents, contracted, wins, as_of, tariff)
     cam_rows = cams.join(recorder_rows(t.nvr_channels, t.nvrs), "camera_id", "left")
-    rows = fan_out(cam_rows, t.incidents)
+    rows = fan_out(cam_rows, t)
     return rows.withColumn("penalty_amount", waived(F.col("penalty_amount"), F.col("waiver_id"))).select(
         "window_start", "window_end",
         *[normalize_money(F.col(c)).alias(c) if c == "penalty_amount" else F.col(c) for c in REPORT_COLUMNS]
@@ -122,7 +125,7 @@ def camera_multipliers(t: Tables, contracted: DataFrame) -> DataFrame:
     return (
         contracted.select("camera_id", "zone_id")
         .join(channel_counts(t.nvr_channels), "camera_id", "left")
-        .join(zone_incident_counts(t.incidents), ["camera_id", "zone_id"], "left")
+        .join(zone_incident_counts(t), ["camera_id", "zone_id"], "left")
         .select("camera_id", (F.greatest(F.coalesce(F.col("channels"), F.lit(0)), F.lit(1)) * unwaived).alias("multiplier"))
     )
 
@@ -159,7 +162,7 @@ def fanout_factors(t: Tables, window: ReportWindow = DEFAULT_WINDOW, tariff: Tar
         F.col("matching_incidents") - F.col("waived_matching"))
     return (
         cams.join(channel_counts(t.nvr_channels), "camera_id", "left")
-        .join(zone_incident_counts(t.incidents), ["camera_id", "zone_id"], "left")
+        .join(zone_incident_counts(t), ["camera_id", "zone_id"], "left")
         .select(
             "*",
             F.coalesce(F.col("channels"), F.lit(0)).alias("_ch"),

@@ -8,7 +8,7 @@ run per (key, time bucket) with a bounded per-key pass over bucket summaries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outage_ledger.functions.timecalc import time_bucket
@@ -73,34 +73,22 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], hot: DataFram
     return big_s.join(small_s, keys + ["_salt"], "inner").drop("_salt")
 
 
-def salted_left_join(left: DataFrame, big: DataFrame, keys: list[str], hot: DataFrame, salt_by: list[str]) -> DataFrame:
-    """``left`` LEFT OUTER JOIN a skewed ``big`` side on ``keys``.
+def swept(rows: DataFrame, keys: list[str], order: str, value: str, block: Column) -> DataFrame:
+    """Add ``total``, the sum of ``value`` up to each row in ``order``, and ``next``, the following row's ``order``.
 
-    Like :func:`salted_join`, hot keys are spread over salts and ``left`` rows
-    of a hot key are copied once per salt.  A hot key always has ``big`` rows
-    (that is what makes it hot), so the copies of a hot ``left`` row that meet
-    no rows in their salt are dropped; cold keys keep the usual outer-join
-    result, one null-extended row when nothing matches.
+    ``order`` is unique within ``keys``.  Each key is cut into blocks that
+    follow one another, such as days; a block is swept by itself, and only its
+    sum and first row are carried on to the later ones.
     """
-    hb = fixed_size(hot)
-    big_s = (
-        big.join(hb, keys, "left")
-        .withColumn(
-            "_salt",
-            F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-                F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.col("_salts")).cast("int")
-            ),
-        )
-        .drop("_salts")
-        .withColumn("_matched", F.lit(True))
-    )
-    left_s = left.join(hb, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
-    return (
-        left_s.join(big_s, keys + ["_salt"], "left")
-        .where(F.col("_matched").isNotNull() | F.col("_salts").isNull())
-        .drop("_salt", "_salts", "_matched")
-    )
+    cut = rows.withColumn("_block", block)
+    inside = Window.partitionBy(*keys, "_block").orderBy(order)
+    along = Window.partitionBy(*keys).orderBy("_block")
+    blocks = cut.groupBy(*keys, "_block").agg(F.sum(value).alias("_sum"), F.min(order).alias("_first")).select(
+        *keys, "_block", (F.sum("_sum").over(along) - F.col("_sum")).alias("_before"), F.lead("_first").over(along).alias("_later"))
+    here = cut.withColumn("_within", F.sum(value).over(inside)).withColumn("_next", F.lead(order).over(inside))
+    return here.join(blocks, [*keys, "_block"]).withColumns({
+        "total": F.col("_before") + F.col("_within"), "next": F.coalesce("_next", "_later"),
+    }).drop("_block", "_within", "_next", "_before", "_later")
 
 
 def next_after(

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from outage_ledger.config import DEFAULT_WINDOW
-from outage_ledger.operators import alarms, approx, incidents as inc, outages
+from outage_ledger.operators import alarms, approx, coverage, incidents as inc, outages, topology
 from outage_ledger.operators.filters import NO_FILTER, filter_by_id_lists
 from outage_ledger.sources.tables import Tables
 
@@ -124,3 +124,11 @@ def zone_outage_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     contracted = contracted_cameras(t.cameras, t.geo_links, t.buildings, t.streets, t.units, t.code_lists)
     return outages.zone_outage_hours(outages.outage_episodes(t.incidents), contracted, AVAILABILITY_CLOCK)
+
+
+def street_coverage_low(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When the most cameras of each street were offline at once, open outages lasting to 2024-07-01."""
+    t = Tables(spark, source_dir)
+    sites = topology.pick_site_link(t.geo_links).join(t.cameras.select("camera_id"), "camera_id").where("street_id is not null")
+    return coverage.street_coverage_low(
+        outages.outage_episodes(t.incidents), sites.select("camera_id", "street_id"), t.streets, dt.datetime(2024, 7, 1))

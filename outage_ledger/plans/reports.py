@@ -4,22 +4,26 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outage_ledger.config import CONTRACTED_TARIFF, DEFAULT_WINDOW, ReportWindow, Tariff
 from outage_ledger.functions.money import MONEY, money_sum, penalty_amount
-from outage_ledger.functions.timecalc import relative_window
+from outage_ledger.functions.timecalc import ntz, relative_window
 from outage_ledger.operators import kpis
 from outage_ledger.operators.filters import NO_FILTER, GeoFilter
 from outage_ledger.operators.outages import message_flags as flag_messages
-from outage_ledger.operators.paging import page_bounds, report_order, take_page
+from outage_ledger.operators.paging import page_bounds, report_order, take_page, with_count
 from outage_ledger.operators.report import fanout_factors, penalty_inputs, penalty_report
 from outage_ledger.operators.skew import fixed_size
 from outage_ledger.operators.topology import code_names
 from outage_ledger.operators import topology
-from outage_ledger.plans.store import build_windows, scan_report
+from outage_ledger.plans.incident_store import kept_tables, merge_waivers, synced_tables
+from outage_ledger.plans.store import build_windows, latest_builds, read_build_log, scan_report, stale_windows
 from outage_ledger.schemas import REPORT_COLUMNS
 from outage_ledger.session import dataset_store
 from outage_ledger.sources.tables import Tables
@@ -84,8 +88,8 @@ def dashboard_figures(t: Tables, geo: GeoFilter = NO_FILTER, lo=None, hi=None, a
 
 
 def dashboard_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The six dashboard figures without filters at the default clock."""
-    return dashboard_figures(Tables(spark, source_dir))
+    """The six dashboard figures without filters at the default clock, from the kept incident log and its counts."""
+    return dashboard_figures(synced_tables(Tables(spark, source_dir), dataset_store(spark, source_dir)))
 
 
 def relative_figures(t: Tables, as_of=RELATIVE_CLOCK, timelines=("24h", "7d", "30d")) -> DataFrame:
@@ -137,6 +141,64 @@ def detailed_report_page(spark: SparkSession, source_dir: str) -> DataFrame:
     return report_page(Tables(spark, source_dir))
 
 
+@dataclass(frozen=True)
+class PageRequest:
+    """A page of the report of ``[start, end)``, asked for at ``at``."""
+
+    start: dt.datetime
+    end: dt.datetime
+    at: dt.datetime
+    geo: GeoFilter = NO_FILTER
+    sort_key: str = "incident_id"
+    direction: str = "desc"
+    skip: int = 0
+    limit: int = 10000
+
+
+PAGE_REQUESTS = tuple(
+    PageRequest(dt.datetime(2024, 4, 1), dt.datetime(2024, 5, 1), at)
+    for at in (dt.datetime(2024, 4, 20, 8), dt.datetime(2024, 4, 20, 20), dt.datetime(2024, 4, 22, 8)))
+
+
+def stored_page(t: Tables, store: str, request: PageRequest, log_store: str | None = None) -> DataFrame:
+    """Answer one request from the report of exactly its window in ``store``.
+
+    A report that is missing, a day old at the request's time or older than
+    the latest waiver request is first rebuilt from the merged incident log,
+    stored and logged; ``log_store`` keeps that log elsewhere.  The page has ``built_at``, ``position`` and
+    ``total_rows`` besides the report's columns.
+    """
+    window = [(request.start, request.end)]
+    if not stale_windows(read_build_log(t.spark, store), t.waiver_changes, window, request.at).isEmpty():
+        _, seq = merge_waivers(t, log_store or store)
+        build_windows(kept_tables(t, log_store or store), store, window, request.at, waiver_seq=seq)
+    built = latest_builds(read_build_log(t.spark, store)).where(
+        (F.col("start_time") == ntz(request.start)) & (F.col("end_time") == ntz(request.end))).select("build.built_at")
+    rows = scan_report(t.spark, store, request.start, request.end).where(request.geo.predicate())
+    page = take_page(rows, report_order(request.sort_key, request.direction), request.skip, request.limit)
+    return with_count(page, rows, "total_rows").crossJoin(fixed_size(built)).select(
+        "position", "total_rows", "built_at", *REPORT_COLUMNS)
+
+
+def answer_requests(t: Tables, store: str, requests: Sequence[PageRequest], log_store: str | None = None) -> DataFrame:
+    """Answer requests in order; each page is tagged with its ``request`` number.
+
+    A page is written before the next request is looked at, which may rebuild
+    the report that the page was taken from.
+    """
+    session = f"{store}/pages/{uuid.uuid4().hex}"
+    for number, request in enumerate(requests, 1):
+        page = stored_page(t, store, request, log_store).select(F.lit(number).cast("int").alias("request"), "*")
+        page.write.parquet(f"{session}/{number}")
+    return t.spark.read.schema(page.schema).parquet(*[f"{session}/{n}" for n in range(1, len(requests) + 1)])
+
+
+def stored_report_page(spark: SparkSession, source_dir: str) -> DataFrame:
+    """April's report asked for three times over two days, with no report stored before: built, answered as stored, and rebuilt."""
+    log_store = dataset_store(spark, source_dir)
+    return answer_requests(Tables(spark, source_dir), f"{log_store}/sessions/{uuid.uuid4().hex}", PAGE_REQUESTS, log_store)
+
+
 def report_page_figures(t: Tables, window: ReportWindow = DEFAULT_WINDOW, geo: GeoFilter = NO_FILTER,
                         page: int = 1, size: int = 100) -> DataFrame:
     total = fanout_factors(t, window).where(geo.predicate()).agg(

@@ -5,9 +5,7 @@ Layout under a store folder:
 * ``reports/start=<start>__end=<end>/`` one Parquet folder per exact window,
   replaced in full on every build (an empty build stores an empty typed file);
 * ``build_log/`` appended after each successful write: window, build time,
-  row count, total and the highest waiver request already merged;
-* ``incident_log/id_block=<n>/`` the incident log with all waiver requests merged,
-  and ``block_marks/``, what each block was last made from.
+  row count, total and the highest waiver request already merged.
 
 Windows are keyed by exact start and end, so two windows starting in the same
 month never answer for each other.
@@ -20,7 +18,7 @@ import time
 from typing import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -28,10 +26,7 @@ from outage_ledger.config import CONTRACTED_TARIFF, STORED_RESULT_LIFETIME, Repo
 from outage_ledger.functions.money import money_sum
 from outage_ledger.functions.timecalc import month_starts, next_month, ntz, stamp_text, to_datetime
 from outage_ledger.operators.report import penalty_report
-from outage_ledger.operators.waivers import apply_waivers
-from outage_ledger.schemas import BUILD_LOG_SCHEMA, INCIDENT_COLUMNS, REPORT_SCHEMA, SOURCE_SCHEMAS
-from outage_ledger.session import shared_dir
-from outage_ledger.sources.ingest import ID_BLOCK
+from outage_ledger.schemas import BUILD_LOG_SCHEMA, REPORT_SCHEMA
 from outage_ledger.sources.tables import Tables
 
 
@@ -167,17 +162,21 @@ def build_windows(t: Tables, store: str, windows: Iterable[tuple], as_of, built_
     return append_build_log(spark, store, _log_rows(spark, store, wins, built_at, waiver_seq))
 
 
+def latest_builds(build_log: DataFrame) -> DataFrame:
+    """The newest build of each window, as ``build``; of several at one time the one logged last counts."""
+    return build_log.groupBy("start_time", "end_time").agg(
+        F.max_by(F.struct("built_at", "waiver_seq"), F.struct("built_at", "logged_at")).alias("build"))
+
+
 def stale_windows(build_log: DataFrame, waiver_changes: DataFrame, windows: Iterable[tuple], as_of,
                   lifetime: dt.timedelta = STORED_RESULT_LIFETIME) -> DataFrame:
     """Requested windows that are ``missing``, ``expired`` (built more than
     ``lifetime`` before the clock; exactly that age is fresh) or ``waived``
-    (built before the latest waiver request, or without any).  Of several
-    builds at one time the one logged last counts."""
+    (built before the latest waiver request, or without any)."""
     spark = build_log.sparkSession
     req = spark.createDataFrame(
         [(to_datetime(s), to_datetime(e)) for s, e in windows], "start_time timestamp_ntz, end_time timestamp_ntz")
-    latest = build_log.groupBy("start_time", "end_time").agg(
-        F.max_by(F.struct("built_at", "waiver_seq"), F.struct("built_at", "logged_at")).alias("_b"))
+    latest = latest_builds(build_log).withColumnRenamed("build", "_b")
     top = waiver_changes.agg(F.max("seq").alias("_top_seq"))
     cutoff = ntz(to_datetime(as_of) - lifetime)
     reason = (
@@ -224,71 +223,3 @@ def read_windows(spark: SparkSession, store: str, windows: list[tuple[dt.datetim
     if out is None:
         out = spark.createDataFrame([], REPORT_SCHEMA).select(F.lit(None).cast("timestamp_ntz").alias("window_start"), "*")
     return out
-
-
-def incident_log_dir(store: str) -> str:
-    return f"{store}/incident_log"
-
-
-def waiver_marks_dir(store: str) -> str:
-    return f"{store}/waiver_marks"
-
-
-def applied_requests(spark: SparkSession, store: str) -> DataFrame:
-    """Seqs of the requests already merged into the stored log."""
-    return _read_or_empty(spark, waiver_marks_dir(store), "seq long")
-
-
-def applied_waiver_seq(spark: SparkSession, store: str) -> int | None:
-    """Highest request seq already merged into the stored log (one scalar)."""
-    return applied_requests(spark, store).agg(F.max("seq")).first()[0]
-
-
-def block_marks_dir(store: str) -> str:
-    return f"{store}/block_marks"
-
-
-def _block(incident_id: str) -> Column:
-    return F.coalesce(F.floor(F.col(incident_id) / F.lit(ID_BLOCK)).cast("long"), F.lit(-1))
-
-
-def block_states(incidents: DataFrame, requests: DataFrame) -> DataFrame:
-    """What each incident-id block is made from: how many incidents and
-    requests, and the sum of their hashes."""
-    rows = incidents.select(_block("incident_id").alias("id_block"), F.xxhash64(*INCIDENT_COLUMNS).alias("h"))
-    asked = requests.select(_block("incident_id").alias("id_block"), F.xxhash64("seq", "incident_id", "waiver_id").alias("h"))
-    return rows.union(asked).groupBy("id_block").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("h").cast("decimal(38,0)")).cast("decimal(38,0)").alias("total"))
-
-
-def merge_waivers(t: Tables, store: str) -> tuple[DataFrame, int | None]:
-    """Merge waiver requests into the stored incident log, kept partitioned by
-    incident-id block, and record which requests are applied.
-
-    A block is rewritten whenever its incidents or the requests for them differ
-    from those it was last made from, so incidents that arrive later are
-    merged, with or without new requests.  Blocks are marked only after they
-    are written: a rerun after a stop writes the unmarked ones again.  Returns
-    the log and the highest seq applied.
-    """
-    spark = t.spark
-    log = incident_log_dir(store)
-    shared_dir(spark)
-    requests = t.waiver_changes.where(F.col("seq").isNotNull())
-    marks = _read_or_empty(spark, block_marks_dir(store), "id_block long, n long, total decimal(38,0), merge long")
-    last = marks.groupBy("id_block").agg(F.max_by(F.struct("n", "total"), "merge").alias("_made_from"))
-    changed = (
-        block_states(t.incidents, requests).join(last, "id_block", "left")
-        .where(~F.struct("n", "total").eqNullSafe(F.col("_made_from"))).drop("_made_from").checkpoint()
-    )
-    if not changed.isEmpty():
-        merge = (marks.agg(F.max("merge")).first()[0] or 0) + 1
-        source = t.incidents.withColumn("id_block", _block("incident_id")).join(changed.select("id_block"), "id_block", "left_semi")
-        # One task and so one file a block.
-        merged = apply_waivers(source.drop("id_block"), requests).withColumn("id_block", _block("incident_id")).repartition("id_block")
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_block").parquet(log)
-        pending = requests.join(applied_requests(spark, store), "seq", "left_anti")
-        pending.select("seq").write.mode("append").parquet(waiver_marks_dir(store))
-        changed.withColumn("merge", F.lit(merge).cast("long")).coalesce(1).write.mode("append").parquet(block_marks_dir(store))
-    seq = applied_waiver_seq(spark, store)
-    return _read_or_empty(spark, log, SOURCE_SCHEMAS["incidents"]).select(*INCIDENT_COLUMNS), seq

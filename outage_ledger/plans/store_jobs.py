@@ -15,9 +15,8 @@ from outage_ledger.operators.filters import NO_FILTER, GeoFilter
 from outage_ledger.operators.outages import monthly_camera_outages
 from outage_ledger.operators.report import penalty_report
 from outage_ledger.operators.topology import contracted_cameras
-from outage_ledger.plans.store import (
-    backfill_months, build_windows, log_month_span, merge_waivers, month_windows, read_windows,
-)
+from outage_ledger.plans.incident_store import kept_tables, merge_waivers
+from outage_ledger.plans.store import backfill_months, build_windows, log_month_span, month_windows, read_windows
 from outage_ledger.session import dataset_store
 from outage_ledger.sources.tables import Tables
 
@@ -30,8 +29,8 @@ def refresh(t: Tables, store: str, windows=None, as_of=REFRESH_CLOCK) -> DataFra
     """Apply pending waiver requests, rebuild every window (stale or not) from
     the merged log and return this run's log rows."""
     wins = windows or month_windows(FIRST_MONTH, LAST_MONTH)
-    merged, seq = merge_waivers(t, store)
-    return build_windows(t.with_incidents(merged), store, wins, as_of, waiver_seq=seq)
+    _, seq = merge_waivers(t, store)
+    return build_windows(kept_tables(t, store), store, wins, as_of, waiver_seq=seq)
 
 
 def penalty_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

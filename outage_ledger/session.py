@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 APP_FOLDER = "outage_ledger"
 # Version of the stored-result layout; a new layout never reads an older one.
-STORE_LAYOUT = "layout-3"
+STORE_LAYOUT = "layout-4"
 
 
 _LOCAL_DIRS: dict[str, str] = {}
@@ -39,8 +39,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def dataset_store(spark: SparkSession, source_dir: str) -> str:
-    """Folder for the stored results derived from one source dataset."""
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    """Folder for the stored results derived from one source dataset, a local path or a URI."""
+    place = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/{APP_FOLDER}/{STORE_LAYOUT}/{tag}"
 
 
@@ -56,5 +57,7 @@ def local_session(cores: int = 8, app: str = "outage-ledger") -> SparkSession:
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # A local disk lists the days of a log faster than a Spark job does.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "10000")
         .getOrCreate()
     )

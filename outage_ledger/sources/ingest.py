@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outage_ledger.schemas import INCIDENT_COLUMNS, SOURCE_SCHEMAS, SOURCE_TABLES
-from outage_ledger.sources.tables import Tables
+from outage_ledger.sources.tables import Tables, read_files
 
 # Incident ids per block of the seen-id index; a batch reads only the blocks
 # its own ids fall in.
@@ -41,8 +41,8 @@ def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame |
 
 
 def write_batch_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` replacing only the partitions it holds rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` replacing only the partitions it holds rows for, each in files of a moderate size."""
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
@@ -65,7 +65,7 @@ def ingest_batch(spark: SparkSession, rows: DataFrame, target: str, batch_id: in
         seen = read_if_present(spark, seen_dir)
         if seen is not None:
             blocks = tagged.where(F.col("id_block").isNotNull()).select("id_block").distinct()
-            earlier = (seen.join(F.broadcast(blocks), "id_block", "left_semi")
+            earlier = (_current(seen, target).join(F.broadcast(blocks), "id_block", "left_semi")
                        .where(F.col("batch_id") != batch).select("incident_id").distinct()
                        .withColumn("_seen", F.lit(True)))
             tagged = tagged.join(earlier, "incident_id", "left")
@@ -92,17 +92,45 @@ def read_incident_log(spark: SparkSession, target: str) -> DataFrame:
     log = read_if_present(spark, f"{target}/log")
     if log is None:
         return spark.createDataFrame([], SOURCE_SCHEMAS["incidents"]).withColumn("event_date", F.lit(None).cast("date"))
-    return log.select(*INCIDENT_COLUMNS, F.col("event_date").cast("date"))
+    return _current(log, target).select(*INCIDENT_COLUMNS, F.col("event_date").cast("date"))
 
 
-def load_id(files: str) -> int:
-    """A stable batch id for a set of files: loading the same files again
-    rewrites the same batch and adds nothing."""
-    return int(hashlib.sha1(files.encode()).hexdigest()[:15], 16)
+LOADS = "path string, generation long, batch_id long"
+
+
+def _loads(spark: SparkSession, target: str) -> list[tuple[str, int, int]]:
+    """Every load of a path so far (path, generation, batch); later generations replace earlier ones."""
+    loads = read_if_present(spark, f"{target}/loads", LOADS)
+    return [] if loads is None else [tuple(r) for r in loads.collect()]
+
+
+def _current(rows: DataFrame, target: str) -> DataFrame:
+    """Rows of batches that no later load of the same path has replaced."""
+    loads = _loads(rows.sparkSession, target)
+    newest = {path: max(g for p, g, _ in loads if p == path) for path, _, _ in loads}
+    replaced = [batch for path, generation, batch in loads if generation < newest[path]]
+    return rows.where(~F.col("batch_id").isin(replaced)) if replaced else rows
+
+
+def content_id(rows: DataFrame) -> str:
+    """Identifies what rows hold, whatever their files or order."""
+    return "{} {}".format(*rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first())
 
 
 def ingest_incidents(spark: SparkSession, files: str, target: str) -> DataFrame:
-    """Batch ingestion of incident files under the declared schema; returns the log."""
-    rows = spark.read.schema(SOURCE_SCHEMAS["incidents"]).parquet(files)
-    ingest_batch(spark, rows, target, load_id(files))
+    """Load the incidents that a path holds, under the source's column names or ours; returns the log.
+
+    Loading the same content again adds nothing.  When a path's content was
+    corrected, its new rows take the place of the earlier ones.  The new load is
+    announced first, which frees the ids of the one before; a rerun after a stop
+    finds it announced and writes the same batch again.
+    """
+    rows = read_files(spark, files, "incidents")
+    content = content_id(rows)
+    batch_of = lambda generation: int(hashlib.sha1(f"{files} {generation} {content}".encode()).hexdigest()[:15], 16)
+    generation, batch = max(((g, batch) for path, g, batch in _loads(spark, target) if path == files), default=(0, None))
+    if batch != batch_of(generation):
+        generation, batch = generation + 1, batch_of(generation + 1)
+        spark.createDataFrame([(files, generation, batch)], LOADS).coalesce(1).write.mode("append").parquet(f"{target}/loads")
+    ingest_batch(spark, rows, target, batch)
     return read_incident_log(spark, target)

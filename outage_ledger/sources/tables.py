@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from outage_ledger.schemas import SOURCE_COLUMN_NAMES, SOURCE_SCHEMAS
 
@@ -28,21 +28,37 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
+# Column names and types of tables read in this process, by application, path and time of change.
+_STORED_SCHEMAS: dict[tuple, StructType] = {}
+
+
+def _stored_schema(spark: SparkSession, path: str) -> StructType:
+    """A table's own columns and types, looked up once until the table changes."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    changed = at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).getModificationTime()
+    key = (spark.sparkContext.applicationId, path, changed)
+    if key not in _STORED_SCHEMAS:
+        _STORED_SCHEMAS[key] = spark.read.parquet(path).schema
+    return _STORED_SCHEMAS[key]
+
+
 def read_source(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read ``{root}/{table}.parquet`` with the declared schema.
+    """Read ``{root}/{table}.parquet`` under our names and the declared types.
 
-    Columns may have our names or the source's.  Others that are missing come
-    back as nulls, but a table without its first declared column is refused.
-    Parquet splits the read by row groups, and filters and column selections
-    made later reach the scan.
+    Columns may have our names or the source's, and other types that can be
+    cast.  Others that are missing come back as nulls, but a table without its
+    first declared column is refused.  Parquet splits the read by row groups,
+    and filters and column selections made later reach the scan.
     """
-    path, fields = f"{root}/{table}.parquet", SOURCE_SCHEMAS[table].fields
-    renames = SOURCE_COLUMN_NAMES.get(table, {})
-    stored = {renames.get(c, c): c for c in spark.read.parquet(path).columns}
-    if fields[0].name not in stored:
-        raise ValueError(f"{path} has no column {fields[0].name}")
-    schema = StructType([StructField(stored.get(f.name, f.name), f.dataType) for f in fields])
-    return spark.read.schema(schema).parquet(path).toDF(*[f.name for f in fields])
+    return read_files(spark, f"{root}/{table}.parquet", table)
+
+
+def read_files(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read any Parquet path that holds rows of ``table``, as ``read_source`` does."""
+    stored, key = _stored_schema(spark, path), SOURCE_SCHEMAS[table].fields[0].name
+    if key not in {SOURCE_COLUMN_NAMES.get(table, {}).get(c, c) for c in stored.names}:
+        raise ValueError(f"{path} has no column {key}")
+    return conform(spark.read.schema(stored).parquet(path), table)
 
 
 def read_jdbc_source(
@@ -72,9 +88,13 @@ def read_jdbc_source(
 class Tables:
     """Lazy access to the source tables of one dataset folder."""
 
+    # Incident counts by day, camera, site and status, where a store keeps them.
+    incident_counts: DataFrame | None = None
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._replaced: set[str] = set()
 
     def read(self, table: str) -> DataFrame:
         return read_source(self.spark, self.root, table)
@@ -119,6 +139,10 @@ class Tables:
     def waiver_changes(self) -> DataFrame:
         return self.read("waiver_changes")
 
+    @cached_property
+    def waiver_windows(self) -> DataFrame:
+        return self.read("waiver_windows")
+
     @cached_property
     def users(self) -> DataFrame:
         return self.read("users")
@@ -135,8 +159,15 @@ class Tables:
         return self.replaced(waiver_changes=waiver_changes)
 
     def replaced(self, **frames: DataFrame) -> "Tables":
-        """The same tables with some of them replaced by other frames."""
+        """The same tables with some of them replaced by other frames.  Kept counts hold for their own incidents only."""
         other = Tables(self.spark, self.root)
         other.__dict__.update({k: v for k, v in self.__dict__.items() if k not in ("spark", "root")})
+        if "incidents" in frames:
+            other.incident_counts = None
         other.__dict__.update(frames)
+        other._replaced = self._replaced | set(frames)
         return other
+
+    def is_source(self, table: str) -> bool:
+        """Whether a table is read from the folder, not replaced by another frame."""
+        return table not in self._replaced

@@ -3,6 +3,7 @@
 import datetime as dt
 import decimal
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -87,7 +88,7 @@ def test_stale_reasons_and_the_24_hour_edge(spark):
 
 def test_waiver_merge_is_incremental_and_order_free(spark, sf_dir):
     from outage_ledger.operators.waivers import apply_waivers
-    from outage_ledger.plans.store import applied_waiver_seq, merge_waivers
+    from outage_ledger.plans.incident_store import applied_waiver_seq, merge_waivers
     from outage_ledger.sources.tables import Tables
 
     t = Tables(spark, sf_dir)
@@ -107,7 +108,7 @@ def test_waiver_merge_is_incremental_and_order_free(spark, sf_dir):
 
 def test_incidents_that_arrive_between_merges_are_kept(spark, sf_dir):
     from outage_ledger.operators.waivers import apply_waivers
-    from outage_ledger.plans.store import block_marks_dir, merge_waivers
+    from outage_ledger.plans.incident_store import merge_waivers
     from outage_ledger.sources.tables import Tables
 
     t = Tables(spark, sf_dir)
@@ -119,9 +120,9 @@ def test_incidents_that_arrive_between_merges_are_kept(spark, sf_dir):
     merged, _ = merge_waivers(t, store)
     want = apply_waivers(t.incidents, t.waiver_changes)
     assert merged.exceptAll(want).count() == 0 and want.exceptAll(merged).count() == 0
-    marks = spark.read.parquet(block_marks_dir(store)).count()
+    written = sorted(Path(store, "incidents").rglob("*.parquet"))
     merge_waivers(t, store)
-    assert spark.read.parquet(block_marks_dir(store)).count() == marks
+    assert sorted(Path(store, "incidents").rglob("*.parquet")) == written
 
 
 def test_windows_built_without_the_latest_waivers_are_stale(spark, sf_dir):

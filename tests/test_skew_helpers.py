@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from outage_ledger.operators.skew import hot_keys, next_after, salted_left_join
+from outage_ledger.operators.skew import hot_keys, next_after, swept
 
 BASE = dt.datetime(2024, 1, 1)
 
@@ -23,18 +23,15 @@ def test_next_after_matches_brute_force(spark):
         assert got[(k, t0)] == want
 
 
-def test_salted_left_join_equals_plain_join(spark):
-    rng = random.Random(3)
-    big = [(i, rng.choice([1, 1, 1, 1, 2, 3]), rng.choice([10, 10, 20])) for i in range(600)]
-    small = [(1, 10, "a"), (1, 10, "b"), (2, 20, "c"), (4, 10, "d"), (3, 30, "e")]
-    b = spark.createDataFrame(big, "id long, k long, z long")
-    s = spark.createDataFrame(small, "k long, z long, tag string")
-    counts = b.groupBy("k", "z").agg(F.count(F.lit(1)).alias("rows"))
-    hot = hot_keys(counts, ["k", "z"], partitions=8)
-    assert hot.count() >= 1
-    got = sorted(tuple(r) for r in salted_left_join(s, b, ["k", "z"], hot, ["id"]).select("k", "z", "tag", "id").collect())
-    want = sorted(tuple(r) for r in s.join(b, ["k", "z"], "left").select("k", "z", "tag", "id").collect())
-    assert got == want
+def test_a_sweep_in_blocks_equals_one_in_order(spark):
+    rng = random.Random(5)
+    rows = [(k, t, rng.randint(-3, 3)) for k in "ab" for t in sorted(rng.sample(range(200), 60))]
+    want = []
+    for k in "ab":
+        own = [r for r in rows if r[0] == k]
+        want += [(*r, sum(v for _, _, v in own[: i + 1]), own[i + 1][1] if i + 1 < len(own) else None) for i, r in enumerate(own)]
+    frame = spark.createDataFrame(rows, "k string, t long, v long")
+    assert sorted(tuple(r) for r in swept(frame, ["k"], "t", "v", F.floor(F.col("t") / 17)).collect()) == want
 
 
 def test_report_with_salted_hot_keys_matches_reference(spark, sf_dir, duck):
