@@ -6,6 +6,7 @@ so spans found on bytes never split a character.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -89,6 +90,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+# Sums of powers modulo 2**64 tell all shorter words apart as a random hash would, but some patterned words of 1,024 bytes are equal in them.
+LONGEST_SUMMED = 512
 _BASE = 0x9E3779B97F4A7C15 | 1
 _POWERS: dict[str, np.ndarray] = {}
 
@@ -119,7 +122,11 @@ def word_hashes(part: Slice, spans: Words, fold_case: bool = False) -> np.ndarra
     up, down = _powers(len(part.data) + 1)
     sums = np.zeros(len(part.data) + 1, np.uint64)
     np.cumsum(_values(fold_case)[part.data] * up[: len(part.data)], out=sums[1:])
-    return mix((sums[spans.ends] - sums[spans.starts]) * down[spans.starts])
+    out = mix((sums[spans.ends] - sums[spans.starts]) * down[spans.starts])
+    for i in np.flatnonzero(spans.ends - spans.starts > LONGEST_SUMMED).tolist():
+        word = part.data[spans.starts[i] : spans.ends[i]].tobytes()
+        out[i] = int.from_bytes(hashlib.blake2b(word.lower() if fold_case else word, digest_size=8).digest(), "little")
+    return out
 
 
 def gram_hashes(hashes: np.ndarray, n: int, seed: int = 1) -> np.ndarray:

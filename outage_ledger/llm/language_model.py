@@ -35,7 +35,7 @@ class Block(NamedTuple):
     """Some documents as numbers of distinct tokens; the last key is the beginning of a text."""
 
     docs: np.ndarray
-    held_out: np.ndarray
+    marks: np.ndarray  # HELD_OUT, NO_ID or both
     sizes: np.ndarray
     keys: np.ndarray
     tokens: np.ndarray
@@ -67,6 +67,8 @@ def _unpacked(packed: bytes, *kinds: type) -> list[np.ndarray]:
     return out
 
 
+# Marks of a document in a block.
+HELD_OUT, NO_ID = 1, 2
 _BLOCK = (np.int64, np.uint8, np.int32, np.uint64, np.int32)
 
 
@@ -85,7 +87,8 @@ def _blocks(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in batches:
-            ids, held = batch.column("doc_id").fill_null(-1).to_numpy(), batch.column("held_out").to_numpy(zero_copy_only=False)
+            ids = batch.column("doc_id").fill_null(0).to_numpy()
+            held = batch.column("held_out").to_numpy(zero_copy_only=False) * HELD_OUT + batch.column("doc_id").is_null().to_numpy(zero_copy_only=False) * NO_ID
             for part in slices(batch.column("text")):
                 w = words(part)
                 hashes = np.insert(word_hashes(part, w, fold_case=True) | np.uint64(4), w.first[1:], END)
@@ -124,7 +127,7 @@ def _block(packed: bytes) -> Block:
 
 def _learned(block: Block) -> np.ndarray:
     """Which tokens are in training texts."""
-    return np.repeat(block.held_out == 0, block.sizes)
+    return np.repeat(block.marks & HELD_OUT == 0, block.sizes)
 
 
 _REQUESTS = "block string, bucket int, packed binary"
@@ -171,7 +174,7 @@ def _word_requests(blocks: DataFrame, buckets: int) -> DataFrame:
                 _, vouched = _joined(replies, np.uint64, np.uint8)
                 followers = np.bincount(_pairs(block).first[vouched > 0], minlength=len(block.keys)).astype(np.uint32)
                 counts = np.bincount(block.tokens[_learned(block)], minlength=len(block.keys)).astype(np.uint32)
-                counts[-1] = (block.held_out == 0).sum()
+                counts[-1] = (block.marks & HELD_OUT == 0).sum()
                 order, bucket = _key_buckets(block, buckets)
                 yield _dealt(name, bucket, buckets, block.keys[order], counts[order], followers[order])
 
@@ -304,7 +307,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column) -> D
                 sums = [np.add.reduceat(x, starts) for x in (
                     (word[block.tokens] > 0).astype(np.int64), np.log10((word[block.tokens] + 1) / (n + types + 1)), arcs)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(block.docs, mask=block.docs == -1), pa.array(block.held_out > 0), pa.array(block.sizes.astype(np.int64)), pa.array(sums[0]),
+                    [pa.array(block.docs, mask=block.marks & NO_ID > 0), pa.array(block.marks & HELD_OUT > 0), pa.array(block.sizes.astype(np.int64)), pa.array(sums[0]),
                      pa.array(np.full(len(starts), n, np.int64)), pa.array(sums[1]), pa.array(sums[2])],
                     names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
                 )

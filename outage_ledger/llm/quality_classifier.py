@@ -35,11 +35,15 @@ class OrdinalModel(NamedTuple):
 
 
 def character_features(part: Slice) -> np.ndarray:
-    """The hashed bucket of the three bytes that begin at each byte (fewer at the end of the slice)."""
+    """The hashed bucket of the three bytes that begin at each byte (fewer at the end of a text)."""
     d = part.data.astype(np.uint32)
+    second, third = d * np.uint32(0x85EBCA77), d * np.uint32(0xC2B2AE3D)
+    heads = part.offsets[part.offsets < len(d)]  # these bytes follow none, and the next ones only one
+    second[heads] = third[heads] = 0
+    third[heads[heads + 1 < len(d)] + 1] = 0
     code = d * np.uint32(0x9E3779B1)
-    code[:-1] += d[1:] * np.uint32(0x85EBCA77)
-    code[:-2] += d[2:] * np.uint32(0xC2B2AE3D)
+    code[:-1] += second[1:]
+    code[:-2] += third[2:]
     code ^= code >> np.uint32(15)
     return (code * np.uint32(0x2C1B3C6D)) >> np.uint32(32 - BITS)
 

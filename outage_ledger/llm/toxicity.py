@@ -121,7 +121,8 @@ def learn_terms(sample: DataFrame, least_evidence: float = 2.0, most_terms: int
 
     A term's weight is the lower bound of its log odds: how much more often
     toxic documents hold it than others, less twice the standard error, so
-    rare coincidences don't enter.
+    rare coincidences don't enter.  The model has ``most_terms`` terms at most,
+    those with the largest weights, as it is sent to every task.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
