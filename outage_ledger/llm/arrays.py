@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 # All of ASCII but letters and digits.
@@ -43,7 +44,9 @@ class Words(NamedTuple):
 
 def documents(docs: DataFrame) -> DataFrame:
     """The two columns the operators read.  A null text counts as empty."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
+    # Without an alias, plans that read the table twice can share one shuffle of it.
+    doc_id = "doc_id" if docs.schema["doc_id"].dataType == LongType() else F.col("doc_id").cast("long").alias("doc_id")
+    return docs.select(doc_id, F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:

@@ -405,7 +405,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, crowd: int =
     to be compared by hash; the result is the same.
     """
     docs = documents(docs)
-    spans = earlier_strings(docs.where("doc_id is not null"), length, crowd=crowd).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    # Both joins read the same rows of this table, so that its texts are shuffled once.
+    known, unknown = docs.where("doc_id is not null"), docs.where("doc_id is null")
+    spans = earlier_strings(known, length, crowd=crowd).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -435,7 +437,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, crowd: int =
                     names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
                 )
 
-    return docs.join(spans, "doc_id", "left").mapInArrow(
+    searched = known.join(spans, "doc_id", "left")
+    return searched.unionByName(unknown.withColumn("spans", F.lit(None).cast(searched.schema["spans"].dataType))).mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
