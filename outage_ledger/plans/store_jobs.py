@@ -57,17 +57,21 @@ def monthly_factors(t: Tables, months: list[dt.datetime], as_of) -> DataFrame:
 
 
 def trend(t: Tables, as_of=REFRESH_CLOCK) -> DataFrame:
+    """Outage and penalty totals of every month of the log, zero where no contracted camera has any."""
     span = log_month_span(t.incidents)
     if span is None:
         return t.spark.createDataFrame([], "window_start timestamp_ntz, cameras_with_outage bigint, "
                                            "cameras_penalized bigint, penalty_once decimal(18,2), penalty_report decimal(18,2)")
     months = month_starts(*span)
-    return monthly_factors(t, months, as_of).groupBy("window_start").agg(
+    totals = monthly_factors(t, months, as_of).groupBy("window_start").agg(
         F.count("offline_time").alias("cameras_with_outage"),
         F.count_if(F.col("penalty_amount") > 0).alias("cameras_penalized"),
         money_sum(F.col("penalty_amount")).alias("penalty_once"),
         money_sum(F.col("report_penalty")).alias("penalty_report"),
     )
+    every = t.spark.createDataFrame([(m,) for m in months], "window_start timestamp_ntz").join(totals, "window_start", "left")
+    return every.select("window_start", *[
+        F.coalesce(F.col(f.name), F.lit(0)).cast(f.dataType).alias(f.name) for f in totals.schema.fields[1:]])
 
 
 def penalty_trend_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from outage_ledger.operators.report import penalty_report
 from outage_ledger.plans.corrections import late_corrections
 from outage_ledger.plans.settlement import settle_months
 from outage_ledger.plans.store import read_build_log
+from outage_ledger.plans.store_jobs import trend
 from outage_ledger.plans.waiver_jobs import AUDIT_CLOCK, audit_trail
 from outage_ledger.schemas import SOURCE_COLUMN_NAMES, SOURCE_SCHEMAS
 from outage_ledger.sources.ingest import ingest_incidents
@@ -51,6 +52,12 @@ def test_late_alarms_correct_closed_months(spark):
     }
 
 
+def test_months_without_contracted_cameras_have_zero_totals(spark):
+    t = town(spark, [(1, 1, dt.datetime(2024, 1, 5), "Channel disconnect", 7, None), (2, 1, dt.datetime(2024, 3, 5), "x", 7, None)])
+    got = trend(t.replaced(buildings=t.buildings.limit(0))).orderBy("window_start").collect()
+    assert [tuple(r) for r in got] == [(dt.datetime(2024, m, 1), 0, 0, Decimal("0.00"), Decimal("0.00")) for m in (1, 2, 3)]
+
+
 def test_audit_totals_equal_a_rebuild_for_each_request(spark):
     at = lambda day: dt.datetime(2024, 3, day)
     incidents = [(i, i % 3 + 1, at(2 + i), "Channel disconnect" if i < 8 else "x", 7 if i % 5 else 8, 9 if i == 4 else None) for i in range(1, 13)]
