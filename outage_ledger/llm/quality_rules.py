@@ -17,17 +17,17 @@ from .storage import written
 WORD_GAP = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
 SYMBOLS = "[#*$%&|<>]"
-# A group's cutoff never falls below these, so that groups without any spread keep their documents.
-LEAST_CUTOFF = {
-    "symbol_share": 0.05,
-    "dup_line_share": 0.3,
-    "repeat_share": 0.2,
-    "upper_share": 0.3,
-    "shout_share": 0.04,
-    "word_length": 12.0,
+# Held against cutoffs: each measure's count, what it is a share of, and the least number that comes together
+# (a window of three words found twice has six).
+SHARES = {
+    "symbol_share": ("n_symbols", "word_chars", 1),
+    "dup_line_share": ("n_dup_lines", "n_lines", 1),
+    "repeat_share": ("n_repeat_words", "n_words", 6),
+    "upper_share": ("n_upper", "word_chars", 1),
+    "shout_share": ("n_shouts", "word_chars", 1),
+    "word_length": ("word_chars", "n_words", 1),
 }
 
-
 # A window's hash and its position share one integer: Spark holds no array of 2**27 words.
 POSITION = (1 << 27) - 1
 
@@ -105,37 +105,45 @@ def measures(docs: DataFrame, groups: tuple[str, ...] = ("lang", "source")) -> D
 
 def shares(m: DataFrame) -> DataFrame:
     """The measures that cutoffs apply to, as shares that don't depend on length."""
-    chars, words, lines = (F.greatest(F.col(c), F.lit(1)) for c in ("word_chars", "n_words", "n_lines"))
-    return m.withColumns({
-        "symbol_share": F.col("n_symbols") / chars,
-        "dup_line_share": F.col("n_dup_lines") / lines,
-        "repeat_share": F.col("n_repeat_words") / words,
-        "upper_share": F.col("n_upper") / chars,
-        "shout_share": F.col("n_shouts") / chars,
-        "word_length": F.col("word_chars") / words,
-    })
-
-
-def cutoffs(m: DataFrame, groups: list[str], spread: float = 3.0, least_rows: int = 100) -> DataFrame:
-    """Upper cutoffs of each group: the third quartile plus ``spread`` times the distance between the quartiles.
-
-    Sketches have a fixed size and merge, so a source with a third of all rows
-    is summed up in parts.  A group of fewer than ``least_rows`` documents is
-    too small to judge by; it takes the merged sketches of all groups.
+    return m.withColumns({c: F.col(count) / F.greatest(F.col(of), F.lit(1)) for c, (count, of, _) in SHARES.items()})
+
+
+def cutoffs(m: DataFrame, groups: list[str], spread: float = 3.0, prior_rows: int = 10) -> DataFrame:
+    """Upper cutoffs of each group, learned from the measures alone: the third quartile plus ``spread`` times the
+    distance between the quartiles.
+
+    Each group's cutoff is drawn towards that of all documents as if
+    ``prior_rows`` of them belonged to the group, so it changes smoothly with
+    the group's size.  Sketches have a fixed size and merge, so a source with
+    a third of all rows is summed up in parts.
     """
     sketches = m.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"), *(F.kll_sketch_agg_double(c).alias(c) for c in LEAST_CUTOFF)
+        F.count(F.lit(1)).alias("_n"), *(F.kll_sketch_agg_double(c).alias(c) for c in SHARES)
     )
-    whole = sketches.agg(*(F.kll_merge_agg_double(c).alias(f"_all_{c}") for c in LEAST_CUTOFF))
-    own = F.col("_n") >= least_rows
+    whole = sketches.agg(*(F.kll_merge_agg_double(c).alias(f"_all_{c}") for c in SHARES))
+
+    def highest(sketch: str) -> Column:
+        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        return high + spread * (high - low)
 
     def cutoff(c: str) -> Column:
-        at = F.when(own, F.col(c)).otherwise(F.col(f"_all_{c}"))
-        low, high = (F.kll_sketch_get_quantile_double(at, F.lit(q)) for q in (0.25, 0.75))
-        return F.greatest(high + spread * (high - low), F.lit(LEAST_CUTOFF[c])).alias(f"_most_{c}")
+        own = highest(c)
+        return (own + (highest(f"_all_{c}") - own) * prior_rows / (F.col("_n") + prior_rows)).alias(f"_most_{c}")
 
     # One row meets each group: the merged sketches.
-    return sketches.crossJoin(whole).select(*groups, *(cutoff(c) for c in LEAST_CUTOFF))
+    return sketches.crossJoin(whole).select(*groups, *(cutoff(c) for c in SHARES))
+
+
+def _exceeds(c: str, deviations: float = 3.0) -> Column:
+    """Whether a document is above its group's cutoff by more than chance explains.
+
+    A document at the cutoff would have so many hits on average; the root of
+    that is their standard deviation.  So a short text isn't rejected for a
+    few signs in a source that has none.
+    """
+    _, of, together = SHARES[c]
+    most, size = F.col(f"_most_{c}"), F.greatest(F.col(of), F.lit(1)) / together
+    return F.col(c) > most + deviations * F.sqrt(most / size) + deviations**2 / size
 
 
 def quality_rules(
@@ -152,9 +160,11 @@ def quality_rules(
     """
     keys = [f"_group_{g}" for g in groups]
     m = shares(written(spark, measures(docs, groups), "quality-measures"))
-    over = [F.when(F.col(c) > F.col(f"_most_{c}"), F.lit(c)) for c in LEAST_CUTOFF]
+    over = [F.when(_exceeds(c), F.lit(c)) for c in SHARES]
+    # Read back from storage, their size is known: Spark broadcasts them if they are small, and splits large groups if not.
+    most = written(spark, cutoffs(m, keys), "quality-cutoffs")
     return (
-        m.join(cutoffs(m, keys), keys, "left")
+        m.join(most, keys, "left")
         .withColumn("base_failed", (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words")))
         .withColumn("failed_rules", F.array_compact(F.array(*over)))
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))

@@ -37,3 +37,13 @@ def test_a_source_sets_its_own_cutoffs(spark):
 
 def test_empty_table(spark):
     assert quality_rules(spark, table(spark, [])).collect() == []
+
+
+def test_a_small_group_is_judged_by_its_own_spread_too(spark):
+    """Twenty texts with many signs are usual in their source; the same text is odd in a large plain one.  All are made up for the test."""
+    signs = lambda i, n: " ".join(f"w{i}x{j}" + "%" * (j < n) for j in range(60))
+    plain = [(i, signs(i % 7, i % 3), "en", "news", 0) for i in range(1500)]
+    small = [(2000 + i, signs(i % 7, 3 + 2 * i), "en", "code", 0) for i in range(20)]
+    kept = {r.doc_id: r.kept for r in quality_rules(spark, table(spark, [*plain, *small, (3000, signs(3, 40), "en", "news", 0)])).collect()}
+    assert not kept[3000]
+    assert kept[2019] and all(kept[i] for i in range(1500))
