@@ -1,18 +1,19 @@
 """Score toxicity by clauses that match a weighted grammar of abuse.
 
-The vocabulary of insults is learned from labelled documents as words and word
-beginnings, so inflected forms count too.  A clause is then read from left to
-right by small transducers that run side by side: one marks the learned
-insults, others mark threats, targets (you, they), negations and reported
-speech, each with a scope.  What comes out is the weight of an insult together
-with the circumstances it stood in ("you are an idiot", "he is no idiot", "she
-called him an idiot"), and a regression on the labels decides how much each
-circumstance counts.
+The vocabulary of abuse is learned from labelled documents as words and word
+beginnings, so inflected forms count too.  A clause is then read by a cascade
+of small transducers.  Each one adds a mark to the words in the scope of a cue
+and hands them on to the next: negation ("no idiot"), reported speech ("she
+called him an idiot"), intention ("will smash you") and the person addressed.
+Composed, they are one transducer that reads a clause once.  What comes out is
+the weight of each abusive word with the circumstances it stood in, and a
+regression on the labels decides how much each circumstance counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -28,16 +29,64 @@ from .labelled import labelled_sample
 BEGINNINGS = (0, 4, 5, 6)
 CLAUSE_ENDS = b".,;:!?\n|"
 
-# English, German, French and Spanish.
+# English, German, French and Spanish.  But for some verbs of violence, these are function words; abuse itself is learned.
+INTENTS = "will ill gonna going should shall want werde wirst wird will sollte vais va veux voy vas quiero".split()
 TARGETS = "you your youre they he she him her them du dich dir ihr euch sie er tu toi vous ils elle il vosotros usted ustedes ellos ella él".split()
 NEGATIONS = "not no never without isnt arent dont nicht kein keine nie ohne pas jamais sans aucun ni nunca sin".split()
 REPORTS = "said says called calls wrote claims reported quote quoted sagte nannte schrieb berichtete dit disait appelé écrit dijo llamó escribió".split()
-THREATS = "kill murder hurt destroy stab strangle töten umbringen verletzen tuer frapper égorger matar golpear degollar".split()
+VIOLENT = "kill murder hurt destroy stab strangle töten umbringen verletzen tuer frapper égorger matar golpear degollar".split()
 
 PLAIN, TARGETED, NEGATED, REPORTED, THREAT = range(5)
 KINDS = 5
-# Words after a negation that it still covers.
-NEGATION_SCOPE = 3
+# Words after a negation or an intention that it still covers.
+SCOPE = 3
+
+# What is known of a word, as bits of its symbol: six kinds of words, then the marks that transducers add.
+INSULT, VIOLENCE, TARGET, NEGATION, REPORT, INTENT, IS_NEGATED, IS_REPORTED, IS_INTENDED, IS_ADDRESSED = (1 << k for k in range(10))
+SYMBOLS = 1 << 10
+
+
+class Transducer(NamedTuple):
+    """``arcs[state, symbol]`` is the next state, ``out[state, symbol]`` the symbol handed on."""
+
+    arcs: np.ndarray
+    out: np.ndarray
+
+
+def scope(cue: int, mark: int, length: int) -> Transducer:
+    """Add ``mark`` to the ``length`` words after each ``cue``; the state is how many are left."""
+    left, symbols = np.arange(length + 1)[:, None], np.arange(SYMBOLS)
+    arcs = np.where(symbols & cue > 0, length, np.maximum(left - 1, 0))
+    return Transducer(arcs, np.where(left > 0, symbols | mark, symbols))
+
+
+def onwards(cue: int, mark: int) -> Transducer:
+    """Add ``mark`` to the first ``cue`` and all words after it.  Started in state 1, it marks the whole clause."""
+    begun, symbols = np.arange(2)[:, None], np.arange(SYMBOLS)
+    arcs = np.maximum(begun, symbols & cue > 0)
+    return Transducer(arcs, np.where(arcs > 0, symbols | mark, symbols))
+
+
+def compose(first: Transducer, second: Transducer) -> Transducer:
+    """One transducer that does what ``second`` does with the output of ``first``; state (a, b) has the number a * states of second + b."""
+    n = len(second.arcs)
+    a, b = np.divmod(np.arange(len(first.arcs) * n), n)
+    between = first.out[a]
+    return Transducer(first.arcs[a] * n + second.arcs[b[:, None], between], second.out[b[:, None], between])
+
+
+@cache
+def clause_grammar() -> tuple[list[list[int]], list[list[int]]]:
+    """Next state and kind of match (-1: none) by state and symbol.  State 1 begins a clause that addresses somebody, state 0 any other."""
+    cascade = (
+        scope(NEGATION, IS_NEGATED, SCOPE), scope(INTENT, IS_INTENDED, SCOPE), onwards(REPORT, IS_REPORTED), onwards(TARGET, IS_ADDRESSED),
+    )
+    whole = reduce(compose, cascade)
+    has = lambda bits: whole.out & bits == bits
+    threat = has(IS_ADDRESSED) & (has(VIOLENCE) | has(INSULT | IS_INTENDED))
+    kinds = np.select(
+        [~(has(INSULT) | threat), has(IS_REPORTED), has(IS_NEGATED), threat, has(IS_ADDRESSED)], [-1, REPORTED, NEGATED, THREAT, TARGETED], PLAIN)
+    return whole.arcs.tolist(), kinds.tolist()
 
 
 class Grammar(NamedTuple):
@@ -71,27 +120,28 @@ def _weights_of(terms: np.ndarray, weights: np.ndarray, hashes: np.ndarray) -> n
     return np.where(terms[at] == hashes, weights[at], 0.0)
 
 
-def read_clause(marks: list[tuple[float, bool, bool, bool, bool]]) -> Iterator[tuple[int, float]]:
-    """Run the transducers over one clause.
-
-    ``marks`` has for each word the weight of an insult (0: none) and whether
-    it is a threat, target, negation or reporting word.  The state is the rest
-    of the negation's scope, and whether speech is reported and somebody
-    addressed; a target may follow its insult, so it is settled at the end.
-    """
-    negated, reported, addressed = 0, False, any(m[2] for m in marks)
-    for weight, threat, _, negation, report in marks:
-        reported |= report
-        if weight or (threat and addressed):
-            kind = THREAT if threat else REPORTED if reported else NEGATED if negated else TARGETED if addressed else PLAIN
+def read_symbols(symbols: list[int], weights: list[float], addressed: bool) -> Iterator[tuple[int, float]]:
+    """Kind and weight of each match in a clause; a word of violence that wasn't learned weighs 1."""
+    arcs, kinds = clause_grammar()
+    state = int(addressed)
+    for symbol, weight in zip(symbols, weights):
+        kind = kinds[state][symbol]
+        if kind >= 0:
             yield kind, weight or 1.0
-        negated = NEGATION_SCOPE if negation else max(0, negated - 1)
+        state = arcs[state][symbol]
+
+
+def read_clause(marks: list[tuple]) -> Iterator[tuple[int, float]]:
+    """Read one clause, given for each word the weight of an insult (0: none) and whether it is a word of violence, a
+    target, a negation, a reporting word and an intention.  A target may follow its insult, so it counts from the start."""
+    symbols = [sum(1 << k for k, known in enumerate(m) if known) for m in marks]
+    return read_symbols(symbols, [m[0] for m in marks], any(s & TARGET for s in symbols))
 
 
 def matches(part: Slice, terms: np.ndarray, weights: np.ndarray, lists: list[np.ndarray]) -> np.ndarray:
     """Summed weight of each kind of match for each text.
 
-    Only clauses with an insult or a threat go through the transducers; they
+    Only clauses with an insult or a word of violence go through the grammar; they
     are found for the whole slice at once.
     """
     w = words(part, PUNCTUATION)
@@ -100,7 +150,9 @@ def matches(part: Slice, terms: np.ndarray, weights: np.ndarray, lists: list[np.
         return out
     hashes = _term_hashes(part, w)
     insult = np.max([_weights_of(terms, weights, h) for h in hashes], axis=0)
-    threat = np.isin(hashes[0], lists[0])
+    symbols = (insult > 0) * INSULT
+    for bit, listed in zip((VIOLENCE, TARGET, NEGATION, REPORT, INTENT), lists):
+        symbols |= np.isin(hashes[0], listed) * bit
     ends = np.zeros(256, bool)
     ends[list(CLAUSE_ENDS)] = True
     # Clause numbers: a text's start and each closing mark begin a new one.
@@ -108,10 +160,10 @@ def matches(part: Slice, terms: np.ndarray, weights: np.ndarray, lists: list[np.
     clause = np.cumsum(np.concatenate(([0], marks[1:] != marks[:-1])))
     bounds = np.searchsorted(clause, np.arange(clause[-1] + 2))
     rows = np.searchsorted(w.first, bounds[:-1], "right") - 1
-    for c in np.unique(clause[(insult > 0) | threat]).tolist():
+    addressed = np.logical_or.reduceat(symbols & TARGET > 0, bounds[:-1])
+    for c in np.unique(clause[symbols & (INSULT | VIOLENCE) > 0]).tolist():
         a, b = bounds[c], bounds[c + 1]
-        columns = [insult[a:b].tolist(), threat[a:b].tolist(), *(np.isin(hashes[0][a:b], x).tolist() for x in lists[1:])]
-        for kind, weight in read_clause(list(zip(*columns))):
+        for kind, weight in read_symbols(symbols[a:b].tolist(), insult[a:b].tolist(), addressed[c]):
             out[rows[c], kind] += weight
     return out
 
@@ -173,7 +225,7 @@ def fit_effects(found: np.ndarray, labels: np.ndarray, ridge: float = 0.05, roun
 def _with_matches(docs: DataFrame, columns: list[str], terms: np.ndarray, weights: np.ndarray) -> DataFrame:
     """``columns`` of the documents and the summed weight of each kind of match."""
     shared = docs.sparkSession.sparkContext.broadcast((terms, weights))  # at most most_terms of them
-    lists = [_hash_words(x) for x in (THREATS, TARGETS, NEGATIONS, REPORTS)]
+    lists = [_hash_words(x) for x in (VIOLENT, TARGETS, NEGATIONS, REPORTS, INTENTS)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,7 +269,10 @@ def score_toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str, most_labelled: int = 12_000) -> DataFrame:
-    """Toxicity of every document, learned from labels outside a held-out fifth of the ids."""
+    """Toxicity of every document, learned from labels outside a held-out fifth of the ids.
+
+    At most ``most_labelled`` labelled documents are learned from, and the
+    model keeps the 20,000 strongest terms found in them, as every task holds it."""
     docs, labels = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     grammar = fit_grammar(labelled_sample(docs, labels, F.col("toxic"), most_labelled, ~held_out))

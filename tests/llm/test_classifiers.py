@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from outage_ledger.llm.quality_classifier import document_grades, fit_grades, grade_documents
-from outage_ledger.llm.toxicity import NEGATED, PLAIN, REPORTED, TARGETED, fit_grammar, read_clause, score_toxicity
+from outage_ledger.llm.toxicity import NEGATED, PLAIN, REPORTED, TARGETED, THREAT, fit_grammar, read_clause, score_toxicity
 
 from .rows import table
 
@@ -54,6 +54,17 @@ def test_circumstances_of_a_clause():
     assert kinds(report, target, insult) == [REPORTED]
 
 
+def test_threats_need_a_target_and_no_negation():
+    word, insult, violence, target, negation, report, intent = (tuple(i == k for i in range(6)) for k in range(-1, 6))
+    kinds = lambda *marks: [k for k, _ in read_clause(list(marks))]
+    assert kinds(word, intent, violence, target) == [THREAT]
+    assert kinds(word, intent, negation, violence, target) == [NEGATED]
+    assert kinds(word, violence, word) == []
+    assert kinds(intent, insult, target) == [THREAT]
+    assert kinds(insult, target, intent) == [TARGETED]
+    assert kinds(word, report, word, intent, violence, target) == [REPORTED]
+
+
 def insulting(seed, n):
     """A fifth of the texts hold words that begin with one of two invented insults."""
     rng = random.Random(seed)
