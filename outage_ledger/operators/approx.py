@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,50 +48,18 @@ def daily_active_cameras(incidents: DataFrame) -> DataFrame:
     )
 
 
-def _misra_gries(counters: int):
-    """Per-partition frequent-items summary holding at most ``counters`` keys.
-
-    Each Arrow batch is counted, added to the running counters, and when more
-    than ``counters`` keys remain every count drops by the (counters+1)-th
-    largest (Misra-Gries).  A key's kept count undercounts its true partition
-    count by at most the partition's rows / (counters + 1).
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            ids = pdf["camera_id"].dropna()
-            rows += len(ids)
-            kept = kept.add(ids.astype("int64").value_counts(), fill_value=0)
-            if len(kept) > counters:
-                cut = kept.nlargest(counters + 1).iloc[-1]
-                kept = kept[kept > cut] - cut
-        yield pd.DataFrame({
-            "camera_id": pd.array(list(kept.index.astype("int64")) + [None], dtype="Int64"),
-            "kept": pd.array(list(kept.values.astype("int64")) + [0], dtype="Int64"),
-            "rows": pd.array([0] * len(kept) + [rows], dtype="Int64"),
-        })
-
-    return run
-
-
-def noisy_cameras(incidents: DataFrame, share: float = 0.01, slack: float = 0.001, counters: int | None = None) -> DataFrame:
+def noisy_cameras(incidents: DataFrame, share: float = 0.01, slack: float = 0.001) -> DataFrame:
     """Cameras raising at least ``share`` of all incidents, in one pass.
 
-    Every partition keeps a Misra-Gries summary of ``counters`` keys (by
-    default enough for an undercount below ``slack / 2`` of all rows); the
-    summaries are summed per camera.  Estimates never exceed the true count, so
-    a camera below ``share - slack`` is never reported, and one at ``share`` or
-    more always is.
+    A mergeable frequent-items sketch counts the cameras within a small part
+    of ``slack``.  A camera below ``share - slack`` is never reported, and one
+    at ``share`` or more always is.
     """
-    k = counters or int(2 / slack)
-    summaries = incidents.select("camera_id").mapInPandas(
-        _misra_gries(k), "camera_id long, kept long, rows long")
-    total = summaries.agg(F.sum("rows").alias("_n"))
-    est = summaries.where(F.col("camera_id").isNotNull()).groupBy("camera_id").agg(F.sum("kept").alias("approx_incidents"))
+    least = share - slack / 2
+    top = F.call_function("approx_top_k", F.col("camera_id"), F.lit(int(1 / least) + 1), F.lit(int(10 / slack)))
     return (
-        est.crossJoin(F.broadcast(total))
-        .where(F.col("approx_incidents") >= F.lit(share - slack) * F.col("_n"))
-        .select("camera_id", F.col("approx_incidents").cast("long"))
+        incidents.where("camera_id is not null").agg(top.alias("top"), F.count(F.lit(1)).alias("n"))
+        .select("n", F.explode("top").alias("camera"))
+        .where(F.col("camera.count") >= least * F.col("n"))
+        .select(F.col("camera.item").alias("camera_id"), F.col("camera.count").alias("approx_incidents"))
     )

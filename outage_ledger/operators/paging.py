@@ -15,14 +15,15 @@ REPORT_SORT_KEYS = (
 REPORT_TIE_BREAK = ("incident_id", "camera_id", "nvr_id")
 
 
-def report_order(sort_key: str | None = "incident_id", direction: str | None = "desc") -> list[Column]:
+def report_order(sort_key: str | None = "incident_id", direction: str | None = "desc",
+                 tie_break: tuple[str, ...] = REPORT_TIE_BREAK) -> list[Column]:
     """One of the report's sort keys (unknown keys mean ``incident_id``),
     descending unless the direction is not ``desc``; nulls last either way;
     ties by incident, camera and recorder ascending.  Text compares by code point."""
     key = sort_key if sort_key in REPORT_SORT_KEYS else "incident_id"
     desc = (direction or "desc").lower() == "desc"
     first = F.col(key).desc_nulls_last() if desc else F.col(key).asc_nulls_last()
-    return [first] + [F.col(c).asc_nulls_last() for c in REPORT_TIE_BREAK]
+    return [first] + [F.col(c).asc_nulls_last() for c in tie_break]
 
 
 def take_page(df: DataFrame, order: list[Column], skip: int = 0, limit: int = 500,

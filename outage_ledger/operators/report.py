@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outage_ledger.config import CONTRACTED_TARIFF, DEFAULT_WINDOW, ReportWindow, Tariff
@@ -91,10 +91,21 @@ def penalty_report(t: Tables, window: ReportWindow = DEFAULT_WINDOW, tariff: Tar
     """
     inputs = inputs or penalty_inputs(t, window, tariff)
     cam_rows = inputs.cameras.join(recorder_rows(t.nvr_channels, t.nvrs), "camera_id", "left")
-    rows = fan_out(cam_rows, t)
-    return rows.withColumn("penalty_amount", waived(F.col("penalty_amount"), F.col("waiver_id"))).select(
-        *[normalize_money(F.col(c)).alias(c) if c == "penalty_amount" else F.col(c) for c in REPORT_COLUMNS]
-    )
+    return _charged(fan_out(cam_rows, t)).select(*REPORT_COLUMNS)
+
+
+def _charged(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("penalty_amount", normalize_money(waived(F.col("penalty_amount"), F.col("waiver_id"))))
+
+
+def first_report_rows(t: Tables, cameras: DataFrame, order: list[Column], most: int) -> DataFrame:
+    """Report rows of ``cameras`` that hold the first ``most`` ones in ``order``, which doesn't look at recorders.
+
+    Cameras and incidents are ranked before recorders repeat them.  Each pair
+    has a report row or more, so ``most`` pairs are enough.
+    """
+    first = _charged(fan_out(cameras, t)).orderBy(*order).limit(most)
+    return first.join(recorder_rows(t.nvr_channels, t.nvrs), "camera_id", "left").select(*REPORT_COLUMNS)
 
 
 def multi_window_report(t: Tables, windows: list, as_of, tariff: Tariff = CONTRACTED_TARIFF) -> DataFrame:
@@ -117,19 +128,25 @@ def multi_window_report(t: Tables, windows: list, as_of, tariff: Tariff = CONTRA
     )
 
 
-def camera_multipliers(t: Tables, contracted: DataFrame) -> DataFrame:
-    """Per contracted camera, how many report rows its penalty is charged on:
-    ``max(channels, 1)`` times its unwaived matching incidents (1 when none
-    match).  It does not depend on the window."""
+def with_multiplier(t: Tables, links: DataFrame) -> DataFrame:
+    """Add ``multiplier`` to rows with a ``camera_id`` and a ``zone_id``: on how
+    many report rows a penalty of the camera is charged if it is linked to the
+    zone.  That is ``max(channels, 1)`` times its unwaived matching incidents
+    (1 when none match), and does not depend on the window."""
     unwaived = F.when(F.coalesce(F.col("rows"), F.lit(0)) == 0, F.lit(1)).otherwise(F.col("rows") - F.col("waived"))
     return (
-        contracted.select("camera_id", "zone_id")
-        .join(channel_counts(t.nvr_channels), "camera_id", "left")
+        links.join(channel_counts(t.nvr_channels), "camera_id", "left")
         .join(zone_incident_counts(t), ["camera_id", "zone_id"], "left")
-        .select("camera_id", (F.greatest(F.coalesce(F.col("channels"), F.lit(0)), F.lit(1)) * unwaived).alias("multiplier"))
+        .withColumn("multiplier", F.greatest(F.coalesce(F.col("channels"), F.lit(0)), F.lit(1)) * unwaived)
+        .drop("channels", "rows", "waived")
     )
 
 
+def camera_multipliers(t: Tables, contracted: DataFrame) -> DataFrame:
+    """Per contracted camera, how many report rows its penalty is charged on."""
+    return with_multiplier(t, contracted.select("camera_id", "zone_id")).select("camera_id", "multiplier")
+
+
 def window_factors(t: Tables, windows: list, as_of, tariff: Tariff = CONTRACTED_TARIFF) -> DataFrame:
     """Per contracted camera and window (``window_start``, ``window_end``): the
     camera's outage and price and its report penalty, all windows in one pass."""

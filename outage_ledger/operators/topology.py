@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outage_ledger.config import CONTRACT_CODE
@@ -19,6 +19,14 @@ def code_names(code_lists: DataFrame, kind: str, id_col: str, name_col: str) ->
     )
 
 
+LINK_COLUMNS = ("zone_id", "street_id", "building_id", "unit_id")
+
+
+def link_order() -> Column:
+    """Sorts a camera's site links; the first is the one used."""
+    return F.struct(*[x for c in LINK_COLUMNS for x in (F.col(c).isNull().alias(f"{c}_null"), F.col(c).alias(c))])
+
+
 def pick_site_link(geo_links: DataFrame) -> DataFrame:
     """Each camera's one site link, the lowest (zone, street, building, unit)
     with nulls last.  Exact repeats are identical, so the pick is deterministic.
@@ -26,15 +34,11 @@ def pick_site_link(geo_links: DataFrame) -> DataFrame:
     A ``groupBy`` with ``min`` of a sort struct: partially aggregated before the
     shuffle and free of per-camera windows.
     """
-    order = F.struct(
-        *[x for c in ("zone_id", "street_id", "building_id", "unit_id")
-          for x in (F.col(c).isNull().alias(f"{c}_null"), F.col(c).alias(c))]
-    )
     return (
         geo_links.where(F.col("camera_id").isNotNull())
         .groupBy("camera_id")
-        .agg(F.min(order).alias("_link"))
-        .select("camera_id", *[F.col(f"_link.{c}").alias(c) for c in ("zone_id", "street_id", "building_id", "unit_id")])
+        .agg(F.min(link_order()).alias("_link"))
+        .select("camera_id", *[F.col(f"_link.{c}").alias(c) for c in LINK_COLUMNS])
     )
 
 

@@ -18,7 +18,7 @@ from outage_ledger.operators import kpis
 from outage_ledger.operators.filters import NO_FILTER, GeoFilter
 from outage_ledger.operators.outages import message_flags as flag_messages
 from outage_ledger.operators.paging import page_bounds, report_order, take_page, with_count
-from outage_ledger.operators.report import fanout_factors, penalty_inputs, penalty_report
+from outage_ledger.operators.report import fanout_factors, first_report_rows, penalty_inputs, penalty_report
 from outage_ledger.operators.skew import fixed_size
 from outage_ledger.operators.topology import code_names
 from outage_ledger.operators import topology
@@ -126,10 +126,16 @@ def report_page(t: Tables, window: ReportWindow = DEFAULT_WINDOW, geo: GeoFilter
                 sort_key: str = "incident_id", direction: str = "desc", skip: int = 0, limit: int = 10000) -> DataFrame:
     """One sorted page of the filtered report with the count of matching rows.
 
-    The page is a top-k over the report; the count comes from per-camera
-    fan-out factors, so the full report is never counted row by row."""
+    The page is a top-k over cameras and their incidents, and only its own rows
+    are repeated by recorder (unless recorders are what it is sorted by); the
+    count comes from per-camera fan-out factors, so the full report is never
+    built or counted row by row."""
     inputs = penalty_inputs(t, window)
-    report = penalty_report(t, window, inputs=inputs).where(geo.predicate())
+    if sort_key == "nvr_alias":
+        report = penalty_report(t, window, inputs=inputs).where(geo.predicate())
+    else:
+        order = report_order(sort_key, direction, ("incident_id", "camera_id"))
+        report = first_report_rows(t, inputs.cameras.where(geo.predicate()), order, max(skip, 0) + limit)
     page = take_page(report, report_order(sort_key, direction), skip, limit)
     total = fanout_factors(t, window, inputs=inputs).where(geo.predicate()).agg(
         F.coalesce(F.sum("report_rows"), F.lit(0)).cast("long").alias("total_rows"))

@@ -45,9 +45,11 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 
 SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
 
-# Kept beside the application's own tables: the report window that each waiver request was made from.
+# Kept beside the application's own tables: the report window that each waiver request was made from, and promised availabilities.
 SOURCE_SCHEMAS["waiver_windows"] = _struct(("seq", L), ("start_time", TS), ("end_time", TS))
 
+SOURCE_SCHEMAS["contract_targets"] = _struct(("target_id", L), ("contract", S), ("availability_target", T.DoubleType()))
+
 # Column names used by the operational database the tables are exported from,
 # mapped to ours.  A source that still carries them is renamed on load.
 SOURCE_COLUMN_NAMES: dict[str, dict[str, str]] = {

@@ -143,6 +143,10 @@ class Tables:
     def waiver_windows(self) -> DataFrame:
         return self.read("waiver_windows")
 
+    @cached_property
+    def contract_targets(self) -> DataFrame:
+        return self.read("contract_targets")
+
     @cached_property
     def users(self) -> DataFrame:
         return self.read("users")
