@@ -1,21 +1,22 @@
-"""Score texts with a word bigram model kept as a weighted backoff automaton.
+"""Score texts with a word trigram model kept as a weighted backoff automaton.
 
-Each known word is a state.  An arc for a following word carries the log
-probability of the pair; for other words the state's failure arc leads, at a
-cost, to the root, whose arcs hold the words' own probabilities.  A text is
-read from left to right with one state.
+A learned run of up to two words is a state.  Its arcs carry the smoothed log
+probability of each word seen after it; for other words its failure arc leads,
+at a cost, to the state one word shorter, and at last to the root, which has
+an arc for every word.  A text is read once from left to right, carrying its
+state along.
 
 The automaton grows with the corpus and is never in one place.  Documents are
-packed into blocks.  Each block asks the buckets that count its pairs of words
-for just the arcs it can take, and gets them in the order it asked; then it
-asks for its words in the same way.  Pairs are dealt out by both words, so the
-many followers of a frequent word are spread over all buckets.
+packed into blocks.  Each block asks the buckets that count runs of words for
+just the arcs and states it can meet, and gets them in the order it asked.
+Runs are dealt out by all of their words, so the many followers of a frequent
+word are spread over all buckets.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,11 +29,16 @@ from .arrays import mix, slices, word_hashes, words
 from .storage import written
 
 BLOCK_TOKENS = 1_300_000
-END, BEGIN = np.uint64(1), np.uint64(2)  # in place of word hashes
+ORDER = 3  # words in the longest runs
+STRETCH = 1024
+END = np.uint64(1)  # in place of a word's hash
+BEGIN = np.uint64(1 << 20)  # in place of the hash of a run, before a text's first word
+# Longer runs keep 48 bits of their hashes: they make up most of what is sent, and of n runs only about n / 2**48 share a count.
+RUN_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 
 
 class Block(NamedTuple):
-    """Some documents as numbers of distinct tokens; the last key is the beginning of a text."""
+    """Some documents as numbers of distinct tokens."""
 
     docs: np.ndarray
     marks: np.ndarray  # HELD_OUT, NO_ID or both
@@ -43,7 +49,7 @@ class Block(NamedTuple):
 
 def _planes(x: np.ndarray) -> bytes:
     """Bytes of the numbers, all lowest ones first: small numbers compress well this way."""
-    return np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1).T).tobytes()
+    return np.ascontiguousarray(x.view(np.uint8).reshape(len(x), x.itemsize).T).tobytes()
 
 
 def _numbers(raw: np.ndarray, kind: type) -> np.ndarray:
@@ -81,7 +87,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
         by = np.argsort(-counts, kind="stable")
         rank = np.empty(len(by), np.int32)
         rank[by] = np.arange(len(by))
-        packed = _packed(docs, held.astype(np.uint8), sizes.astype(np.int32), np.append(keys[by], BEGIN), rank[tokens])
+        packed = _packed(docs, held.astype(np.uint8), sizes.astype(np.int32), keys[by], rank[tokens])
         return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), pa.array([packed])], names=["block", "packed"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,122 +110,86 @@ def _blocks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "block string, packed binary")
 
 
-class Pairs(NamedTuple):
-    """Distinct pairs of a block by hash, and so by bucket: the first word of each, and the pair each token ends."""
+class Runs(NamedTuple):
+    """Distinct runs of some number of words, by hash and so by bucket: the run that each token ends, and the one before the token."""
 
     hashes: np.ndarray
-    first: np.ndarray
     of: np.ndarray
+    before: np.ndarray
 
 
-def _pairs(block: Block) -> Pairs:
-    before = np.empty(len(block.tokens), np.int32)
-    before[1:] = block.tokens[:-1]
-    before[np.cumsum(block.sizes) - block.sizes] = len(block.keys) - 1
-    hashes = mix(block.keys[before] * np.uint64(0x9E3779B97F4A7C15) + block.keys[block.tokens])
-    hashes, at, of = np.unique(hashes, return_index=True, return_inverse=True)
-    return Pairs(hashes, before[at], of)
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return np.cumsum(sizes, dtype=np.int64) - sizes
 
 
-def _block(packed: bytes) -> Block:
-    return Block(*_unpacked(packed, *_BLOCK))
-
+def _previous(values: np.ndarray, starts: np.ndarray, begin: np.generic) -> np.ndarray:
+    """The value one token earlier; ``begin`` at a text's first token."""
+    out = np.empty_like(values)
+    out[1:] = values[:-1]
+    out[starts] = begin
+    return out
 
-def _learned(block: Block) -> np.ndarray:
-    """Which tokens are in training texts."""
-    return np.repeat(block.marks & HELD_OUT == 0, block.sizes)
 
+def _runs(block: Block) -> list[Runs]:
+    """Runs of one word, two words and so on."""
+    starts, words = _starts(block.sizes), mix(block.keys)[block.tokens]
+    hashes, out = words, []
+    for order in range(1, ORDER + 1):
+        if order > 1:
+            hashes = mix(_previous(hashes, starts, BEGIN) * np.uint64(0x9E3779B97F4A7C15) + words)
+        distinct, of = np.unique(np.append(hashes & RUN_BITS if order > 1 else hashes, BEGIN), return_inverse=True)
+        out.append(Runs(distinct, of[:-1], _previous(of[:-1], starts, of[-1])))
+    return out
 
-_REQUESTS = "block string, bucket int, packed binary"
 
+def _block(packed: bytes) -> Block:
+    return Block(*_unpacked(packed, *_BLOCK))
 
-def _dealt(name: str, bucket: np.ndarray, buckets: int, *columns: np.ndarray) -> pa.RecordBatch:
-    """Requests of one block; ``bucket`` ascends."""
-    cuts = np.searchsorted(bucket, np.arange(buckets + 1).astype(np.uint64))
-    ids = np.flatnonzero(np.diff(cuts))
-    asked = [_packed(*(c[cuts[b] : cuts[b + 1]] for c in columns)) for b in ids]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([name] * len(ids)), pa.array(ids, pa.int32()), pa.array(asked, pa.binary())], names=["block", "bucket", "packed"]
-    )
 
+def _requests(blocks: DataFrame, buckets: int) -> DataFrame:
+    """What each block asks each bucket: its runs with their counts in training texts."""
 
-def _pair_requests(blocks: DataFrame, buckets: int) -> DataFrame:
-    """What each block asks each bucket: its pairs with their counts in training texts."""
+    def asked(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        learned = block.marks & HELD_OUT == 0
+        tokens = np.repeat(learned, block.sizes)
+        for runs in _runs(block):
+            counts = np.bincount(runs.of[tokens], minlength=len(runs.hashes)).astype(np.uint32)
+            counts[runs.hashes == BEGIN] = learned.sum()
+            bucket = (runs.hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+            yield runs.hashes, counts, np.searchsorted(bucket, np.arange(buckets + 1).astype(np.uint64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, packed in zip(batch.column("block").to_pylist(), batch.column("packed")):
-                block = _block(packed.as_py())
-                p = _pairs(block)
-                counts = np.bincount(p.of[_learned(block)], minlength=len(p.hashes)).astype(np.uint32)
-                yield _dealt(name, (p.hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), buckets, p.hashes, counts)
-
-    return blocks.mapInArrow(run, _REQUESTS)
-
-
-def _key_buckets(block: Block, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which a block asks for its words, and their buckets in that order."""
-    bucket = (block.keys >> np.uint64(8)) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    return order, bucket[order]
-
-
-def _word_requests(blocks: DataFrame, buckets: int) -> DataFrame:
-    """What each block asks each bucket: its words with their counts in training texts and the followers it vouches for."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, packed, replies in zip(batch.column("block").to_pylist(), batch.column("packed"), batch.column("pairs")):
-                block = _block(packed.as_py())
-                _, vouched = _joined(replies, np.uint64, np.uint8)
-                followers = np.bincount(_pairs(block).first[vouched > 0], minlength=len(block.keys)).astype(np.uint32)
-                counts = np.bincount(block.tokens[_learned(block)], minlength=len(block.keys)).astype(np.uint32)
-                counts[-1] = (block.marks & HELD_OUT == 0).sum()
-                order, bucket = _key_buckets(block, buckets)
-                yield _dealt(name, bucket, buckets, block.keys[order], counts[order], followers[order])
-
-    return blocks.mapInArrow(run, _REQUESTS)
-
-
-class Answer(NamedTuple):
-    """For each item asked for, in two columns, and the totals of the bucket."""
-
-    columns: tuple[np.ndarray, np.ndarray]
-    totals: tuple[int, ...]
-
-
-_PAIR_TOTALS = ("pairs_once", "pairs_twice")
-_WORD_TOTALS = ("tokens", "types", "once", "twice")
-
+                orders = list(asked(_block(packed.as_py())))
+                ids = np.flatnonzero(sum(np.diff(cuts) for *_, cuts in orders))
+                packets = [_packed(*(x[cuts[b] : cuts[b + 1]] for *columns, cuts in orders for x in columns)) for b in ids]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name] * len(ids)), pa.array(ids, pa.int32()), pa.array(packets, pa.binary())], names=["block", "bucket", "packed"])
 
-def _count_pairs(hashes: np.ndarray, counts: np.ndarray) -> Answer:
-    """Count of each pair over all blocks; of the blocks that ask for a learned pair, one vouches for it."""
-    distinct, at, of = np.unique(hashes, return_index=True, return_inverse=True)
-    total = np.bincount(of, counts, len(distinct)).astype(np.uint64)
-    vouched = np.zeros(len(hashes), np.uint8)
-    vouched[at] = total > 0
-    return Answer((total[of], vouched), ((total == 1).sum(), (total == 2).sum()))
+    return blocks.mapInArrow(run, "block string, bucket int, packed binary")
 
 
-def _count_words(keys: np.ndarray, counts: np.ndarray, followers: np.ndarray) -> Answer:
-    """Count of each word over all blocks, and of the distinct words after it."""
-    distinct, of = np.unique(keys, return_inverse=True)
-    total, types = (np.bincount(of, x, len(distinct)).astype(np.uint64) for x in (counts, followers))
-    real = total[distinct != BEGIN]
-    return Answer((total[of], types[of]), (real.sum(), (real > 0).sum(), (real == 1).sum(), (real == 2).sum()))
+_TOTALS = ("tokens", "types", "once", "twice")
 
 
-def _answers(requests: DataFrame, kinds: tuple[type, ...], count: Callable[..., Answer], totals: tuple[str, ...]) -> DataFrame:
-    """Sum each bucket's counts over all blocks and answer each; the bucket's totals go with the first answer."""
+def _answers(requests: DataFrame) -> DataFrame:
+    """Sum each bucket's counts over all blocks and answer each; the totals of its words go with the first answer."""
 
     def answer(rows: list[tuple[str, int, bytes]]) -> pa.RecordBatch:
-        asked = [_unpacked(r[2], *kinds) for r in rows]
-        cuts = np.cumsum([len(a[0]) for a in asked])[:-1]
-        columns, sums = count(*(np.concatenate(x) for x in zip(*asked)))
-        answers = [_packed(*x) for x in zip(*(np.split(c, cuts) for c in columns))]
-        out = [pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows], pa.int32()), pa.array(answers, pa.binary())]
-        out += [pa.array([int(t)] + [0] * (len(rows) - 1), pa.int64()) for t in sums]
-        return pa.RecordBatch.from_arrays(out, names=["block", "bucket", "answer", *totals])
+        asked = [_unpacked(r[2], *(np.uint64, np.uint32) * ORDER) for r in rows]
+        answers = []
+        for order in range(ORDER):
+            hashes, counts = (np.concatenate([a[2 * order + i] for a in asked]) for i in (0, 1))
+            distinct, of = np.unique(hashes, return_inverse=True)
+            total = np.bincount(of, counts, len(distinct)).astype(np.uint64)
+            answers.append(np.split(total[of], np.cumsum([len(a[2 * order]) for a in asked])[:-1]))
+            if order == 0:
+                words = total[distinct != BEGIN]
+                totals = [words.sum(), (words > 0).sum(), (words == 1).sum(), (words == 2).sum()]
+        out = [pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows], pa.int32()), pa.array([_packed(*x) for x in zip(*answers)], pa.binary())]
+        out += [pa.array([int(t)] + [0] * (len(rows) - 1), pa.int64()) for t in totals]
+        return pa.RecordBatch.from_arrays(out, names=["block", "bucket", "answer", *_TOTALS])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple[str, int, bytes]] = []
@@ -234,41 +204,101 @@ def _answers(requests: DataFrame, kinds: tuple[type, ...], count: Callable[...,
 
     partitions = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sent = requests.repartition(partitions, "bucket").sortWithinPartitions("bucket")
-    return sent.mapInArrow(run, "block string, bucket int, answer binary, " + ", ".join(f"{t} long" for t in totals))
+    return sent.mapInArrow(run, "block string, bucket int, answer binary, " + ", ".join(f"{t} long" for t in _TOTALS))
 
 
-def _replies(answers: DataFrame, name: str) -> DataFrame:
-    return answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "answer")).alias(name))
+def _counts(replies: pa.Scalar) -> list[np.ndarray]:
+    """All answers to one block in the order it asked: how often each of its runs was learned."""
+    got = [_unpacked(r["answer"], *[np.uint64] * ORDER) for r in sorted(replies.as_py(), key=lambda r: r["bucket"])]
+    return [np.concatenate(x).astype(np.float64) for x in zip(*got)]
 
 
-def _joined(replies: pa.Scalar, *kinds: type) -> list[np.ndarray]:
-    """All answers to one block in the order it asked."""
-    got = [_unpacked(r["answer"], *kinds) for r in sorted(replies.as_py(), key=lambda r: r["bucket"])]
-    return [np.concatenate(x) for x in zip(*got)]
+class Arcs(NamedTuple):
+    """What each token meets in a state of 0, 1, ... words (a row each): if its own arc exists, that arc's weight, and the failure arc's."""
 
+    learned: np.ndarray
+    weights: np.ndarray
+    failures: np.ndarray
 
-def _sums(answers: DataFrame, totals: tuple[str, ...]) -> dict[str, int]:
-    return {k: v or 0 for k, v in answers.agg(*(F.sum(t).alias(t) for t in totals)).first().asDict().items()}
 
+def _magnitude(counts: np.ndarray) -> np.ndarray:
+    """0 for 0, 1 for 1, 2 for 2 and 3, 3 for 4 to 7 and so on."""
+    return np.frexp(counts)[1]
 
-def _discount(once: int, twice: int) -> float:
-    """Absolute discount from how many types were seen once and twice."""
-    return min(0.95, max(0.05, once / (once + 2 * twice) if once else 0.5))
 
+def _novelty(known: DataFrame) -> np.ndarray:
+    """How often a state meets a word that it has not seen before, by the state's length and the magnitude of its count.
 
-def traverse(seen: np.ndarray, followers: np.ndarray, pair: np.ndarray, word: np.ndarray, totals: dict[str, int]) -> np.ndarray:
-    """Log10 probability of each step through the automaton.
+    Each learned token is judged by all others: to them it is new when its run was learned once.
+    """
 
-    ``seen`` and ``followers`` belong to the state (count of its word and of
-    distinct words after it), ``pair`` and ``word`` to the arc.  Unknown words
-    share the probability that discounting known ones sets free.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed, replies in zip(batch.column("packed"), batch.column("replies")):
+                block = _block(packed.as_py())
+                runs, counts = _runs(block), _counts(replies)
+                learned = np.repeat(block.marks & HELD_OUT == 0, block.sizes)
+                for order in range(1, ORDER):
+                    others = _magnitude(counts[order - 1][runs[order - 1].before[learned]] - 1)
+                    new = counts[order][runs[order].of[learned]] == 1
+                    tokens, novel = np.bincount(others, minlength=64), np.bincount(others, new, 64).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array([order] * 64, pa.int32()), pa.array(range(64), pa.int32()), pa.array(tokens), pa.array(novel)],
+                                                     names=["words", "magnitude", "tokens", "novel"])
+
+    rates = np.full((ORDER, 64), 0.5)
+    rates[:, 0] = 1.0  # nothing was learned in that state
+    met = known.mapInArrow(run, "words int, magnitude int, tokens long, novel long").where("magnitude > 0")
+    for r in met.groupBy("words", "magnitude").agg(F.sum("tokens").alias("tokens"), F.sum("novel").alias("novel")).collect():  # at most 63 for each length
+        rates[r.words, r.magnitude] = (r.novel + 1) / (r.tokens + 2)
+    return rates
+
+
+def _arcs(runs: list[Runs], counts: list[np.ndarray], totals: dict[str, int], novelty: np.ndarray) -> Arcs:
+    """Smoothed log10 weights of the arcs that a block's tokens can take.
+
+    A state passes on to the shorter one as much as states of its kind meet
+    new words.  Unknown words share the probability that discounting known
+    ones sets free.
+    """
+    n, once = max(totals["tokens"], 1), totals["once"]
+    discount = min(0.95, max(0.05, once / (once + 2 * totals["twice"]) if once else 0.5))
+    seen = np.stack([c[r.of] for r, c in zip(runs, counts)])
+    chance = np.where(seen[0] > 0, (seen[0] - discount) / n, max(discount * totals["types"] / n, 1 / (n + 1)))
+    weights, failures = [np.log10(chance)], [np.zeros(len(chance))]
+    for order in range(1, ORDER):
+        state = counts[order - 1][runs[order - 1].before]
+        passed = novelty[order, _magnitude(state)]
+        chance = (1 - passed) * seen[order] / np.maximum(state, 1) + passed * chance
+        weights.append(np.log10(chance))
+        failures.append(np.log10(passed))
+    return Arcs(seen > 0, np.stack(weights), np.stack(failures))
+
+
+def traverse(arcs: Arcs, sizes: np.ndarray) -> np.ndarray:
+    """Log10 probability of each text, read once from left to right.
+
+    All texts of a block advance together, each with its own state.  Long ones
+    are read in stretches, as a state depends on the last words only.
     """
-    d1, d2 = _discount(totals["once"], totals["twice"]), _discount(totals["pairs_once"], totals["pairs_twice"])
-    n = max(totals["tokens"], 1)
-    root = np.where(word > 0, (word - d1) / n, max(d1 * totals["types"] / n, 1 / (n + 1)))
-    failure = np.where(seen > 0, d2 * followers / np.maximum(seen, 1), 1.0)
-    arc = np.where(pair > 0, (pair - d2) / np.maximum(seen, 1), 0.0)
-    return np.log10(arc + failure * root)
+    pieces = -(-sizes.astype(np.int64) // STRETCH)
+    text = np.repeat(np.arange(len(sizes)), pieces)
+    skipped = (np.arange(len(text)) - _starts(pieces)[text]) * STRETCH
+    length = np.minimum(sizes[text] - skipped, STRETCH)
+    longest_first = np.argsort(-length, kind="stable")
+    text, skipped, length = text[longest_first], skipped[longest_first], length[longest_first]
+    first = _starts(sizes)[text] + skipped
+    # Words in each state: all that fit at a text's beginning, else those of the longest learned run just before.
+    states = np.where(skipped > 0, arcs.learned[: ORDER - 1, first - 1].sum(axis=0), ORDER - 1)
+    sums = np.zeros(len(text))
+    for step, n in enumerate(np.searchsorted(-length, -np.arange(length[0]), side="left")):
+        at, state = first[:n] + step, states[:n]
+        for words in range(ORDER - 1, 0, -1):
+            fails = (state == words) & ~arcs.learned[words, at]
+            sums[:n] += np.where(fails, arcs.failures[words, at], 0.0)
+            state = state - fails
+        sums[:n] += arcs.weights[state, at]
+        states[:n] = np.minimum(state + arcs.learned[state, at], ORDER - 1)
+    return np.bincount(text, sums, len(sizes))
 
 
 def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column) -> DataFrame:
@@ -281,38 +311,31 @@ def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column) -> D
     texts have the end only.  Repeated rows are learned and scored like any
     others; where ``held_out`` is null the row is learned from.
     """
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = 4 * partitions
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     blocks = written(spark, _blocks(texts), "token-blocks")
-    # Written, as a block must find the same pairs vouched for whenever it is read.
-    pairs = written(spark, _answers(_pair_requests(blocks, buckets), (np.uint64, np.uint32), _count_pairs, _PAIR_TOTALS), "arcs")
-    known = blocks.join(_replies(pairs, "pairs"), "block")
-    states = written(spark, _answers(_word_requests(known, buckets), (np.uint64, np.uint32, np.uint32), _count_words, _WORD_TOTALS), "states")
-    totals = _sums(pairs, _PAIR_TOTALS) | _sums(states, _WORD_TOTALS)
+    # A bucket holds the runs of a few blocks at most, however many blocks there are.
+    buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), blocks.count() // 2)
+    answers = written(spark, _answers(_requests(blocks, buckets)), "run-counts")
+    replies = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "answer")).alias("replies"))
+    known = written(spark, blocks.join(replies, "block").select("packed", "replies"), "known-blocks")
+    novelty = _novelty(known)
+    totals = {k: v or 0 for k, v in answers.agg(*(F.sum(t).alias(t) for t in _TOTALS)).first().asDict().items()}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, types = totals["tokens"], totals["types"]
         for batch in batches:
-            for packed, arcs_of, states_of in zip(*(batch.column(c) for c in ("packed", "pairs", "states"))):
+            for packed, replies in zip(batch.column("packed"), batch.column("replies")):
                 block = _block(packed.as_py())
-                p = _pairs(block)
-                pair = _joined(arcs_of, np.uint64, np.uint8)[0].astype(np.float64)
-                word, followers = np.empty((2, len(block.keys)))
-                order, _ = _key_buckets(block, buckets)
-                word[order], followers[order] = _joined(states_of, np.uint64, np.uint64)
-                state = p.first[p.of]
-                arcs = traverse(word[state], followers[state], pair[p.of], word[block.tokens], totals)
-                starts = np.cumsum(block.sizes, dtype=np.int64) - block.sizes
-                sums = [np.add.reduceat(x, starts) for x in (
-                    (word[block.tokens] > 0).astype(np.int64), np.log10((word[block.tokens] + 1) / (n + types + 1)), arcs)]
+                runs, counts = _runs(block), _counts(replies)
+                word = counts[0][runs[0].of]
+                known, base = (np.add.reduceat(x, _starts(block.sizes)) for x in ((word > 0).astype(np.int64), np.log10((word + 1) / (n + types + 1))))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(block.docs, mask=block.marks & NO_ID > 0), pa.array(block.marks & HELD_OUT > 0), pa.array(block.sizes.astype(np.int64)), pa.array(sums[0]),
-                     pa.array(np.full(len(starts), n, np.int64)), pa.array(sums[1]), pa.array(sums[2])],
+                    [pa.array(block.docs, mask=block.marks & NO_ID > 0), pa.array(block.marks & HELD_OUT > 0), pa.array(block.sizes.astype(np.int64)), pa.array(known),
+                     pa.array(np.full(len(known), n, np.int64)), pa.array(base), pa.array(traverse(_arcs(runs, counts, totals, novelty), block.sizes))],
                     names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
                 )
 
-    return known.join(_replies(states, "states"), "block").select("packed", "pairs", "states").mapInArrow(
+    return known.mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 

@@ -15,27 +15,42 @@ def tokens(text):
 
 
 def expected(rows, held_out):
-    """Scores by plain dictionaries."""
-    learned = [tokens(r[1]) for r in rows if not held_out(r[0])]
-    words = Counter(w for t in learned for w in t)
-    pairs = Counter(p for t in learned for p in zip(["<begin>", *t], t))
-    seen, followers = Counter(), Counter()
-    for (a, _), c in pairs.items():
-        seen[a] += c
-        followers[a] += 1
-    n, v = sum(words.values()), len(words)
-    discount = lambda counts: min(0.95, max(0.05, (o := list(counts.values()).count(1)) / (o + 2 * list(counts.values()).count(2))))
-    d1, d2 = discount(words), discount(pairs)
+    """Scores by plain dictionaries, without an automaton: each run's chance is mixed with that of the run one word shorter."""
+    padded = lambda text: ["<begin>", "<begin>", *tokens(text)]
+    runs = [Counter(), Counter(), Counter()]
+    states = Counter()
+    for r in rows:
+        t = padded(r[1])
+        for i in range(2, len(t) if not held_out(r[0]) else 0):
+            for k in range(3):
+                runs[k][tuple(t[i - k : i + 1])] += 1
+                states[tuple(t[i - k : i])] += 1
+    words, n, v = runs[0], sum(runs[0].values()), len(runs[0])
+    once, twice = (list(words.values()).count(k) for k in (1, 2))
+    d = min(0.95, max(0.05, once / (once + 2 * twice)))
+    novel, met = Counter(), Counter()
+    for r in rows:
+        t = padded(r[1])
+        for i in range(2, len(t) if not held_out(r[0]) else 0):
+            for k in (1, 2):
+                kind = k, (states[tuple(t[i - k : i])] - 1).bit_length()
+                met[kind] += 1
+                novel[kind] += runs[k][tuple(t[i - k : i + 1])] == 1
     out = {}
     for r in rows:
         base = score = 0.0
-        t = tokens(r[1])
-        for a, w in zip(["<begin>", *t], t):
-            root = (words[w] - d1) / n if words[w] else d1 * v / n
-            arc = max(pairs[a, w] - d2, 0) / seen[a] if seen[a] else 0
-            score += math.log10(arc + (d2 * followers[a] / seen[a] if seen[a] else 1) * root)
-            base += math.log10((words[w] + 1) / (n + v + 1))
-        out[r[0]] = (held_out(r[0]), len(t), sum(words[w] > 0 for w in t), n, pytest.approx(base), pytest.approx(score))
+        t = padded(r[1])
+        for i in range(2, len(t)):
+            c = words[t[i],]
+            chance = (c - d) / n if c else d * v / n
+            for k in (1, 2):
+                state = states[tuple(t[i - k : i])]
+                kind = k, state.bit_length()
+                passed = (novel[kind] + 1) / (met[kind] + 2) if state else 1
+                chance = (1 - passed) * runs[k][tuple(t[i - k : i + 1])] / max(state, 1) + passed * chance
+            score += math.log10(chance)
+            base += math.log10((c + 1) / (n + v + 1))
+        out[r[0]] = (held_out(r[0]), len(t) - 2, sum(words[w,] > 0 for w in t[2:]), n, pytest.approx(base), pytest.approx(score))
     return out
 
 
@@ -60,6 +75,6 @@ def test_followers_of_a_frequent_word_are_spread(spark):
     words = [f"| w{i}" for i in range(8000)]
     rows = [(i, " ".join(words[i::4]), "en", "web", 1) for i in range(4)]
     blocks = language_model._blocks(table(spark, rows).select("doc_id", "text", F.lit(False).alias("held_out")))
-    sizes = [r.n for r in language_model._pair_requests(blocks, 16).groupBy("bucket").agg(F.sum(F.length("packed")).alias("n")).collect()]
+    sizes = [r.n for r in language_model._requests(blocks, 16).groupBy("bucket").agg(F.sum(F.length("packed")).alias("n")).collect()]
     assert len(sizes) == 16
     assert max(sizes) < 2 * sum(sizes) / len(sizes)
