@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outage_ledger.config import CONTRACTED_TARIFF, ReportWindow, Tariff
+from outage_ledger.functions.messages import is_connect, is_disconnect
 from outage_ledger.functions.money import MONEY, money_sum, penalty_amount
 from outage_ledger.functions.text import name_key
-from outage_ledger.functions.timecalc import elapsed_minutes, epoch_micros, minute_boundaries, month_starts, next_month, ntz, truncate_ntz
+from outage_ledger.functions.timecalc import elapsed_minutes, epoch_micros, minute_boundaries, month_floor, month_starts, next_month, ntz, truncate_ntz
 from outage_ledger.operators import outages, topology
 from outage_ledger.operators.report import with_multiplier
 from outage_ledger.operators.skew import swept
@@ -57,6 +58,38 @@ def unbilled_outages(spark: SparkSession, source_dir: str) -> DataFrame:
     return unbilled(Tables(spark, source_dir))
 
 
+def evidence(t: Tables, as_of: dt.datetime = BILLING_CLOCK, tariff: Tariff = CONTRACTED_TARIFF) -> DataFrame:
+    """The alarms behind each monthly penalty, and those sent while the camera was billed as offline.
+
+    A camera that sends alarms may have been working, so ``disputed_penalty``
+    is what would be saved had the outage ended with the first of them.
+    Repeated alarms count once, under their lowest id.
+    """
+    charged = outages.monthly_camera_outages(t.incidents, _contracted(t), _months(t), as_of, tariff).where("penalty_amount > 0").select(
+        F.col("window_start").alias("month"), "camera_id", "offline_time", "online_time", "effective_end_time", "penalty_amount")
+    sent = t.incidents.where("message is not null").select(
+        "camera_id", month_floor(F.col("event_time")).alias("month"), "event_time", "message", "incident_id",
+        is_disconnect().alias("off"), is_connect().alias("on"))
+    during = sent.join(charged, ["camera_id", "month"]).where("event_time >= offline_time and event_time <= effective_end_time")
+    # First by alarm, so that a camera with very many is counted by many tasks.
+    alarms = during.groupBy(*charged.columns, "event_time", "message").agg(F.min("incident_id").alias("id"), F.first("off").alias("off"), F.first("on").alias("on"))
+    between = (F.col("event_time") > F.col("offline_time")) & (F.col("event_time") < F.col("effective_end_time"))
+    found = alarms.groupBy(*charged.columns).agg(
+        F.min(F.when(F.col("off") & (F.col("event_time") == F.col("offline_time")), F.col("id"))).alias("offline_incident_id"),
+        F.min(F.when(F.col("on") & (F.col("event_time") == F.col("online_time")), F.col("id"))).alias("online_incident_id"),
+        F.count_if(between).alias("alarms_between"), F.min(F.when(between, F.col("event_time"))).alias("first_alarm_between"))
+    undisputed = penalty_amount(minute_boundaries(F.col("offline_time"), F.col("first_alarm_between")), tariff)
+    return found.select(
+        F.to_date("month").alias("month_start"), "camera_id", "offline_time", "online_time", "offline_incident_id", "online_incident_id",
+        "alarms_between", "first_alarm_between", "penalty_amount",
+        F.when(F.col("alarms_between") > 0, F.col("penalty_amount") - undisputed).otherwise(0).cast(MONEY).alias("disputed_penalty"))
+
+
+def penalty_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The alarms for and against each camera's monthly penalty, as of 2024-07-15."""
+    return evidence(Tables(spark, source_dir))
+
+
 def deadlines(t: Tables, as_of: dt.datetime = REPAIR_CLOCK, tariff: Tariff = CONTRACTED_TARIFF) -> DataFrame:
     """Contracted cameras that went offline this month and still are, with the minute at which their price next rises.
 

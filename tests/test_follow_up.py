@@ -12,7 +12,7 @@ from outage_ledger.functions.timecalc import next_month
 from outage_ledger.operators.filters import GeoFilter
 from outage_ledger.operators.paging import report_order, take_page
 from outage_ledger.operators.report import penalty_report
-from outage_ledger.plans.follow_up import deadlines, link_exposure, restoration_times, target_breaches, unbilled
+from outage_ledger.plans.follow_up import deadlines, evidence, link_exposure, restoration_times, target_breaches, unbilled
 from outage_ledger.plans.reports import report_page
 from outage_ledger.schemas import REPORT_COLUMNS, SOURCE_SCHEMAS
 from outage_ledger.sources.tables import Tables
@@ -58,6 +58,26 @@ def test_unbilled_outages_equal_brute_force(spark):
     assert got == want and len(want) > 5
 
 
+def test_evidence_equals_brute_force(spark):
+    rows, clock = alarms(seed=6), dt.datetime(2024, 3, 29)
+    rows += [(900, 1, rows[3][1 + 1], None, 7, None)]  # says nothing
+    want = {}
+    for camera, month in ((c, dt.datetime(2024, m, 1)) for c in (1, 2, 3) for m in (1, 2, 3)):
+        mine = [(t, m, i) for i, c, t, m, *_ in rows if c == camera and m and month <= t < next_month(month)]
+        down = max((t for t, m, _ in mine if m == OFF), default=None)
+        back = min((t for t, m, _ in mine if m == ON and down and t > down), default=None)
+        end = back or min(clock, next_month(month))
+        if down is None or not (price := cost((end - down) // MINUTE)):
+            continue
+        lowest = lambda at, kind: min((i for t, m, i in mine if (t, m) == (at, kind)), default=None)
+        between = {(t, m) for t, m, _ in mine if down < t < end}
+        first = min((t for t, _ in between), default=None)
+        want[month.date(), camera] = (
+            down, back, lowest(down, OFF), lowest(back, ON), len(between), first, price, price - cost((first - down) // MINUTE) if first else 0)
+    got = {(r.month_start, r.camera_id): tuple(r)[2:] for r in evidence(town(spark, rows), clock).collect()}
+    assert got == want and any(w[-1] for w in want.values()) and any(w[1] is None for w in want.values())
+
+
 def test_deadlines_follow_the_price(spark):
     now = dt.datetime(2024, 4, 29, 10, 30)
     down = lambda camera, minutes: (camera, camera, now - minutes * MINUTE, OFF, 7, None)
