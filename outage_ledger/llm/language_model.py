@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from .arrays import mix, slices, word_hashes, words
 from .storage import written
 
-BLOCK_TOKENS = 1_300_000
+BLOCK_TOKENS = 800_000
 ORDER = 3  # words in the longest runs
 STRETCH = 1024
 END = np.uint64(1)  # in place of a word's hash
@@ -138,6 +138,7 @@ def _runs(block: Block) -> list[Runs]:
         if order > 1:
             hashes = mix(_previous(hashes, starts, BEGIN) * np.uint64(0x9E3779B97F4A7C15) + words)
         distinct, of = np.unique(np.append(hashes & RUN_BITS if order > 1 else hashes, BEGIN), return_inverse=True)
+        of = of.astype(np.int32)
         out.append(Runs(distinct, of[:-1], _previous(of[:-1], starts, of[-1])))
     return out
 
