@@ -12,6 +12,9 @@ from outage_ledger.schemas import CSV_COLUMNS, REPORT_SCHEMA
 TIME_TEXT_LENGTH = len("yyyy-MM-dd HH:mm")
 CSV_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# Texts may hold line breaks, so each file is read back by a single task.
+CSV_ROWS_PER_FILE = 500_000
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -40,7 +43,7 @@ def write_csv(report: DataFrame, path: str, cap: int | None = None) -> str:
     spaces are kept and times keep microseconds.  The header is written even
     when there are no rows."""
     rows = export_order(report, cap).select(*CSV_COLUMNS)
-    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    rows.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path)
     return path
 
 

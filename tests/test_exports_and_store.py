@@ -40,6 +40,16 @@ def test_csv_round_trip_keeps_values(spark):
     assert text.startswith(",".join(CSV_COLUMNS))
 
 
+def test_large_exports_are_cut_into_files_in_order(spark, monkeypatch):
+    monkeypatch.setattr(exports, "CSV_ROWS_PER_FILE", 10)
+    df = _report_rows(spark, [_row(i, "N", "line\nbreak", None) for i in range(100)])
+    path = tempfile.mkdtemp(prefix="csv-test-") + "/out"
+    exports.write_csv(df, path)
+    parts = [exports.read_csv(spark, str(p)).select("camera_id").collect() for p in sorted(Path(path).glob("part-*.csv"))]
+    assert max(map(len, parts)) <= 10
+    assert sum(parts, []) == df.orderBy(F.desc("incident_id")).select("camera_id").collect()
+
+
 def test_csv_header_written_without_rows(spark):
     path = tempfile.mkdtemp(prefix="csv-test-") + "/empty"
     exports.write_csv(_report_rows(spark, []), path)
