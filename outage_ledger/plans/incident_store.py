@@ -42,6 +42,8 @@ STATE_SCHEMA = "file string, version string, event_date date, n long, total deci
 SYNCED = "synced"
 # Beyond so many id blocks the whole index is read.
 MOST_BLOCKS = 1000
+# Waived incidents (two numbers each) that may be sent to every task; beyond so many, the log is shuffled to them.
+MOST_SENT = 2_000_000
 
 
 def _folder(store: str, name: str) -> str:
@@ -87,7 +89,8 @@ def _id_block(incident_id: str = "incident_id") -> Column:
 
 def _with_requests(incidents: DataFrame, requests: DataFrame, earlier: Column) -> DataFrame:
     """Add the reason of each incident's latest request, or else ``earlier``."""
-    asked = latest_requests(requests).where("new_waiver_id is not null").select("incident_id", "new_waiver_id")
+    asked = latest_requests(requests).where("new_waiver_id is not null").select("incident_id", "new_waiver_id").checkpoint()
+    asked = F.broadcast(asked) if asked.count() <= MOST_SENT else asked
     return incidents.join(asked, "incident_id", "left").select(
         *INCIDENT_COLUMNS, F.coalesce("new_waiver_id", earlier).alias("requested_waiver_id"), "event_date")
 
@@ -141,13 +144,15 @@ def sync_incidents(t: Tables, store: str, pending: DataFrame | None = None) -> l
 def _add_places(spark: SparkSession, store: str, dates: list[dt.date | None]) -> None:
     """Index the incidents of the given days by id.  Entries of incidents that left a day stay; they only cost a look."""
     here = _stored(spark, store, "incidents", LOG_SCHEMA).where(_on(dates)).select("incident_id", "event_date", _id_block())
-    known = _stored(spark, store, "incident_places", "incident_id long, event_date date, id_block long")
+    known = read_if_present(spark, _folder(store, "incident_places"), "incident_id long, event_date date, id_block long")
     low, high = here.agg(F.min("id_block"), F.max("id_block")).first()
-    if low is not None:
+    if low is None:
+        return
+    if known is not None:
         known = known.where(F.col("id_block").between(low, high)).select(*(F.col(c).alias(f"_{c}") for c in known.columns))
         same = (F.col("id_block") == F.col("_id_block")) & (F.col("incident_id") == F.col("_incident_id")) & F.col("event_date").eqNullSafe(F.col("_event_date"))
-        (here.join(known, same, "left_anti").hint("rebalance", "id_block")
-         .write.mode("append").partitionBy("id_block").parquet(_folder(store, "incident_places")))
+        here = here.join(known, same, "left_anti")
+    here.hint("rebalance", "id_block").write.mode("append").partitionBy("id_block").parquet(_folder(store, "incident_places"))
 
 
 def applied_waiver_seq(spark: SparkSession, store: str) -> int | None:

@@ -13,8 +13,10 @@ from outage_ledger.operators.kpis import incident_status_counts
 from outage_ledger.operators.outages import window_outages
 from outage_ledger.operators.report import fanout_factors, zone_incident_counts
 from outage_ledger.operators.waivers import apply_waivers
+from outage_ledger.plans import incident_store
 from outage_ledger.plans.incident_store import kept_tables, merge_waivers, sync_incidents, synced_tables
 from outage_ledger.plans.reports import dashboard_figures
+from outage_ledger.session import shared_dir
 from outage_ledger.sources.tables import Tables
 
 
@@ -110,3 +112,15 @@ def test_dashboard_counts_come_from_kept_counts(spark, source):
     for lo, hi in ((None, None), (day, None), (None, day), (day, day), (day + dt.timedelta(hours=5), day + dt.timedelta(hours=9)),
                    (day - dt.timedelta(hours=5), day + dt.timedelta(days=9, hours=7))):
         assert same(dashboard_figures(kept, lo=lo, hi=hi), dashboard_figures(t, lo=lo, hi=hi)), (lo, hi)
+
+
+def test_few_requests_are_merged_without_a_shuffle_of_the_log(spark, source):
+    t, store = source
+    shared_dir(spark)
+    log = t.incidents.withColumn("event_date", F.to_date("event_time"))
+    earlier = incident_store._stored(spark, store, "waiver_requests", incident_store.REQUESTS_SCHEMA)
+    requests = earlier.unionByName(t.waiver_changes.select("seq", "incident_id", "waiver_id"))
+    merged = incident_store._with_requests(log, requests, F.lit(None))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert merged.count() == log.count()
