@@ -18,3 +18,20 @@ def test_features_end_with_their_text():
     texts = ["abcd", "", "x", "yz", "abcd"]
     together = character_features(next(slices(pa.array(texts))))
     assert together.tolist() == np.concatenate([character_features(next(slices(pa.array([t])))) for t in texts]).tolist()
+
+
+def _own_memory() -> int:
+    """Megabytes that this process holds."""
+    with open("/proc/self/status") as status:
+        return next(int(line.split()[1]) for line in status if line.startswith("RssAnon")) // 1024
+
+
+def test_memory_freed_by_earlier_work_goes_back_to_the_system():
+    held = [np.frombuffer(pa.allocate_buffer(100_000), np.uint8) for _ in range(3000)]
+    for buffer in held:
+        buffer[:] = 1
+    kept = held[::100]  # so that no allocator is empty
+    del held, buffer
+    before = _own_memory()
+    next(slices(pa.array(["a text"])))
+    assert len(kept) == 30 and before - _own_memory() > 100
