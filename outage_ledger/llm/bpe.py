@@ -34,8 +34,10 @@ class Encoded(NamedTuple):
 class ChunkEncoder:
     """Encodes texts with one tokenizer, reusing chunks and words.
 
-    ``mean_words`` is the mean length of a chunk.  A cache is emptied when it
-    holds ``most_words`` or ``most_chunks`` entries, so memory stays bounded.
+    ``mean_words`` is the mean length of a chunk.  The chunks are emptied when
+    they number ``most_chunks``.  Of the words, a set of ``most_words`` makes way
+    for the next, which takes over those that are met again; so frequent words
+    stay, and memory stays bounded.
     """
 
     def __init__(self, tokenizer_json: str, mean_words: int = 32, most_words: int = 200_000, most_chunks: int = 15_000):
@@ -48,6 +50,8 @@ class ChunkEncoder:
         # By hash: ids in decimal and the decoded text.
         self.word_ids: dict[int, str] = {}
         self.word_text: dict[int, str] = {}
+        self.earlier_ids: dict[int, str] = {}
+        self.earlier_text: dict[int, str] = {}
         self.chunks: dict[int, tuple[str, str]] = {}
         self.blank: set[int] = set()  # words without tokens
         self.joins = np.zeros((256, 256), np.int8)  # by the bytes beside the gap: 0 not tried, 1 agrees, -1 doesn't
@@ -94,12 +98,14 @@ class ChunkEncoder:
         if len(self.chunks) > self.most_chunks:
             self.chunks.clear()
         if len(self.word_ids) > self.most_words:
-            self.word_ids.clear()
-            self.word_text.clear()
+            self.earlier_ids, self.earlier_text = self.word_ids, self.word_text
+            self.word_ids, self.word_text = {}, {}
         distinct, at = np.unique(chunks, return_index=True)
         new = [(h, i) for h, i in zip(distinct.tolist(), at.tolist()) if h not in self.chunks]
         keys, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         keys = keys.tolist()
+        for h in self.earlier_ids.keys() & keys:
+            self.word_ids[h], self.word_text[h] = self.earlier_ids.pop(h), self.earlier_text.pop(h)
         fresh = [k for k, h in enumerate(keys) if h not in self.word_ids]
         raw, spans = part.data.tobytes(), first[fresh]
         strings = [raw[a:b].decode("utf-8", "replace") for a, b in zip(w.starts[spans].tolist(), w.ends[spans].tolist())]

@@ -1,10 +1,12 @@
 import hashlib
 import os
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from outage_ledger.llm.bpe import encode_documents, encoding_digests
+from outage_ledger.llm.arrays import slices
+from outage_ledger.llm.bpe import ChunkEncoder, default_tokenizer, encode_documents, encoding_digests
 
 from .rows import by_id, invented, table
 
@@ -33,3 +35,17 @@ def test_equals_the_tokenizer(spark, name):
 def test_empty_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert encode_documents(table(spark, []), path).collect() == []
+
+
+def test_frequent_words_stay_known():
+    """New words push out those that are not met again, but not one that every text has."""
+    with open(default_tokenizer(), encoding="utf-8") as f:
+        encoder = ChunkEncoder(f.read(), most_words=20, most_chunks=0)
+    encoded, whole = [], encoder.whole
+    encoder.whole = lambda texts: encoded.extend(texts) or whole(texts)
+    for i in range(12):
+        text = " ".join(["always", *(f"word{i}x{k}" for k in range(10))])
+        [found] = encoder.encode(next(slices(pa.array([text]))))
+        assert (found.ids, found.decoded) == whole([text])[0]
+        assert len(encoder.word_ids) + len(encoder.earlier_ids) < 80
+    assert encoded.count("always") < 4
